@@ -60,9 +60,9 @@ def parse_yy_dd_mm(c) -> Column:
     year = F.when(yy < 69, yy + 2000).otherwise(yy + 1900)
     text = F.format_string("%04d-%02d-%02d", year, mm, dd)
     valid = F.size(parts) == 3
-    return F.when(valid, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(valid, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def written_date(c) -> Column:
     """The calendar date written at the start of ISO 8601 text, no zone shift."""
-    return F.try_to_date(F.substring(_col(c), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")

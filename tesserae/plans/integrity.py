@@ -123,16 +123,17 @@ def row_rules(table: str, columns: list[str], kinds=ROW_RULE_KINDS) -> list[tupl
     if "enum" in kinds:
         rules += [
             (f"enum:{c}", F.col(c).isNotNull() & ~in_folded(c, allowed))
-            for c, allowed in ENUMS.get(table, {}).items()
+            for c, allowed in ENUMS.get(table, {}).items() if c in columns
         ]
     if "type" in kinds:
-        rules += [(f"type:{c}", F.length(c) > w) for c, w in TEXT_WIDTHS.get(table, {}).items()]
-        rules += [(f"type:{c}", F.abs(F.col(c)) >= F.lit(limit)) for c, limit in DECIMAL_LIMITS.get(table, {}).items()]
-    if "range" in kinds and table == "account_transaction":
+        rules += [(f"type:{c}", F.length(c) > w) for c, w in TEXT_WIDTHS.get(table, {}).items() if c in columns]
+        rules += [(f"type:{c}", F.abs(F.col(c)) >= F.lit(limit))
+                  for c, limit in DECIMAL_LIMITS.get(table, {}).items() if c in columns]
+    if "range" in kinds and table == "account_transaction" and "transaction_amount" in columns:
         lo, hi = AMOUNT_RANGE
         amount = F.col("transaction_amount")
         rules.append(("range:transaction_amount", (amount < lo) | (amount > hi)))
-    if "status_date" in kinds and table == "account_detail":
+    if "status_date" in kinds and table == "account_detail" and "account_status" in columns:
         status, end = F.col("account_status"), F.col("account_end_date")
         agrees = (equals_folded(status, "inactive") & end.isNotNull()) | (
             equals_folded(status, "active") & end.isNull()
