@@ -33,21 +33,21 @@ def row_index(df: DataFrame, order_cols: list, name: str = "row_no", start: int
     laid_out = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id()
+        .withColumn("_ri_part", F.spark_partition_id())
+        .withColumn("_ri_pos", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS))
     )
     frozen = materialize(laid_out)
-    sizes = frozen.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = frozen.groupBy("_ri_part").agg(F.count(F.lit(1)).alias("_ri_rows"))
     # One row per partition: a single-task running sum over n rows.
     offsets = sizes.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, ["_offset"])
-    numbered = frozen.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(start)).drop(
-        "_part", "_pos", "_offset"
+        "_ri_part",
+        (F.sum("_ri_rows").over(Window.orderBy("_ri_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_ri_offset"),
+    ).fillna(0, ["_ri_offset"])
+    numbered = frozen.join(F.broadcast(offsets), "_ri_part")
+    return numbered.withColumn(name, F.col("_ri_offset") + F.col("_ri_pos") + F.lit(start)).drop(
+        "_ri_part", "_ri_pos", "_ri_offset"
     )
 
 
