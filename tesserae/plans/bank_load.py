@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,9 @@ from tesserae.session import fresh_folder, materialize
 _ROW_KINDS = ("not_null", "enum", "type", "range", "status_date", "null_key")
 
 
-def _with_row_reasons(name: str, df: DataFrame) -> DataFrame:
-    return df.withColumn("_reasons", broken_rules(row_rules(name, df.columns, _ROW_KINDS)))
+def _with_row_reasons(name: str, df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    rules = row_rules(name, columns or df.columns, _ROW_KINDS)
+    return df.withColumn("_reasons", broken_rules(rules))
 
 
 def _add_reason(df: DataFrame, flag, rule: str) -> DataFrame:
@@ -44,29 +46,34 @@ def _add_reason(df: DataFrame, flag, rule: str) -> DataFrame:
 def judge_keys(name: str, df: DataFrame) -> DataFrame:
     """Rows with their row-rule reasons and the primary-key decision.
 
-    Only keys held by several rows are examined row by row; the rest of the
-    table streams through an anti join against that (normally small) key set.
+    Keys held by several rows are found with a key-only aggregate and
+    described (copy count, whether all copies are identical) by a second
+    aggregate over just those rows; that small table is materialized and
+    tagged onto the rows in one pass.  Identical copies are replaced by one
+    judged copy plus the rejected extra copies, regenerated from the
+    description.
     """
     columns = df.columns
     if name not in PRIMARY_KEYS:
         return _with_row_reasons(name, df)
     key = PRIMARY_KEYS[name]
     dups = duplicate_keys(df, F.col(key), key)
-    single = df.join(dups, key, "left_anti")
-    shared = df.join(dups, key, "left_semi")
     packed = F.struct(*[F.col(c) for c in columns])
-    stats = shared.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(packed).alias("_lo"), F.max(packed).alias("_hi")
+    stats = materialize(
+        df.join(dups, key, "left_semi").groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"), F.min(packed).alias("_lo"), F.max(packed).alias("_hi"))
+        .withColumn("_same", F.col("_lo").eqNullSafe(F.col("_hi")))
     )
-    same = stats.where(F.col("_lo").eqNullSafe(F.col("_hi")))
+    tagged = df.join(stats.select(key, "_same"), key, "left").where(~F.coalesce("_same", F.lit(False)))
+    streamed = _add_reason(_with_row_reasons(name, tagged, columns), F.col("_same").isNotNull(),
+                           "primary_key").drop("_same")
+    same = stats.where("_same")
     judged_copy = same.select(*[F.col("_lo").getField(c).alias(c) for c in columns])
     extra_copies = same.select(F.col("_lo"), F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).select(
-        *[F.col("_lo").getField(c).alias(c) for c in columns]
-    )
-    differing = shared.join(stats.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key), key, "left_semi")
-    rejected = extra_copies.unionByName(differing)
-    judged = _with_row_reasons(name, single.unionByName(judged_copy))
-    return judged.unionByName(_add_reason(_with_row_reasons(name, rejected), F.lit(True), "primary_key"))
+        *[F.col("_lo").getField(c).alias(c) for c in columns])
+    regenerated = _with_row_reasons(name, judged_copy).unionByName(
+        _add_reason(_with_row_reasons(name, extra_copies), F.lit(True), "primary_key"))
+    return streamed.unionByName(regenerated)
 
 
 def judge_mail(df: DataFrame) -> DataFrame:
@@ -82,9 +89,16 @@ def judge_mail(df: DataFrame) -> DataFrame:
     return _add_reason(flagged, loser, "unique:mail_id").drop("_mail", "_first")
 
 
-def judge_reference(df: DataFrame, column: str, admitted_parents: DataFrame) -> DataFrame:
-    """Reject rows whose non-NULL ``column`` names no admitted parent key."""
-    refs = df.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref")).distinct()
+def judge_reference(df: DataFrame, column: str, admitted_parents: DataFrame,
+                    references: DataFrame | None = None) -> DataFrame:
+    """Reject rows whose non-NULL ``column`` names no admitted parent key.
+
+    The distinct references are taken from ``references`` (the raw table,
+    which holds the same values) when given, so the judged rows are not
+    evaluated a second time just to list them.
+    """
+    source = references if references is not None else df
+    refs = source.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref")).distinct()
     missing = refs.join(admitted_parents.select(F.col(admitted_parents.columns[0]).alias("_ref")), "_ref",
                         "left_anti").withColumn("_missing", F.lit(True))
     flagged = df.join(missing, F.col(column) == F.col("_ref"), "left")
@@ -111,7 +125,7 @@ def settle_supervisors(judged: DataFrame, max_rounds: int = 1000) -> DataFrame:
         if new_size == size:
             break
         size = new_size
-    return judge_reference(judged, "supervisor_id", admitted)
+    return judge_reference(judged, "supervisor_id", admitted, judged.select("supervisor_id"))
 
 
 def validated_load(tables: BankTables) -> dict[str, DataFrame]:
@@ -120,12 +134,15 @@ def validated_load(tables: BankTables) -> dict[str, DataFrame]:
     accounts = materialize(judge_keys("account_detail", tables.account_detail))
     judged["account_detail"] = accounts
     good_accounts = admitted_keys(accounts, "account_number")
-    loans = materialize(judge_reference(judge_keys("loan_info", tables.loan_info), "account_number", good_accounts))
+    loans = materialize(judge_reference(judge_keys("loan_info", tables.loan_info), "account_number", good_accounts,
+                                        tables.loan_info))
     judged["loan_info"] = loans
     judged["account_transaction"] = judge_reference(
-        judge_keys("account_transaction", tables.account_transaction), "account_number", good_accounts)
+        judge_keys("account_transaction", tables.account_transaction), "account_number", good_accounts,
+        tables.account_transaction)
     judged["loan_transaction"] = judge_reference(
-        judge_keys("loan_transaction", tables.loan_transaction), "loan_id", admitted_keys(loans, "loan_id"))
+        judge_keys("loan_transaction", tables.loan_transaction), "loan_id", admitted_keys(loans, "loan_id"),
+        tables.loan_transaction)
     employees = materialize(judge_mail(judge_keys("bank_employee", tables.bank_employee)))
     judged["bank_employee"] = settle_supervisors(employees)
     return {
@@ -138,20 +155,24 @@ def write_validated_load(tables: BankTables, folder: str) -> DataFrame:
     """Write admitted rows per table and the quarantine below ``folder``; return the quarantine.
 
     ``<folder>/admitted/<table>`` holds each table's admitted rows with their
-    original columns; ``<folder>/quarantine`` holds
+    original columns; ``<folder>/quarantine/<table>`` holds
     ``(table_name, row_key, reasons)`` for every rejected row.
     """
     judged = validated_load(tables)
     quarantine = []
     for name in BANK_TABLES:
-        df = judged[name]
+        # Held while both outputs are written, so the table is judged once.
+        df = judged[name].persist(StorageLevel.MEMORY_AND_DISK)
         columns = tables.table(name).columns
         df.where(F.size("_reasons") == 0).select(*columns).write.mode("errorifexists").parquet(
             f"{folder}/admitted/{name}")
-        quarantine.append(df.where(F.size("_reasons") > 0).select(
-            F.lit(name).alias("table_name"), row_key(name).alias("row_key"), F.col("_reasons").alias("reasons")))
-    reduce(DataFrame.unionByName, quarantine).write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    return tables.account_detail.sparkSession.read.parquet(f"{folder}/quarantine")
+        df.where(F.size("_reasons") > 0).select(
+            F.lit(name).alias("table_name"), row_key(name).alias("row_key"), F.col("_reasons").alias("reasons")
+        ).write.mode("errorifexists").parquet(f"{folder}/quarantine/{name}")
+        df.unpersist()
+        quarantine.append(f"{folder}/quarantine/{name}")
+    spark = tables.account_detail.sparkSession
+    return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in quarantine])
 
 
 def validated_load_job(spark: SparkSession, folder: str) -> DataFrame:

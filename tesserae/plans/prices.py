@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tesserae.functions.text import strip_text
 from tesserae.operators.ordering import first_per_key
-from tesserae.session import fresh_folder
+from tesserae.session import fresh_folder, materialize
 from tesserae.sources.html_tables import PRICE_TABLE_CLASS, html_table_rows
 from tesserae.sources.tables import read_table
 
@@ -82,7 +82,8 @@ def append_if_new(spark: SparkSession, history_path: str, incoming: DataFrame) -
     new = incoming.select(*HISTORY_COLUMNS, "page_id")
     if stored is not None:
         new = new.join(stored.select("url", "date"), ["url", "date"], "left_anti")
-    new = new.checkpoint(eager=True)
+    # Frozen first: once appended, the anti join above would find nothing new.
+    new = materialize(new)
     new.write.mode("append").parquet(history_path)
     return new
 
@@ -99,7 +100,7 @@ def price_history_gap_fill(spark: SparkSession, pages: DataFrame, history_path:
     candidates = latest_row_per_date(quote_rows(pages)).withColumn("page_id", F.lit(None).cast("long"))
     if stored is not None:
         candidates = candidates.join(stored.select("url", "date"), ["url", "date"], "left_anti")
-    added = candidates.checkpoint(eager=True)
+    added = materialize(candidates)
     added.write.mode("append").parquet(history_path)
     return added.select(*HISTORY_COLUMNS)
 

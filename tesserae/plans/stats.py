@@ -150,13 +150,15 @@ def bootstrap_z_test(df: DataFrame, col: str = "length") -> DataFrame:
 
 def density(df: DataFrame, col: str = "length", by: str = "operator", points: int = DENSITY_POINTS,
             max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Gaussian kernel density on a ``points``-point grid per group (Scott-style bandwidth s n^-1/5).
-
-    Each value adds its kernel at every grid point inside the task that reads
-    it; Spark sums those per (group, point) before the shuffle, so the shuffle
-    carries groups x points rows per task whatever the data size.  The
-    one-row-per-group statistics reach the values through a size-checked
-    broadcast, so a group holding most rows is never sent to one task.
+    """Gaussian kernel density on a ``points``-point grid per group (bandwidth s n^-1/5).
+
+    Values are first counted per (group, value), so repeated measurements
+    cost one kernel evaluation; each distinct value then adds its weighted
+    kernel at every grid point, and Spark sums those per (group, point) in
+    each task before the shuffle, so the shuffle carries groups x points rows
+    per task whatever the data size.  The one-row-per-group statistics reach
+    the values through a size-checked broadcast, so a group holding most rows
+    is never sent to one task.
     """
     values = measurements(df).where(F.col(col).isNotNull()).select(by, F.col(col).alias("_v"))
     stats = values.groupBy(by).agg(
@@ -166,19 +168,16 @@ def density(df: DataFrame, col: str = "length", by: str = "operator", points: in
     h = F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))
     grid = stats.select(F.col(by).alias("_group"), "_n", h.alias("_h"), (F.col("_min") - 3 * h).alias("_lo"),
                         (F.col("_max") + 3 * h).alias("_hi"))
-    step = (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)
+    weighted = values.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_w"))
     # NULL is a group of its own, so the groups are matched null-safely.
-    joined = lookup_join(values, grid, F.col(by).eqNullSafe(F.col("_group")), "inner", max_broadcast_rows)
-    kernels = joined.select(
-        by, "_n", "_h", "_lo", step.alias("_step"),
-        F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.lit(points - 1)),
-            lambda i: F.exp(-F.pow(F.col("_lo") + i * ((F.col("_hi") - F.col("_lo")) / F.lit(points - 1))
-                                   - F.col("_v"), 2) / (2 * F.col("_h") * F.col("_h"))),
-        )).alias("point", "_k"),
-    )
-    sums = kernels.groupBy(by, "point").agg(
-        F.sum("_k").alias("_sum"), F.first("_n").alias("_n"), F.first("_h").alias("_h"),
+    joined = lookup_join(weighted, grid, F.col(by).eqNullSafe(F.col("_group")), "inner", max_broadcast_rows)
+    step = (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)
+    at_points = joined.select(by, "_v", "_w", "_n", "_h", "_lo", step.alias("_step"),
+                              F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    x = F.col("_lo") + F.col("point") * F.col("_step")
+    kernel = F.col("_w") * F.exp(-F.pow(x - F.col("_v"), 2) / (2 * F.col("_h") * F.col("_h")))
+    sums = at_points.groupBy(by, "point").agg(
+        F.sum(kernel).alias("_sum"), F.first("_n").alias("_n"), F.first("_h").alias("_h"),
         F.first("_lo").alias("_lo"), F.first("_step").alias("_step"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
     return sums.select(by, F.col("point").cast("int").alias("point"),

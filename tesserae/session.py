@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,11 +34,19 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a frame reading it.
+    """Checkpoint ``df`` reliably to the checkpoint folder and return the checkpointed frame.
 
     Used where a plan is reused several times or iterated, so later stages
-    neither recompute it nor carry an ever-growing lineage.  The reliable
-    checkpoint survives the loss of executors.
+    neither recompute it nor carry an ever-growing lineage, and where a
+    nondeterministic layout (such as a sampled range partitioning) must be
+    frozen.  The frame is persisted while it is checkpointed: an eager
+    checkpoint runs one job to evaluate the plan and another to save it, and
+    the second then reads the persisted blocks instead of evaluating the plan
+    again.  The saved copy lives on shared storage and survives the loss of
+    executors; the persisted blocks are released afterwards.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = held.checkpoint(eager=True)
+    held.unpersist()
+    return saved
