@@ -67,14 +67,25 @@ def first_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> Data
     )
 
 
-def first_rows_per_group(df: DataFrame, group: list[str], order_cols: list, n: int) -> DataFrame:
+def first_rows_per_group(df: DataFrame, group: list[str], order_cols: list, n: int,
+                         salts: int | None = None) -> DataFrame:
     """The ``n`` first rows of each group by ``order_cols``.
 
-    ``row_number() <= n`` lets Spark insert a per-task group limit before the
-    shuffle, so at most ``n`` rows per group leave each map task.
+    Two rounds keep a large group from landing in one task.  Rows are first
+    spread over ``salts`` sub-groups by a hash of their order columns, and
+    each sub-group keeps its own first ``n``; the true first ``n`` of a group
+    are among those, so the second round ranks at most ``n x salts`` rows per
+    group.  Rows tied on ``order_cols`` share a sub-group, so ties are broken
+    in one place.
     """
-    w = Window.partitionBy(*group).orderBy(*order_cols)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    spark = df.sparkSession
+    salts = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hashed = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in order_cols])
+    salted = df.withColumn("_salt", F.pmod(hashed, F.lit(salts)))
+    first_w = Window.partitionBy(*group, "_salt").orderBy(*order_cols)
+    survivors = salted.withColumn("_rn", F.row_number().over(first_w)).where(F.col("_rn") <= n).drop("_rn", "_salt")
+    final_w = Window.partitionBy(*group).orderBy(*order_cols)
+    return survivors.withColumn("_rn", F.row_number().over(final_w)).where(F.col("_rn") <= n).drop("_rn")
 
 
 def running_sum(df: DataFrame, key: str, order_cols: list[str], value: str, name: str,

@@ -385,3 +385,61 @@ SELECT start_id AS employee_id,
        coalesce(status, 'ok') AS status
 FROM ends
 """
+
+
+# --------------------------------------------------------------------------
+# Further ledger reports
+# --------------------------------------------------------------------------
+
+def loan_payments_before_issue(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payment rows dated before their loan was issued, with how many days early."""
+    joined = payments.join(loans.select("loan_id", "loan_issue_date"), "loan_id")
+    early = joined.where(F.col("loan_due_paid_date") < F.col("loan_issue_date"))
+    return early.select("loan_id", "loan_issue_date", "loan_due_paid_date", "loan_paid_amount",
+                        F.datediff("loan_issue_date", "loan_due_paid_date").alias("days_early"))
+
+
+def monthly_account_flows(txns: DataFrame, credit_types=CREDIT_TYPES, debit_types=DEBIT_TYPES) -> DataFrame:
+    """Deposits, withdrawals and net flow per account and calendar month.
+
+    Replayed copies count once: transactions are first reduced per
+    (account, transaction id), which spreads a busy account over many tasks,
+    then summed per month with map-side combining.
+    """
+    amount = F.coalesce(F.col("transaction_amount"), F.lit(0)).cast(MONEY)
+    per_txn = txns.groupBy("account_number", "transaction_id").agg(
+        F.first(F.trunc(F.to_date("transaction_date"), "month")).alias("month"),
+        F.first(F.when(in_folded("transaction_type", credit_types), amount).otherwise(0)).alias("_in"),
+        F.first(F.when(in_folded("transaction_type", debit_types), amount).otherwise(0)).alias("_out"),
+    )
+    monthly = per_txn.groupBy("account_number", "month").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("_in").cast(MONEY).alias("deposits"),
+        F.sum("_out").cast(MONEY).alias("withdrawals"))
+    return monthly.withColumn("net_flow", (F.col("deposits") - F.col("withdrawals")).cast(MONEY))
+
+
+def loan_payments_before_issue_job(spark: SparkSession, folder: str) -> DataFrame:
+    return loan_payments_before_issue(read_table(spark, folder, "loan_info"),
+                                      read_table(spark, folder, "loan_transaction"))
+
+
+def monthly_account_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_account_flows(read_table(spark, folder, "account_transaction"))
+
+
+LOAN_PAYMENTS_BEFORE_ISSUE_SQL = """
+SELECT p.loan_id, l.loan_issue_date, p.loan_due_paid_date, p.loan_paid_amount,
+       CAST(date_diff('day', p.loan_due_paid_date, l.loan_issue_date) AS INTEGER) AS days_early
+FROM loan_transaction p JOIN loan_info l ON l.loan_id = p.loan_id
+WHERE p.loan_due_paid_date < l.loan_issue_date
+"""
+
+MONTHLY_ACCOUNT_FLOWS_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (account_number, transaction_id) * FROM account_transaction)
+SELECT account_number, CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS transactions,
+       CAST(sum(CASE WHEN {_fold_sql('transaction_type')} = 'deposit' THEN {_AMOUNT_SQL} ELSE 0 END) AS DECIMAL(20,2)) AS deposits,
+       CAST(sum(CASE WHEN {_fold_sql('transaction_type')} = 'withdraw' THEN {_AMOUNT_SQL} ELSE 0 END) AS DECIMAL(20,2)) AS withdrawals,
+       CAST(sum(CASE WHEN {_fold_sql('transaction_type')} = 'deposit' THEN {_AMOUNT_SQL}
+                     WHEN {_fold_sql('transaction_type')} = 'withdraw' THEN -{_AMOUNT_SQL} ELSE 0 END) AS DECIMAL(20,2)) AS net_flow
+FROM t GROUP BY account_number, month
+"""

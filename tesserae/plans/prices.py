@@ -142,3 +142,30 @@ def price_history_gap_fill_job(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "price_history")
     append_if_new(spark, path, first_quote_per_date(latest_quote(pages)))
     return price_history_gap_fill(spark, pages, path)
+
+
+def rate_value(text) -> F.Column:
+    """A rate written like '5,214.37' (edge spaces allowed) as a decimal; NULL if unreadable."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(strip_text(c), ",", "").try_cast("decimal(12,2)")
+
+
+def price_daily_change(history: DataFrame) -> DataFrame:
+    """Each dated rate beside the previous stored date's rate of the same address and the change.
+
+    A window per address orders that address's dates; an address holds one
+    row per calendar date, so no window partition grows beyond the calendar.
+    """
+    from pyspark.sql import Window
+
+    typed = history.select("url", "date", rate_value("rate_a").alias("rate_a"), rate_value("rate_b").alias("rate_b"))
+    w = Window.partitionBy("url").orderBy("date")
+    prev_a, prev_b = F.lag("rate_a").over(w), F.lag("rate_b").over(w)
+    return typed.select(
+        "url", "date", "rate_a", "rate_b", F.lag("date").over(w).alias("previous_date"),
+        (F.col("rate_a") - prev_a).alias("change_a"), (F.col("rate_b") - prev_b).alias("change_b"),
+    )
+
+
+def price_daily_change_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_daily_change(price_backfill(_pages(spark, folder)))

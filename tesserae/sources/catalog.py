@@ -81,6 +81,11 @@ def create_bank_tables(spark: SparkSession, database: str, location: str) -> lis
     return [name for name, _, _ in BANK_MODEL]
 
 
+def rename_table(spark: SparkSession, database: str, old: str, new: str) -> None:
+    """Rename a table of ``database``, keeping its rows."""
+    spark.sql(f"ALTER TABLE {database}.{old} RENAME TO {database}.{new}")
+
+
 def load_fitting_rows(spark: SparkSession, database: str, tables: BankTables) -> None:
     """Insert the given rows whose values fit the declared types and required columns.
 

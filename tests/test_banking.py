@@ -91,3 +91,15 @@ def test_contract_ids_continue_existing_table(spark, tmp_path):
     second = sorted((r.contract_id, r.employee_id) for r in bk.append_contract_employees(spark, emp, path).collect())
     assert second == [(4, 3), (5, 3), (6, 5)]
     assert spark.read.parquet(path).count() == 6
+
+
+EXTRA = [
+    (bk.loan_payments_before_issue_job, bk.LOAN_PAYMENTS_BEFORE_ISSUE_SQL),
+    (bk.monthly_account_flows_job, bk.MONTHLY_ACCOUNT_FLOWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", EXTRA, ids=[c[0].__name__ for c in EXTRA])
+def test_ledger_reports_match_reference_sql(spark, sf_medium, odd_dir, job, sql):
+    for folder in (sf_medium, odd_dir):
+        assert_same(job(spark, folder), folder, sql)

@@ -101,3 +101,30 @@ def test_stream_restart_replay_and_late_snapshot(spark, sf_medium, tmp_path):
     _, expected, _ = _expected(spark.read.parquet(f"{sf_medium}/price_pages.parquet").collect())
     assert sorted((r.url, r.date) for r in final.collect()) == sorted(expected)
     assert len(os.listdir(checkpoint)) > 0
+
+
+def test_daily_change_against_brute_force(spark, sf_medium):
+    from decimal import Decimal, InvalidOperation
+
+    pages = spark.read.parquet(f"{sf_medium}/price_pages.parquet")
+    history = pr.price_backfill(pages)
+    got = {(r.url, r.date): r for r in pr.price_daily_change(history).collect()}
+
+    def value(t):
+        try:
+            return None if t is None else Decimal(t.strip(WS).replace(",", "")).quantize(Decimal("0.01"))
+        except InvalidOperation:
+            return None
+
+    by_url = {}
+    for r in history.collect():
+        by_url.setdefault(r.url, []).append(r)
+    for url, rows in by_url.items():
+        rows.sort(key=lambda r: r.date)
+        prev = None
+        for r in rows:
+            g = got[(url, r.date)]
+            assert g.rate_a == value(r.rate_a) and g.previous_date == (prev.date if prev else None)
+            if prev is not None and g.rate_a is not None and value(prev.rate_a) is not None:
+                assert g.change_a == g.rate_a - value(prev.rate_a)
+            prev = r
