@@ -22,7 +22,7 @@ from tesserae.functions.lookup import CATEGORY_RUNTIME_MINUTES, map_lookup
 from tesserae.functions.text import JUNK_RULES, clean_title, junk_rule
 from tesserae.operators.joins import lookup_join
 from tesserae.operators.ordering import first_per_key, first_rows_per_group, row_index
-from tesserae.session import fresh_folder
+from tesserae.session import fresh_folder, materialize
 from tesserae.sources.csv_files import read_csv, write_csv
 from tesserae.sources.tables import read_table
 
@@ -311,10 +311,11 @@ def audience_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_video_source_job(spark: SparkSession, folder: str) -> DataFrame:
-    stage = clean_video_source(_videos(spark, folder))
+    # Checkpointed once, then both saved per country and returned.
+    stage = materialize(clean_video_source(_videos(spark, folder)).drop("file_row"))
     out = fresh_folder(spark, "video_sources")
-    write_csv(stage.drop("file_row").withColumn("source", F.col("country")), out, partition_by=["source"])
-    return stage.drop("file_row")
+    write_csv(stage.withColumn("source", F.col("country")), out, partition_by=["source"])
+    return stage
 
 
 def consolidate_videos_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,7 +327,7 @@ def clean_video_titles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_video_cleansing_job(spark: SparkSession, folder: str) -> DataFrame:
-    final = trending_video_cleansing(_consolidated(spark, folder))
+    final = materialize(trending_video_cleansing(_consolidated(spark, folder)))
     write_csv(final, fresh_folder(spark, "trending_videos_clean"), headers=list(FINAL_HEADERS), index_col="row_no",
               empty_value="")
     return final
