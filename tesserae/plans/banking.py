@@ -15,7 +15,7 @@ from tesserae.functions.numeric import half_up_quotient, half_up_quotient_sql
 from tesserae.functions.text import equals_folded, in_folded
 from tesserae.operators.joins import lookup_join
 from tesserae.operators.ordering import row_index, running_sum
-from tesserae.session import fresh_folder, materialize
+from tesserae.session import fresh_folder, materialize, path_exists
 from tesserae.sources.tables import read_table
 
 # Transaction types that add to a balance and that subtract from it.
@@ -147,10 +147,7 @@ def new_contract_rows(employees: DataFrame, existing: DataFrame | None) -> DataF
 
 def append_contract_employees(spark: SparkSession, employees: DataFrame, table_path: str) -> DataFrame:
     """Append the new contract rows to the Parquet table at ``table_path`` and return them."""
-    try:
-        existing = spark.read.parquet(table_path)
-    except Exception:
-        existing = None
+    existing = spark.read.schema(CONTRACT_COLUMNS).parquet(table_path) if path_exists(spark, table_path) else None
     rows = materialize(new_contract_rows(employees, existing))
     rows.write.mode("append").parquet(table_path)
     return rows

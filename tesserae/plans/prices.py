@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tesserae.functions.text import strip_text
 from tesserae.operators.ordering import first_per_key
-from tesserae.session import fresh_folder, materialize
+from tesserae.session import fresh_folder, materialize, path_exists
 from tesserae.sources.html_tables import PRICE_TABLE_CLASS, html_table_rows
 from tesserae.sources.tables import read_table
 
@@ -66,10 +66,10 @@ def first_quote_per_date(quotes: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    except Exception:
+    """The stored history, or None before its first append."""
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
 def append_if_new(spark: SparkSession, history_path: str, incoming: DataFrame) -> DataFrame:
