@@ -47,33 +47,29 @@ def judge_keys(name: str, df: DataFrame) -> DataFrame:
     """Rows with their row-rule reasons and the primary-key decision.
 
     Keys held by several rows are found with a key-only aggregate and
-    described (copy count, whether all copies are identical) by a second
-    aggregate over just those rows; that small table is materialized and
-    tagged onto the rows in one pass.  Identical copies are replaced by one
-    judged copy plus the rejected extra copies, regenerated from the
-    description.
+    described (whether all copies are identical, and the scan-time id of the
+    first copy) by a second aggregate over just those rows; that small table
+    is materialized and tagged onto the rows in one pass.  Every copy stays in
+    the task that read it: of identical copies the first is judged like any
+    row and the others are rejected, and copies that differ are all rejected.
     """
     columns = df.columns
     if name not in PRIMARY_KEYS:
         return _with_row_reasons(name, df)
     key = PRIMARY_KEYS[name]
+    # Ids are assigned at the scan, so a recomputed task assigns the same ones.
+    rows = df.withColumn("_rid", F.monotonically_increasing_id())
     dups = duplicate_keys(df, F.col(key), key)
     packed = F.struct(*[F.col(c) for c in columns])
     stats = materialize(
-        df.join(dups, key, "left_semi").groupBy(key).agg(
-            F.count(F.lit(1)).alias("_n"), F.min(packed).alias("_lo"), F.max(packed).alias("_hi"))
-        .withColumn("_same", F.col("_lo").eqNullSafe(F.col("_hi")))
+        rows.join(dups, key, "left_semi").groupBy(key).agg(
+            F.min(packed).alias("_lo"), F.max(packed).alias("_hi"), F.min("_rid").alias("_first"))
+        .select(key, F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"), "_first")
     )
-    tagged = df.join(stats.select(key, "_same"), key, "left").where(~F.coalesce("_same", F.lit(False)))
-    streamed = _add_reason(_with_row_reasons(name, tagged, columns), F.col("_same").isNotNull(),
-                           "primary_key").drop("_same")
-    same = stats.where("_same")
-    judged_copy = same.select(*[F.col("_lo").getField(c).alias(c) for c in columns])
-    extra_copies = same.select(F.col("_lo"), F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).select(
-        *[F.col("_lo").getField(c).alias(c) for c in columns])
-    regenerated = _with_row_reasons(name, judged_copy).unionByName(
-        _add_reason(_with_row_reasons(name, extra_copies), F.lit(True), "primary_key"))
-    return streamed.unionByName(regenerated)
+    tagged = rows.join(stats, key, "left")
+    rejected = F.col("_same").isNotNull() & ~(F.col("_same") & (F.col("_rid") == F.col("_first")))
+    judged = _add_reason(_with_row_reasons(name, tagged, columns), rejected, "primary_key")
+    return judged.drop("_rid", "_same", "_first")
 
 
 def judge_mail(df: DataFrame) -> DataFrame:
