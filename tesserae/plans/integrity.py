@@ -174,8 +174,12 @@ def duplicate_keys(df: DataFrame, key: Column, name: str = "_k") -> DataFrame:
     return counts.where(F.col("_n") > 1).select(name)
 
 
-def primary_key_violations(tables: BankTables) -> DataFrame:
-    """Every row whose key is NULL or shared with another row, each copy reported."""
+def primary_key_violations(tables: BankTables, null_keys: bool = True) -> DataFrame:
+    """Every row whose key is NULL or shared with another row, each copy reported.
+
+    ``null_keys=False`` leaves the NULL-key rows to a row-rule pass that
+    already scans the tables.
+    """
     parts = []
     for name, key in PRIMARY_KEYS.items():
         df = tables.table(name)
@@ -183,7 +187,8 @@ def primary_key_violations(tables: BankTables) -> DataFrame:
         shared = df.join(dups, key, "left_semi")
         parts.append(shared.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
                                    row_key(name).alias("row_key")))
-    parts.append(row_rule_violations(tables, ("null_key",), tuple(PRIMARY_KEYS)))
+    if null_keys:
+        parts.append(row_rule_violations(tables, ("null_key",), tuple(PRIMARY_KEYS)))
     return _union(parts)
 
 
@@ -245,8 +250,8 @@ def blocked_parent_changes(account_detail: DataFrame, account_transaction: DataF
 def rule_violations(tables: BankTables) -> DataFrame:
     """Every violation of every rule of the model, duplicates kept."""
     return _union([
-        row_rule_violations(tables, ("not_null", "enum", "type", "range", "status_date")),
-        primary_key_violations(tables),
+        row_rule_violations(tables, ("not_null", "null_key", "enum", "type", "range", "status_date")),
+        primary_key_violations(tables, null_keys=False),
         mail_duplicates(tables.bank_employee),
         orphan_rows(tables),
     ])

@@ -81,6 +81,17 @@ def create_bank_tables(spark: SparkSession, database: str, location: str) -> lis
     return [name for name, _, _ in BANK_MODEL]
 
 
+def insert_select(df: DataFrame, table: str, columns: list[str]) -> None:
+    """Append ``df``'s rows to the named ``columns`` of ``table``; other columns get NULL."""
+    spark = df.sparkSession
+    view = f"_insert_{abs(hash((table, tuple(columns)))):x}"
+    df.createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT INTO {table} ({', '.join(columns)}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def rename_table(spark: SparkSession, database: str, old: str, new: str) -> None:
     """Rename a table of ``database``, keeping its rows."""
     spark.sql(f"ALTER TABLE {database}.{old} RENAME TO {database}.{new}")
