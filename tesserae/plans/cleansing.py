@@ -12,8 +12,6 @@ is gathered into a single task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -374,8 +372,12 @@ def category_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
 _RUNTIME_VALUES_SQL = ", ".join(f"({k}, CAST({v} AS DOUBLE))" for k, v in CATEGORY_RUNTIME_MINUTES.items())
 
 
+def _double(x) -> str:
+    return f"CAST({x} AS DOUBLE)"
+
+
 def _playback_sql(v: str, r: str) -> str:
-    d = lambda x: f"CAST({x} AS DOUBLE)"
+    d = _double
     return (f"(CASE WHEN {v} > {HIGH_VIEWS} THEN ({d(0.35)} * {v}) * ({d(0.7)} * {r}) + ({d(0.65)} * {v}) * {r} "
             f"ELSE ({d(0.45)} * {v}) * ({d(0.55)} * {r}) + ({d(0.55)} * {v}) * {r} END)")
 

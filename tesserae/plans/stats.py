@@ -198,7 +198,10 @@ def conditional_probability(df: DataFrame) -> DataFrame:
     counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(a).alias("_a"), F.count_if(b).alias("_b"),
                     F.count_if(a & b).alias("_ab"))
     n = F.col("n")
-    p = lambda c: F.when(n > 0, F.col(c) / n)
+
+    def p(c: str) -> Column:
+        return F.when(n > 0, F.col(c) / n)
+
     return counts.select("n", p("_a").alias("p_a"), p("_b").alias("p_b"), p("_ab").alias("p_ab")).withColumn(
         "p_a_given_b", F.when(F.col("p_b") != 0, F.bround(F.col("p_ab") / F.col("p_b"), 4)))
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tesserae.plans.integrity import NULLABLE_COLUMNS, BankTables
 from tesserae.session import fresh_folder
-from tesserae.sources.tables import read_table
 
 # The normalized bank model under its final table names: (name, comment, columns).
 BANK_MODEL = (

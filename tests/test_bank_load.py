@@ -1,5 +1,4 @@
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -37,7 +36,10 @@ def test_supervisor_rejection_cascades_and_copies(spark):
             emp(4, 3, "d@x.test"), emp(5, 1, "B@X.test"), emp(6, 1, "f@x.test"), emp(6, 1, "f@x.test"),
             emp(7, 1, "g@x.test"), emp(7, 1, "h@x.test")]
     employees = spark.createDataFrame(rows, cols)
-    empty = lambda schema: spark.createDataFrame([], schema)
+
+    def empty(schema):
+        return spark.createDataFrame([], schema)
+
     acc = empty("account_number long, account_status string, account_end_date date")
     txn = empty("transaction_id long, account_number long, transaction_amount decimal(12,2)")
     loans = empty("loan_id long, account_number long")
