@@ -286,7 +286,7 @@ def supervisor_hierarchy_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Cross-check SQL (DuckDB dialect)
 # --------------------------------------------------------------------------
 
 def _fold_sql(x: str) -> str:

@@ -365,7 +365,7 @@ def category_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).  Factors are cast to DOUBLE so the playback
+# Cross-check SQL (DuckDB dialect).  Factors are cast to DOUBLE so the playback
 # arithmetic follows the same double-precision steps as the Spark plan.
 # --------------------------------------------------------------------------
 

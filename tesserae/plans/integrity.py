@@ -319,7 +319,7 @@ def integrity_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).  Case- and accent-insensitive comparison is
+# Cross-check SQL (DuckDB dialect).  Case- and accent-insensitive comparison is
 # written lower(strip_accents(x)).
 # --------------------------------------------------------------------------
 

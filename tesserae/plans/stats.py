@@ -287,7 +287,7 @@ def bootstrap_z_test_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Cross-check SQL (DuckDB dialect)
 # --------------------------------------------------------------------------
 
 _VALUES_SQL = ("SELECT row_id, operator, CASE WHEN isnan(length) THEN NULL ELSE length END AS length, "

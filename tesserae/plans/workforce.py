@@ -315,7 +315,7 @@ def department_functions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each report returns, used by the
+# Cross-check SQL (DuckDB dialect) stating what each report returns, used by the
 # tests to cross-check the Spark plans on the same tables.
 # --------------------------------------------------------------------------
 

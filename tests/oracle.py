@@ -1,4 +1,4 @@
-"""Cross-checking a Spark result against reference SQL run by DuckDB."""
+"""Cross-checking a Spark result against SQL run by DuckDB over the same tables."""
 
 import datetime as dt
 import glob

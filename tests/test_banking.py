@@ -22,12 +22,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_medium, odd_dir, job, sql):
+def test_matches_cross_check_sql(spark, sf_medium, odd_dir, job, sql):
     for folder in (sf_medium, odd_dir):
         assert_same(job(spark, folder), folder, sql)
 
 
 def _ledger(spark):
+    # Accounts and transactions made up for the test.
     acc = spark.createDataFrame([(1, Decimal("1000.00")), (2, None)], "account_number long, account_balance decimal(12,2)")
     txn = spark.createDataFrame(
         [(10, 1, dt.datetime(2023, 1, 1), "deposit", Decimal("500.00")),
@@ -100,6 +101,6 @@ EXTRA = [
 
 
 @pytest.mark.parametrize("job,sql", EXTRA, ids=[c[0].__name__ for c in EXTRA])
-def test_ledger_reports_match_reference_sql(spark, sf_medium, odd_dir, job, sql):
+def test_ledger_reports_match_cross_check_sql(spark, sf_medium, odd_dir, job, sql):
     for folder in (sf_medium, odd_dir):
         assert_same(job(spark, folder), folder, sql)

@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_medium, odd_dir, job, sql):
+def test_matches_cross_check_sql(spark, sf_medium, odd_dir, job, sql):
     for folder in (sf_medium, odd_dir):
         assert_same(job(spark, folder), folder, sql)
 
