@@ -51,7 +51,7 @@ def in_folded(c, values) -> Column:
 
 def strip_text(c) -> Column:
     """Remove Unicode white space from both ends, like Python's ``str.strip``."""
-    pattern = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+    pattern = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
     return F.regexp_replace(_col(c), pattern, "")
 
 
@@ -79,9 +79,10 @@ def clean_title(c) -> Column:
 def junk_rule(clean) -> Column:
     """First junk rule a cleaned title matches, or NULL for a kept title."""
     clean = _col(clean)
-    blank = clean.rlike(r"^[\t\n\x{0B}\f\r\x{1C}-\x{1F} ]*$")
-    punct_only = clean.rlike(f"^[{PUNCT_CLASS_BODY}]+$")
-    punct_digit_only = clean.rlike(f"^[0-9{PUNCT_CLASS_BODY}]*$")
+    # \z, not $: in Java regex $ also matches before a final line break.
+    blank = clean.rlike(r"^[\t\n\x{0B}\f\r\x{1C}-\x{1F} ]*\z")
+    punct_only = clean.rlike(f"^[{PUNCT_CLASS_BODY}]+\\z")
+    punct_digit_only = clean.rlike(f"^[0-9{PUNCT_CLASS_BODY}]*\\z")
     no_letter = ~clean.rlike("[A-Za-z]")
     return (
         F.when(blank, F.lit("blank"))

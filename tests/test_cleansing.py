@@ -67,3 +67,10 @@ def test_export_round_trip_keeps_edge_spaces(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     header = open(next((tmp_path / "out").glob("part-*.csv")), encoding="utf-8").readline().rstrip("\n")
     assert header == "," + ",".join(cl.FINAL_HEADERS)
+
+
+def test_junk_rules_anchor_at_the_very_end(spark):
+    # A made-up title whose cleaned text ends in a line break after punctuation.
+    df = spark.createDataFrame([("?!\né",), ("abc\né",)], "t string")
+    got = [r.rule for r in df.select(junk_rule(clean_title("t")).alias("rule")).collect()]
+    assert got == ["no_letter", None]
