@@ -11,6 +11,7 @@ reproducible and no data is collected to the driver.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +39,20 @@ def measurements(df: DataFrame) -> DataFrame:
     return df.select("row_id", "operator", *[nan_to_null(c).alias(c) for c in MEASURES])
 
 
-def sigma_bands(df: DataFrame, col: str = "length", by: str = "operator") -> DataFrame:
-    """Mean with one- and three-sigma limits (population deviation) per group."""
+def critical_value(alpha: float) -> float:
+    """Two-sided critical value of the standard normal distribution at level ``alpha``."""
+    return Z_975 if alpha == SIGNIFICANCE else NormalDist().inv_cdf(1 - alpha / 2)
+
+
+def sigma_bands(df: DataFrame, col: str = "length", by: str = "operator", ks=(1, 3)) -> DataFrame:
+    """Mean with k-sigma limits (population deviation) per group, for each k in ``ks``."""
     stats = measurements(df).groupBy(by).agg(
         F.count(col).alias("n"), F.avg(col).alias("mean"), F.stddev_pop(col).alias("std_pop"))
-    m, s = F.col("mean"), F.col("std_pop")
-    return stats.select(by, "n", "mean", "std_pop", (m - s).alias("lower_1"), (m + s).alias("upper_1"),
-                        (m - 3 * s).alias("lower_3"), (m + 3 * s).alias("upper_3"))
+    m, sd = F.col("mean"), F.col("std_pop")
+    bands = []
+    for k in ks:
+        bands += [(m - k * sd).alias(f"lower_{k}"), (m + k * sd).alias(f"upper_{k}")]
+    return stats.select(by, "n", "mean", "std_pop", *bands)
 
 
 def _sample_cutoff(values: DataFrame, col: str, size: int) -> Column:
@@ -53,8 +61,9 @@ def _sample_cutoff(values: DataFrame, col: str, size: int) -> Column:
     return first.agg(F.max("row_id")).scalar()
 
 
-def confidence_interval(df: DataFrame, col: str = "length", size: int = SAMPLE_SIZE) -> DataFrame:
-    """95% interval for the mean from the first ``size`` values, with the population's sigma.
+def confidence_interval(df: DataFrame, col: str = "length", size: int = SAMPLE_SIZE,
+                        alpha: float = SIGNIFICANCE) -> DataFrame:
+    """(1 - alpha) interval for the mean from the first ``size`` values, with the population's sigma.
 
     One pass computes the population and the sample statistics together; the
     sample is the rows up to a row_id cutoff found by a top-k subquery.
@@ -67,7 +76,7 @@ def confidence_interval(df: DataFrame, col: str = "length", size: int = SAMPLE_S
         F.count(x).alias("population_n"), F.avg(x).alias("population_mean"),
         F.stddev_pop(x).alias("population_std"),
     )
-    margin = F.lit(Z_975) * F.col("population_std") / F.sqrt(F.col("sample_n"))
+    margin = F.lit(critical_value(alpha)) * F.col("population_std") / F.sqrt(F.col("sample_n"))
     with_margin = stats.withColumn("margin", margin)
     lower = F.col("sample_mean") - F.col("margin")
     upper = F.col("sample_mean") + F.col("margin")
@@ -78,10 +87,11 @@ def confidence_interval(df: DataFrame, col: str = "length", size: int = SAMPLE_S
     )
 
 
-def observation_intervals(df: DataFrame, col: str = "length", size: int = SAMPLE_SIZE) -> DataFrame:
+def observation_intervals(df: DataFrame, col: str = "length", size: int = SAMPLE_SIZE,
+                          alpha: float = SIGNIFICANCE) -> DataFrame:
     """Each of the first ``size`` values with the interval margin around it."""
     values = measurements(df)
-    interval = confidence_interval(df, col, size)
+    interval = confidence_interval(df, col, size, alpha)
     margin = interval.select("margin").scalar()
     mean = interval.select("population_mean").scalar()
     sample = values.where(F.col(col).isNotNull()).orderBy("row_id").limit(size)
@@ -121,20 +131,25 @@ def _z_columns(n: Column, mean: Column, sd: Column, value: Column) -> list[Colum
     return [z.alias("z")]
 
 
-def _finish_z(df: DataFrame) -> DataFrame:
-    return df.withColumn("p_value", two_sided_p("z")).withColumn("crit_low", F.lit(-Z_975)).withColumn(
-        "crit_high", F.lit(Z_975)).withColumn("reject", F.col("p_value") < SIGNIFICANCE)
+def _finish_z(df: DataFrame, alpha: float = SIGNIFICANCE) -> DataFrame:
+    crit = critical_value(alpha)
+    return df.withColumn("p_value", two_sided_p("z")).withColumn("crit_low", F.lit(-crit)).withColumn(
+        "crit_high", F.lit(crit)).withColumn("reject", F.col("p_value") < alpha)
 
 
-def z_test(df: DataFrame, col: str = "length", by: str = "operator") -> DataFrame:
-    """One-sample z-test of each group's mean against the overall mean, two-sided at 5%."""
+def z_test(df: DataFrame, col: str = "length", by: str = "operator", value: float | None = None,
+           alpha: float = SIGNIFICANCE) -> DataFrame:
+    """One-sample z-test of each group's mean against ``value``, two-sided at level ``alpha``.
+
+    Without ``value`` the groups are tested against the mean of the whole table.
+    """
     values = measurements(df)
-    overall = values.agg(F.avg(col)).scalar()
+    overall = values.agg(F.avg(col)).scalar() if value is None else F.lit(float(value))
     stats = values.groupBy(by).agg(F.count(col).alias("n"), F.avg(col).alias("mean"),
                                    F.stddev_samp(col).alias("sd")).withColumn("value", overall)
     tested = stats.select(by, "n", "mean", "sd", "value",
                           *_z_columns(F.col("n"), F.col("mean"), F.col("sd"), F.col("value")))
-    return _finish_z(tested)
+    return _finish_z(tested, alpha)
 
 
 def bootstrap_z_test(df: DataFrame, col: str = "length") -> DataFrame:
@@ -185,30 +200,36 @@ def density(df: DataFrame, col: str = "length", by: str = "operator", points: in
                        (F.col("_sum") / norm).alias("density"))
 
 
-def _indicators(df: DataFrame) -> tuple[Column, Column]:
+def _indicators(a: Column | None = None, b: Column | None = None) -> tuple[Column, Column]:
+    """Events A and B as never-NULL booleans; by default Op-1's long and wide parts."""
     focus = F.col("operator") == F.lit(FOCUS_OPERATOR)
-    a = F.coalesce((nan_to_null("length") >= LONG_LENGTH) & focus, F.lit(False))
-    b = F.coalesce((nan_to_null("width") >= WIDE_WIDTH) & focus, F.lit(False))
-    return a, b
-
-
-def conditional_probability(df: DataFrame) -> DataFrame:
-    """P(long), P(wide), P(both) over all rows, and P(long | wide) to four places (half even)."""
-    a, b = _indicators(df)
-    counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(a).alias("_a"), F.count_if(b).alias("_b"),
-                    F.count_if(a & b).alias("_ab"))
+    if a is None:
+        a = (nan_to_null("length") >= LONG_LENGTH) & focus
+    if b is None:
+        b = (nan_to_null("width") >= WIDE_WIDTH) & focus
+    return F.coalesce(a, F.lit(False)), F.coalesce(b, F.lit(False))
+
+
+def conditional_probability(df: DataFrame, a: Column | None = None, b: Column | None = None,
+                            by: list[str] | None = None) -> DataFrame:
+    """P(A), P(B), P(A and B) over all rows (of each group), and P(A | B) to four places (half even)."""
+    a, b = _indicators(a, b)
+    grouped = df.groupBy(*by) if by else df.groupBy()
+    counts = grouped.agg(F.count(F.lit(1)).alias("n"), F.count_if(a).alias("_a"), F.count_if(b).alias("_b"),
+                         F.count_if(a & b).alias("_ab"))
     n = F.col("n")
 
     def p(c: str) -> Column:
         return F.when(n > 0, F.col(c) / n)
 
-    return counts.select("n", p("_a").alias("p_a"), p("_b").alias("p_b"), p("_ab").alias("p_ab")).withColumn(
+    return counts.select(*(by or []), "n", p("_a").alias("p_a"), p("_b").alias("p_b"),
+                         p("_ab").alias("p_ab")).withColumn(
         "p_a_given_b", F.when(F.col("p_b") != 0, F.bround(F.col("p_ab") / F.col("p_b"), 4)))
 
 
-def contingency(df: DataFrame) -> DataFrame:
-    """Two-by-two counts of the long and wide indicators; empty cells stay NULL."""
-    a, b = _indicators(df)
+def contingency(df: DataFrame, a: Column | None = None, b: Column | None = None) -> DataFrame:
+    """Two-by-two counts of indicators A and B (by default long and wide); empty cells stay NULL."""
+    a, b = _indicators(a, b)
     flags = df.select(a.cast("int").alias("a"), b.cast("int").alias("b"))
     return flags.groupBy("a").pivot("b", [0, 1]).count().select(
         "a", F.col("0").alias("b_0"), F.col("1").alias("b_1"))

@@ -100,3 +100,16 @@ def test_density_integrates_to_one(spark, sf_medium):
         assert len(pts) == 200
         step = pts[1][1] - pts[0][1]
         assert abs(sum(p[2] for p in pts) * step - 1) < 0.02
+
+
+def test_parameters(spark):
+    df = _golden_parts(spark)
+    wide = st.confidence_interval(df, alpha=0.01).first()
+    assert wide.margin > st.confidence_interval(df).first().margin
+    assert abs(st.critical_value(0.01) - 2.5758293035489) < 1e-12
+    fixed = st.z_test(df, value=100.0, alpha=0.1).first()
+    assert fixed.value == 100.0 and abs(fixed.crit_high - 1.6448536269514722) < 1e-12
+    bands = st.sigma_bands(df, ks=(2,)).first()
+    assert round(bands.upper_2 - bands.mean, 4) == round(2 * bands.std_pop, 4)
+    by_op = st.conditional_probability(df, a=F.col("length") > 100, b=F.col("width") > 0, by=["operator"]).first()
+    assert by_op.operator == "Op-1" and by_op.p_a == 0.5 and by_op.p_a_given_b == 0.5
