@@ -27,6 +27,12 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def to_nullable_int(c) -> Column:
+    """Whole-valued numbers or numeric text to a 64-bit integer; other values give NULL."""
+    d = _col(c).try_cast("double")
+    return F.when(~F.isnan(d) & (d == F.floor(d)), d.cast("long"))
+
+
 def half_up_quotient(num, den, scale: int, precision: int = 38) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places, exactly.
 

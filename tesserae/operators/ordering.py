@@ -51,6 +51,32 @@ def row_index(df: DataFrame, order_cols: list, name: str = "row_no", start: int
     )
 
 
+def assign_keys(new: DataFrame, existing: DataFrame | None, key: str, order_cols: list) -> DataFrame:
+    """Give ``new`` rows increasing ids in ``key``, continuing after the largest existing id.
+
+    Ids are consecutive from max(existing key) + 1, or from 1 when there is no
+    existing table or it is empty, in ``order_cols`` order.
+    """
+    start = 1
+    if existing is not None:
+        top = existing.agg(F.max(key)).first()[0]
+        start = (top or 0) + 1
+    return row_index(new, order_cols, name=key, start=start)
+
+
+def rows_at(df: DataFrame, positions, order_cols: list, name: str = "position") -> DataFrame:
+    """The rows at the given 0-based positions in ``order_cols`` order.
+
+    ``positions`` is a list of integers or a one-column frame of them; a frame
+    is semi-joined, so it may be as large as the data.
+    """
+    numbered = row_index(df, order_cols, name=name)
+    if isinstance(positions, DataFrame):
+        wanted = positions.select(F.col(positions.columns[0]).alias(name))
+        return numbered.join(wanted, name, "left_semi")
+    return numbered.where(F.col(name).isin(list(positions)))
+
+
 def first_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
     """Keep one row per ``keys`` value: the first by ``order_cols`` (NULL keys equal).
 

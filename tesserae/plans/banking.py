@@ -14,7 +14,7 @@ from tesserae.functions.dates import whole_months
 from tesserae.functions.numeric import half_up_quotient, half_up_quotient_sql
 from tesserae.functions.text import equals_folded, in_folded
 from tesserae.operators.joins import lookup_join
-from tesserae.operators.ordering import row_index, running_sum
+from tesserae.operators.ordering import assign_keys, row_index, running_sum
 from tesserae.session import fresh_folder, materialize, path_exists
 from tesserae.sources.tables import read_table
 
@@ -133,12 +133,8 @@ def new_contract_rows(employees: DataFrame, existing: DataFrame | None) -> DataF
     empty table) in ascending employee_id order; nothing is deduplicated and
     the source has no contract dates.
     """
-    start = 1
-    if existing is not None:
-        top = existing.agg(F.max("contract_id")).first()[0]
-        start = (top or 0) + 1
     contract = employees.where(equals_folded("employment_type", "contract")).select("employee_id")
-    numbered = row_index(contract, ["employee_id"], name="contract_id", start=start)
+    numbered = assign_keys(contract, existing, "contract_id", ["employee_id"])
     return numbered.select(
         F.col("contract_id").cast("long"), F.lit(None).cast("date").alias("contract_start"),
         F.lit(None).cast("date").alias("contract_end"), F.col("employee_id").cast("long"),

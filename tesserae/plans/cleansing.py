@@ -72,10 +72,14 @@ def playback_minutes(views, runtime) -> Column:
     return F.when(v > HIGH_VIEWS, high).otherwise(low)
 
 
-def accounts_for(total_playback) -> Column:
-    """Viewer accounts implied by total playback at four hours a day, rounded half up."""
+def accounts_for(total_playback, hours_per_day: float = 4) -> Column:
+    """Viewer accounts implied by total playback at ``hours_per_day`` of viewing, rounded half up.
+
+    One account watches 24 x 4 x 7 x 60 x hours minutes in the period.
+    """
     t = F.col(total_playback) if isinstance(total_playback, str) else total_playback
-    return F.round(t / F.lit(float(ACCOUNT_MINUTES)), 0).cast("long")
+    minutes = float(ACCOUNT_MINUTES) if hours_per_day == 4 else 24 * 4 * 7 * 60 * float(hours_per_day)
+    return F.round(t / F.lit(minutes), 0).cast("long")
 
 
 def with_playback(videos: DataFrame) -> DataFrame:
@@ -91,16 +95,16 @@ def playback_time(videos: DataFrame) -> DataFrame:
     )
 
 
-def audience_totals(videos: DataFrame) -> DataFrame:
-    """Per country: total playback and the accounts it implies."""
-    total = with_playback(videos).where(F.col("country").isNotNull()).groupBy("country").agg(
+def audience_totals(videos: DataFrame, hours_per_day: float = 4, by: str = "country") -> DataFrame:
+    """Per group (country by default): total playback and the accounts it implies."""
+    total = with_playback(videos).where(F.col(by).isNotNull()).groupBy(by).agg(
         F.coalesce(F.sum("_playback"), F.lit(0.0)).alias("total_playback"))
-    return total.withColumn("accounts", accounts_for("total_playback"))
+    return total.withColumn("accounts", accounts_for("total_playback", hours_per_day))
 
 
-def audience_estimate(videos: DataFrame) -> DataFrame:
+def audience_estimate(videos: DataFrame, hours_per_day: float = 4) -> DataFrame:
     """Per country: total playback, accounts, and weekly minutes per account."""
-    return audience_totals(videos).select(
+    return audience_totals(videos, hours_per_day).select(
         "country", "total_playback", "accounts",
         F.when(F.col("accounts") != 0,
                F.col("total_playback") / F.col("accounts") / F.lit(24.0) / F.lit(4.0)).alias("weekly_minutes"),

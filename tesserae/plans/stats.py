@@ -101,18 +101,19 @@ def observation_intervals(df: DataFrame, col: str = "length", size: int = SAMPLE
 
 
 def bootstrap_means(df: DataFrame, col: str = "length", reps: int = BOOTSTRAP_REPS,
-                    draws: int = BOOTSTRAP_DRAWS, seed: int = BOOTSTRAP_SEED) -> DataFrame:
+                    draws: int = BOOTSTRAP_DRAWS, seed: int = BOOTSTRAP_SEED,
+                    order_by: str = "row_id") -> DataFrame:
     """Means of ``reps`` resamples of ``draws`` values drawn uniformly with replacement.
 
-    Population rows get gapless positions 0..N-1 in row_id order; draw d
+    Population rows get gapless positions 0..N-1 in ``order_by`` order; draw d
     picks position xxhash64(seed, d) mod N.  The draw table has reps x draws
     rows, fixed by the parameters, so it is broadcast and the population is
     never shuffled for the lookup.  The same seed and input give the same
     means, bit for bit.
     """
     spark = df.sparkSession
-    population = measurements(df).where(F.col(col).isNotNull()).select("row_id", col)
-    indexed = row_index(population, ["row_id"], name="_pos")
+    population = df.select(order_by, nan_to_null(col).alias(col)).where(F.col(col).isNotNull())
+    indexed = row_index(population, [order_by], name="_pos")
     size = indexed.agg(F.count(F.lit(1))).scalar()
     draw_ids = spark.range(reps * draws)
     picks = draw_ids.select(

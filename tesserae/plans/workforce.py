@@ -138,12 +138,17 @@ def department_tenure(dept_emp: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
     return months.select("emp_no", "dept_no", "months", years_of("months").alias("years"))
 
 
-def department_report(dept_emp: DataFrame, salaries: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
+def department_report(dept_emp: DataFrame, salaries: DataFrame, as_of=REPORT_AS_OF,
+                      emp_no: int | None = None) -> DataFrame:
     """Per employee: both departments, the career mean salary and the years in each.
 
     With a single department the second is reported as '0' with 0.00 figures.
-    Employees without salary rows are left out.
+    Employees without salary rows are left out.  With ``emp_no`` only that
+    employee is reported, and the filter reaches both scans.
     """
+    if emp_no is not None:
+        dept_emp = dept_emp.where(F.col("emp_no") == F.lit(emp_no))
+        salaries = salaries.where(F.col("emp_no") == F.lit(emp_no))
     months = department_months(dept_emp, as_of)
     per_emp = months.groupBy("emp_no").agg(
         F.max("dept_no").alias("dept1"), F.max_by("months", "dept_no").alias("_m1"),

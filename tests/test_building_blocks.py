@@ -85,3 +85,19 @@ def test_first_rows_per_group_with_a_hot_group(spark):
     for g, orders in by_group.items():
         want = sorted(o for (gg, o, _) in rows if gg == g)[:50]
         assert sorted(orders) == want
+
+
+def test_assign_keys_rows_at_and_nullable_ints(spark):
+    from tesserae.functions.numeric import to_nullable_int
+    from tesserae.operators.ordering import assign_keys, rows_at
+    new = spark.createDataFrame([(30,), (10,), (20,)], "e long")
+    existing = spark.createDataFrame([(7,), (3,)], "k long")
+    assert sorted(tuple(r) for r in assign_keys(new, existing, "k", ["e"]).collect()) == [(10, 8), (20, 9), (30, 10)]
+    empty = spark.createDataFrame([], "k long")
+    assert sorted(r.k for r in assign_keys(new, empty, "k", ["e"]).collect()) == [1, 2, 3]
+    picked = rows_at(new, [0, 2], ["e"])
+    assert sorted(r.e for r in picked.collect()) == [10, 30]
+    positions = spark.createDataFrame([(1,), (1,)], "p long")
+    assert [r.e for r in rows_at(new, positions, ["e"]).collect()] == [20]
+    vals = spark.createDataFrame([("3.0",), ("2.5",), (None,), ("x",), ("7",)], "v string")
+    assert [r.i for r in vals.select(to_nullable_int("v").alias("i")).collect()] == [3, None, None, None, 7]
