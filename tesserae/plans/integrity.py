@@ -247,20 +247,54 @@ def blocked_parent_changes(account_detail: DataFrame, account_transaction: DataF
 # The whole model
 # --------------------------------------------------------------------------
 
+def table_violations(tables: BankTables, name: str) -> DataFrame:
+    """Every rule violation of one table's rows, from a single pass over its rows.
+
+    Key rules are first reduced to small key sets (keys held twice, mail ids
+    held twice, references without a parent); each set is attached to the
+    rows by a left join, which adaptive execution broadcasts once it sees
+    the set is small, so the rows are read once and not shuffled.  Then the
+    row-local rules and the attached flags are exploded together.
+    """
+    df = tables.table(name)
+    rules = row_rules(name, df.columns, ("not_null", "null_key", "enum", "type", "range", "status_date"))
+    rows = df
+    if name in PRIMARY_KEYS:
+        key = PRIMARY_KEYS[name]
+        dups = duplicate_keys(df, F.col(key), "_dup_key").withColumn("_dup", F.lit(True))
+        rows = rows.join(dups, F.col(key) == F.col("_dup_key"), "left")
+        rules.append(("primary_key", F.col("_dup").isNotNull()))
+    if name == "bank_employee":
+        rows = rows.withColumn("_mail", fold_case_accents("mail_id"))
+        shared_mail = duplicate_keys(rows, F.col("_mail"), "_mail").withColumn("_mail_dup", F.lit(True))
+        rows = rows.join(shared_mail, "_mail", "left")
+        rules.append(("unique:mail_id", F.col("_mail_dup").isNotNull()))
+    for i, (child, column, parent, parent_key) in enumerate(FOREIGN_KEYS):
+        if child != name:
+            continue
+        parents = tables.table(parent).select(parent_key).where(F.col(parent_key).isNotNull()).distinct()
+        missing = missing_parent_keys(df, column, parents).select(
+            F.col("_ref").alias(f"_ref{i}"), F.lit(True).alias(f"_orphan{i}"))
+        rows = rows.join(missing, F.col(column) == F.col(f"_ref{i}"), "left")
+        rules.append((f"foreign_key:{column}", F.col(f"_orphan{i}").isNotNull()))
+    return rows.select(F.lit(name).alias("table_name"), F.explode(broken_rules(rules)).alias("rule"),
+                       row_key(name).alias("row_key"))
+
+
 def rule_violations(tables: BankTables) -> DataFrame:
     """Every violation of every rule of the model, duplicates kept."""
-    return _union([
-        row_rule_violations(tables, ("not_null", "null_key", "enum", "type", "range", "status_date")),
-        primary_key_violations(tables, null_keys=False),
-        mail_duplicates(tables.bank_employee),
-        orphan_rows(tables),
-    ])
+    return _union([table_violations(tables, name) for name in BANK_TABLES])
 
 
 def integrity_summary(violations: DataFrame) -> DataFrame:
-    """Violations and distinct offending keys per (table, rule)."""
-    return violations.groupBy("table_name", "rule").agg(
-        F.count(F.lit(1)).alias("violations"), F.count_distinct("row_key").alias("distinct_keys")
+    """Violations and distinct offending keys per (table, rule).
+
+    Two plain aggregations: first per (table, rule, key), which collapses
+    repeated keys in every task, then per (table, rule).
+    """
+    per_key = violations.groupBy("table_name", "rule", "row_key").agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.groupBy("table_name", "rule").agg(
+        F.sum("_n").cast("long").alias("violations"), F.count("row_key").alias("distinct_keys")
     )
 
 
