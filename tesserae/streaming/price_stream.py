@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tesserae.plans.prices import HISTORY_COLUMNS, append_if_new, first_quote_per_date, latest_quote
-from tesserae.session import fresh_folder
+from tesserae.plans.prices import HISTORY_COLUMNS, HISTORY_SCHEMA, append_if_new, first_quote_per_date, latest_quote
+from tesserae.session import fresh_folder, path_exists
 
 
 def start_price_stream(spark: SparkSession, source_dir: str, history_path: str, checkpoint_path: str,
@@ -44,7 +44,10 @@ def run_price_stream(spark: SparkSession, source_dir: str, history_path: str, ch
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    if not path_exists(spark, history_path):
+        # No snapshot has arrived yet, so nothing was ever appended.
+        return spark.createDataFrame([], HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select(*HISTORY_COLUMNS)
 
 
 def price_history_stream_job(spark: SparkSession, folder: str) -> DataFrame:
