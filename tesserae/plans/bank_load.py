@@ -49,7 +49,7 @@ def judge_keys(name: str, df: DataFrame) -> DataFrame:
     Keys held by several rows are found with a key-only aggregate and
     described (whether all copies are identical, and the scan-time id of the
     first copy) by a second aggregate over just those rows; that small table
-    is materialized and tagged onto the rows in one pass.  Every copy stays in
+    is tagged onto the rows in one pass.  Every copy stays in
     the task that read it: of identical copies the first is judged like any
     row and the others are rejected, and copies that differ are all rejected.
     """
@@ -61,7 +61,7 @@ def judge_keys(name: str, df: DataFrame) -> DataFrame:
     rows = df.withColumn("_rid", F.monotonically_increasing_id())
     dups = duplicate_keys(df, F.col(key), key)
     packed = F.struct(*[F.col(c) for c in columns])
-    stats = materialize(
+    stats = (
         rows.join(dups, key, "left_semi").groupBy(key).agg(
             F.min(packed).alias("_lo"), F.max(packed).alias("_hi"), F.min("_rid").alias("_first"))
         .select(key, F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"), "_first")
