@@ -14,6 +14,28 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session settings suited to large inputs: adaptive execution re-plans joins
+# from measured sizes, merges small shuffle partitions and splits skewed ones.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+}
+
+
+def apply_large_data_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add :data:`LARGE_DATA_SETTINGS` to a session builder (explicit settings win)."""
+    for key, value in LARGE_DATA_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder configured as ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
