@@ -74,3 +74,15 @@ def test_junk_rules_anchor_at_the_very_end(spark):
     df = spark.createDataFrame([("?!\né",), ("abc\né",)], "t string")
     got = [r.rule for r in df.select(junk_rule(clean_title("t")).alias("rule")).collect()]
     assert got == ["no_letter", None]
+
+
+def test_export_split_over_files_keeps_positions(spark, tmp_path):
+    # Two made-up files of one country's export, with a quoted line break.
+    header = ",".join(c.split()[0] for c in cl.RAW_COLUMNS.split(", "))
+    row = 'v{0},18.01.02,"title {0}",ch,1,2018-01-01T00:00:00.000Z,[none],{0},1,1,1,t,False,False,False,"a\nb"'
+    (tmp_path / "GBvideos_1.csv").write_text(header + "\n" + "\n".join(row.format(i) for i in range(3)) + "\n")
+    (tmp_path / "GBvideos_2.csv").write_text(header + "\n" + "\n".join(row.format(i) for i in range(3, 5)) + "\n")
+    (tmp_path / "USvideos.csv").write_text(header + "\n" + row.format(9) + "\n")
+    got = sorted((r.country, r.file_position, r.video_id, r.description)
+                 for r in cl.read_video_exports(spark, str(tmp_path)).collect())
+    assert got == [("GB", i, f"v{i}", "a\nb") for i in range(5)] + [("US", 0, "v9", "a\nb")]
