@@ -92,6 +92,17 @@ def junk_rule(clean) -> Column:
     )
 
 
+def is_kept_title(clean) -> Column:
+    """True when a cleaned title matches no junk rule.
+
+    Blank, punctuation-only and punctuation-and-digit titles have no ASCII
+    letter either, so "no rule matches" is exactly "has an ASCII letter": one
+    test instead of four, which matters when the optimizer inlines the
+    cleaning expression into each test of a pushed-down filter.
+    """
+    return _col(clean).rlike("[A-Za-z]")
+
+
 def snake_case(header: str) -> str:
     """Header text to a column name: lower case, each run of other characters one underscore."""
     return re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")

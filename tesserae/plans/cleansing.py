@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tesserae.functions.dates import parse_yy_dd_mm, written_date
 from tesserae.functions.lookup import CATEGORY_RUNTIME_MINUTES, map_lookup
-from tesserae.functions.text import JUNK_RULES, clean_title, junk_rule
+from tesserae.functions.text import JUNK_RULES, clean_title, is_kept_title, junk_rule
 from tesserae.operators.joins import lookup_join
 from tesserae.operators.ordering import first_per_key, first_rows_per_group, row_index
 from tesserae.session import fresh_folder, materialize
@@ -176,7 +176,7 @@ def trending_video_cleansing(consolidated: DataFrame) -> DataFrame:
     """Stage three: clean titles, drop junk, keep the first row per
     (territory, date, title, category), and number rows in source order."""
     cleaned = consolidated.withColumn("active_title_name", clean_title("active_title_name"))
-    kept = cleaned.where(junk_rule("active_title_name").isNull()).drop("title_publish_date_yyyy_mm_dd")
+    kept = cleaned.where(is_kept_title("active_title_name")).drop("title_publish_date_yyyy_mm_dd")
     renamed = kept.withColumnRenamed("total_accounts_country", "total_active_accounts_country")
     firsts = first_per_key(
         renamed, ["territory", "trending_date_yyyy_mm_dd", "active_title_name", "category"], ["file_row"])
@@ -187,8 +187,10 @@ def trending_video_cleansing(consolidated: DataFrame) -> DataFrame:
 
 def junk_title_counts(consolidated: DataFrame) -> DataFrame:
     """Rows each junk rule drops (first matching rule only); always one row per rule."""
-    rule = junk_rule(clean_title("active_title_name"))
-    counts = consolidated.agg(*[F.count_if(rule == F.lit(r)).alias(r) for r in JUNK_RULES])
+    # Classified in a projection of its own, so the cleaning runs once per row.
+    rules = consolidated.select(clean_title("active_title_name").alias("_clean")).select(
+        junk_rule("_clean").alias("_rule"))
+    counts = rules.agg(*[F.count_if(F.col("_rule") == F.lit(r)).alias(r) for r in JUNK_RULES])
     pairs = ", ".join(f"'{r}', `{r}`" for r in JUNK_RULES)
     return counts.selectExpr(f"stack({len(JUNK_RULES)}, {pairs}) AS (rule, rows_dropped)")
 

@@ -70,3 +70,13 @@ def test_group_statistics_match_numpy(spark, rows):
             want = (xs.mean() - overall) / (sd / math.sqrt(len(xs)))
             assert math.isclose(z.z, want, rel_tol=1e-6, abs_tol=1e-9)
             assert abs(z.p_value - math.erfc(abs(want) / math.sqrt(2))) < 1e-7
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(TITLE_CHARS, max_size=10).map("".join), min_size=1, max_size=25))
+def test_kept_titles_are_those_without_a_rule(spark, titles):
+    from tesserae.functions.text import is_kept_title
+    df = spark.createDataFrame([(t,) for t in titles], "t string").select(clean_title("t").alias("c"))
+    got = [(r.kept, r.rule is None) for r in df.select(is_kept_title("c").alias("kept"),
+                                                        junk_rule("c").alias("rule")).collect()]
+    assert all(kept == no_rule for kept, no_rule in got)
