@@ -118,31 +118,52 @@ def running_sum(df: DataFrame, key: str, order_cols: list[str], value: str, name
                 partitions: int | None = None) -> DataFrame:
     """Cumulative sum of ``value`` per ``key`` in ``order_cols`` order, split across tasks.
 
+    See :func:`running_aggregate`.
+    """
+    return running_aggregate(df, key, order_cols, value, name, "sum", True, partitions)
+
+
+def running_aggregate(df: DataFrame, key: str, order_cols: list[str], value: str, name: str,
+                      how: str = "sum", include_current: bool = True,
+                      partitions: int | None = None) -> DataFrame:
+    """Running ``sum`` or ``max`` of ``value`` per ``key`` in ``order_cols`` order, split across tasks.
+
     A per-key window would put every row of a key in one task, so a key
     holding a large share of the rows would serialise the job.  Instead the
     rows are range-partitioned on (key, order): a hot key spans many
-    partitions.  Each (key, partition) slice is summed locally; a key spread
-    over several partitions then needs the totals of its earlier slices as an
-    offset.  Range partitioning cuts at most one key per partition boundary,
-    so that offset table has at most about twice as many rows as there are
-    partitions, which bounds what is broadcast.  ``order_cols`` should
-    identify rows within a key.
+    partitions.  Each (key, partition) slice is aggregated locally; a key
+    spread over several partitions then needs the aggregate of its earlier
+    slices as an offset.  Range partitioning cuts at most one key per
+    partition boundary, so that offset table has at most about twice as many
+    rows as there are partitions, which bounds what is broadcast.  With
+    ``include_current=False`` each row gets the aggregate of the rows before
+    it only (NULL for a key's first row).  ``order_cols`` should identify
+    rows within a key.
     """
+    combine = {"sum": F.sum, "max": F.max}[how]
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = materialize(
         df.repartitionByRange(n, key, *order_cols).withColumn("_part", F.spark_partition_id())
     )
-    local_w = (Window.partitionBy(key, "_part").orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = laid_out.withColumn("_local", F.sum(value).over(local_w))
-    slices = laid_out.groupBy(key, "_part").agg(F.sum(value).alias("_slice"))
+    upto = Window.currentRow if include_current else -1
+    local_w = Window.partitionBy(key, "_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upto)
+    local = laid_out.withColumn("_local", combine(value).over(local_w))
+    slices = laid_out.groupBy(key, "_part").agg(combine(value).alias("_slice"))
     spanning = slices.groupBy(key).agg(F.count(F.lit(1)).alias("_parts")).where(F.col("_parts") > 1)
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         slices.join(spanning.select(key), key, "left_semi")
-        .select(key, "_part", F.sum("_slice").over(earlier).alias("_offset"))
+        .select(key, "_part", combine("_slice").over(earlier).alias("_offset"))
     )
     joined = local.join(F.broadcast(offsets), [key, "_part"], "left")
-    total = F.coalesce(F.col("_offset"), F.lit(0).cast(joined.schema["_local"].dataType)) + F.col("_local")
+    if how == "sum":
+        zero = F.lit(0).cast(joined.schema["_local"].dataType)
+        if include_current:
+            total = F.coalesce(F.col("_offset"), zero) + F.col("_local")
+        else:
+            total = F.when(F.col("_offset").isNull() & F.col("_local").isNull(), F.lit(None)).otherwise(
+                F.coalesce(F.col("_offset"), zero) + F.coalesce(F.col("_local"), zero))
+    else:
+        total = F.greatest(F.col("_offset"), F.col("_local"))
     return joined.withColumn(name, total).drop("_part", "_local", "_offset")

@@ -14,7 +14,7 @@ from tesserae.functions.dates import whole_months
 from tesserae.functions.numeric import half_up_quotient, half_up_quotient_sql
 from tesserae.functions.text import equals_folded, in_folded
 from tesserae.operators.joins import lookup_join
-from tesserae.operators.ordering import assign_keys, row_index, running_sum
+from tesserae.operators.ordering import assign_keys, row_index, running_aggregate, running_sum
 from tesserae.session import fresh_folder, materialize, path_exists
 from tesserae.sources.tables import read_table
 
@@ -436,3 +436,37 @@ SELECT account_number, CAST(date_trunc('month', transaction_date) AS DATE) AS mo
                      WHEN {_fold_sql('transaction_type')} = 'withdraw' THEN -{_AMOUNT_SQL} ELSE 0 END) AS DECIMAL(20,2)) AS net_flow
 FROM t GROUP BY account_number, month
 """
+
+
+def late_transactions(txns: DataFrame) -> DataFrame:
+    """Transactions dated before a transaction of the same account that arrived earlier.
+
+    Arrival order is transaction_id.  Each distinct transaction is compared
+    with the latest date among the account's earlier transaction ids, a
+    running maximum split across tasks so a busy account is not processed
+    in one task; days_late is how far its date lies before that maximum.
+    """
+    distinct = distinct_transactions(txns).select("account_number", "transaction_id", "transaction_date")
+    running = running_aggregate(distinct.where(F.col("account_number").isNotNull()), "account_number",
+                                ["transaction_id"], "transaction_date", "latest_before", how="max",
+                                include_current=False)
+    late = running.where(F.col("transaction_date") < F.col("latest_before"))
+    return late.select(
+        "account_number", "transaction_id", "transaction_date", "latest_before",
+        F.datediff(F.to_date("latest_before"), F.to_date("transaction_date")).alias("days_late"),
+    )
+
+
+def late_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_transactions(read_table(spark, folder, "account_transaction"))
+
+
+LATE_TRANSACTIONS_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) account_number, transaction_id, transaction_date
+           FROM account_transaction WHERE account_number IS NOT NULL),
+     r AS (SELECT *, max(transaction_date) OVER (PARTITION BY account_number ORDER BY transaction_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM t)
+SELECT account_number, transaction_id, transaction_date, latest_before,
+       CAST(date_diff('day', CAST(transaction_date AS DATE), CAST(latest_before AS DATE)) AS INTEGER) AS days_late
+FROM r WHERE transaction_date < latest_before
+"""

@@ -62,6 +62,18 @@ def test_running_sum_splits_a_hot_key_and_matches_a_window(spark):
     assert got == want
 
 
+def test_running_max_before_each_row_with_a_hot_key(spark):
+    from pyspark.sql import Window, functions as F
+    from tesserae.operators.ordering import running_aggregate
+    rows = [(0 if i % 3 else i % 7, i, float((i * 37) % 101)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, o long, v double")
+    got = {(r.k, r.o): r.m for r in running_aggregate(df, "k", ["o"], "v", "m", how="max",
+                                                        include_current=False, partitions=16).collect()}
+    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    want = {(r.k, r.o): r.m for r in df.withColumn("m", F.max("v").over(w)).collect()}
+    assert got == want
+
+
 def test_loan_examples(spark):
     loans = spark.createDataFrame([(1, Decimal("12000.00"), D(2023, 1, 10), Decimal("10.00"))],
                                   "loan_id long, loan_amount decimal(17,2), loan_issue_date date, interest_rate decimal(5,2)")
@@ -97,6 +109,7 @@ def test_contract_ids_continue_existing_table(spark, tmp_path):
 EXTRA = [
     (bk.loan_payments_before_issue_job, bk.LOAN_PAYMENTS_BEFORE_ISSUE_SQL),
     (bk.monthly_account_flows_job, bk.MONTHLY_ACCOUNT_FLOWS_SQL),
+    (bk.late_transactions_job, bk.LATE_TRANSACTIONS_SQL),
 ]
 
 
