@@ -173,3 +173,122 @@ def write_validated_load(tables: BankTables, folder: str) -> DataFrame:
 
 def validated_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_validated_load(BankTables.read(spark, folder), fresh_folder(spark, "bank_load"))
+
+
+# --------------------------------------------------------------------------
+# Cross-check SQL (DuckDB dialect): the quarantine, stated row by row.
+# --------------------------------------------------------------------------
+
+def _fold(x: str) -> str:
+    return f"lower(strip_accents({x}))"
+
+
+_ROW_RULES_SQL = {
+    "account_detail": [
+        *(f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in
+          ["account_number", "branch_id", "customer_id", "account_type", "account_status", "account_start_date",
+           "balance"]),
+        "CASE WHEN account_number IS NULL THEN 'primary_key' END",
+        f"CASE WHEN account_type IS NOT NULL AND {_fold('account_type')} NOT IN ('savings', 'salary') THEN 'enum:account_type' END",
+        f"CASE WHEN account_status IS NOT NULL AND {_fold('account_status')} NOT IN ('active', 'inactive') THEN 'enum:account_status' END",
+        "CASE WHEN abs(account_balance) >= 100000000 THEN 'type:account_balance' END",
+        "CASE WHEN abs(balance) >= 100000000 THEN 'type:balance' END",
+        f"CASE WHEN account_status IS NOT NULL AND NOT (({_fold('account_status')} = 'inactive' AND account_end_date IS NOT NULL)"
+        f" OR ({_fold('account_status')} = 'active' AND account_end_date IS NULL)) THEN 'status_date' END",
+    ],
+    "account_transaction": [
+        *(f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in
+          ["transaction_id", "account_number", "transaction_mode", "transaction_date", "transaction_type",
+           "transaction_amount"]),
+        "CASE WHEN transaction_id IS NULL THEN 'primary_key' END",
+        f"CASE WHEN transaction_mode IS NOT NULL AND {_fold('transaction_mode')} NOT IN ('net_banking', 'cheque', 'upi') THEN 'enum:transaction_mode' END",
+        f"CASE WHEN transaction_type IS NOT NULL AND {_fold('transaction_type')} NOT IN ('debit', 'withdraw') THEN 'enum:transaction_type' END",
+        "CASE WHEN abs(transaction_amount) >= 100000000 THEN 'type:transaction_amount' END",
+        "CASE WHEN transaction_amount < 100 OR transaction_amount > 50000 THEN 'range:transaction_amount' END",
+    ],
+    "loan_info": [
+        *(f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in
+          ["loan_id", "account_number", "loan_type", "loan_issue_date", "interest_rate", "loan_closure_date"]),
+        "CASE WHEN loan_id IS NULL THEN 'primary_key' END",
+        f"CASE WHEN loan_type IS NOT NULL AND {_fold('loan_type')} NOT IN ('personal_loan', 'business_loan') THEN 'enum:loan_type' END",
+        "CASE WHEN abs(loan_amount) >= 10000000000000 THEN 'type:loan_amount' END",
+        "CASE WHEN abs(interest_rate) >= 1000 THEN 'type:interest_rate' END",
+    ],
+    "loan_transaction": [
+        *(f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in
+          ["loan_id", "loan_due_paid_date", "next_due_date", "next_due_amount"]),
+        "CASE WHEN abs(loan_paid_amount) >= 100000000 THEN 'type:loan_paid_amount' END",
+        "CASE WHEN abs(next_due_amount) >= 10000000000000 THEN 'type:next_due_amount' END",
+        "CASE WHEN abs(loan_balance) >= 10000000000000 THEN 'type:loan_balance' END",
+    ],
+    "bank_employee": [
+        *(f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in
+          ["employee_id", "first_name", "last_name", "date_of_birth", "designation", "employment_type", "branch_id",
+           "employee_hire", "phone_number", "mail_id", "latest_update"]),
+        "CASE WHEN employee_id IS NULL THEN 'primary_key' END",
+        f"CASE WHEN employment_type IS NOT NULL AND {_fold('employment_type')} NOT IN ('permanent', 'contract') THEN 'enum:employment_type' END",
+        *(f"CASE WHEN length({c}) > {w} THEN 'type:{c}' END" for c, w in
+          [("first_name", 45), ("last_name", 45), ("phone_number", 15), ("mail_id", 25), ("designation", 30)]),
+    ],
+}
+
+_KEYS_SQL = {"account_detail": "account_number", "account_transaction": "transaction_id", "loan_info": "loan_id",
+             "bank_employee": "employee_id"}
+
+
+def _judged_sql(table: str) -> str:
+    reasons = "list_filter([" + ", ".join(_ROW_RULES_SQL[table]) + "], lambda x: x IS NOT NULL)"
+    if table not in _KEYS_SQL:
+        return f"SELECT *, {reasons} AS _r FROM {table}"
+    key = _KEYS_SQL[table]
+    return f"""
+SELECT t.* EXCLUDE (_rn, _n, _d), CASE WHEN t._n > 1 AND (t._d > 1 OR t._rn > 1)
+       THEN list_append(t._r0, 'primary_key') ELSE t._r0 END AS _r
+FROM (SELECT x.*, {reasons} AS _r0,
+             row_number() OVER (PARTITION BY x.{key}) AS _rn, g._n, g._d
+      FROM {table} x LEFT JOIN (SELECT {key} AS _k, count(*) AS _n, count(DISTINCT y) AS _d
+                                FROM {table} y WHERE {key} IS NOT NULL GROUP BY {key}) g ON g._k = x.{key}) t
+"""
+
+
+def _key_sql(table: str) -> str:
+    if table == "loan_transaction":
+        return "CAST(loan_id AS VARCHAR) || '|' || strftime(loan_due_paid_date, '%Y-%m-%d')"
+    return f"CAST({_KEYS_SQL[table]} AS VARCHAR)"
+
+
+VALIDATED_LOAD_SQL = f"""
+WITH RECURSIVE
+ad AS ({_judged_sql('account_detail')}),
+ad_ok AS (SELECT DISTINCT account_number FROM ad WHERE len(_r) = 0),
+li0 AS ({_judged_sql('loan_info')}),
+li AS (SELECT * REPLACE (CASE WHEN account_number IS NOT NULL AND account_number NOT IN (SELECT account_number FROM ad_ok)
+                         THEN list_append(_r, 'foreign_key:account_number') ELSE _r END AS _r) FROM li0),
+li_ok AS (SELECT DISTINCT loan_id FROM li WHERE len(_r) = 0),
+tx0 AS ({_judged_sql('account_transaction')}),
+tx AS (SELECT * REPLACE (CASE WHEN account_number IS NOT NULL AND account_number NOT IN (SELECT account_number FROM ad_ok)
+                         THEN list_append(_r, 'foreign_key:account_number') ELSE _r END AS _r) FROM tx0),
+lt0 AS ({_judged_sql('loan_transaction')}),
+lt AS (SELECT * REPLACE (CASE WHEN loan_id IS NOT NULL AND loan_id NOT IN (SELECT loan_id FROM li_ok)
+                         THEN list_append(_r, 'foreign_key:loan_id') ELSE _r END AS _r) FROM lt0),
+be0 AS ({_judged_sql('bank_employee')}),
+be1 AS (SELECT * REPLACE (CASE WHEN mail_id IS NOT NULL
+                                AND count(*) OVER (PARTITION BY {_fold('mail_id')}) > 1
+                                AND employee_id IS DISTINCT FROM min(employee_id) OVER (PARTITION BY {_fold('mail_id')})
+                           THEN list_append(_r, 'unique:mail_id') ELSE _r END AS _r) FROM be0),
+clean AS (SELECT DISTINCT employee_id, supervisor_id FROM be1 WHERE len(_r) = 0),
+tainted(employee_id) AS (
+    SELECT c.employee_id FROM clean c
+    WHERE c.supervisor_id IS NOT NULL AND c.supervisor_id NOT IN (SELECT employee_id FROM clean)
+    UNION
+    SELECT c.employee_id FROM clean c JOIN tainted t ON c.supervisor_id = t.employee_id
+),
+be_ok AS (SELECT employee_id FROM clean WHERE employee_id NOT IN (SELECT employee_id FROM tainted)),
+be AS (SELECT * REPLACE (CASE WHEN supervisor_id IS NOT NULL AND supervisor_id NOT IN (SELECT employee_id FROM be_ok)
+                         THEN list_append(_r, 'foreign_key:supervisor_id') ELSE _r END AS _r) FROM be1)
+SELECT 'account_detail' AS table_name, {_key_sql('account_detail')} AS row_key, list_sort(list_distinct(_r)) AS reasons FROM ad WHERE len(_r) > 0
+UNION ALL SELECT 'account_transaction', {_key_sql('account_transaction')}, list_sort(list_distinct(_r)) FROM tx WHERE len(_r) > 0
+UNION ALL SELECT 'loan_info', {_key_sql('loan_info')}, list_sort(list_distinct(_r)) FROM li WHERE len(_r) > 0
+UNION ALL SELECT 'loan_transaction', {_key_sql('loan_transaction')}, list_sort(list_distinct(_r)) FROM lt WHERE len(_r) > 0
+UNION ALL SELECT 'bank_employee', {_key_sql('bank_employee')}, list_sort(list_distinct(_r)) FROM be WHERE len(_r) > 0
+"""

@@ -57,3 +57,9 @@ def test_supervisor_rejection_cascades_and_copies(spark):
         (7, ("primary_key",)),
         (7, ("primary_key",)),
     ]
+
+
+def test_quarantine_matches_cross_check_sql(spark, sf_medium, odd_dir):
+    from tests.oracle import assert_same
+    for folder in (sf_medium, odd_dir):
+        assert_same(bl.validated_load_job(spark, folder), folder, bl.VALIDATED_LOAD_SQL)
