@@ -106,7 +106,9 @@ def bootstrap_means(df: DataFrame, col: str = "length", reps: int = BOOTSTRAP_RE
     """Means of ``reps`` resamples of ``draws`` values drawn uniformly with replacement.
 
     Population rows get gapless positions 0..N-1 in ``order_by`` order; draw d
-    picks position xxhash64(seed, d) mod N.  The draw table has reps x draws
+    picks position h mod N, h being the first 15 hex digits of
+    md5('<seed>:<d>') read as an integer (a 60-bit uniform value that any SQL
+    engine with md5 can reproduce).  The draw table has reps x draws
     rows, fixed by the parameters, so it is broadcast and the population is
     never shuffled for the lookup.  The same seed and input give the same
     means, bit for bit.
@@ -116,9 +118,11 @@ def bootstrap_means(df: DataFrame, col: str = "length", reps: int = BOOTSTRAP_RE
     indexed = row_index(population, [order_by], name="_pos")
     size = indexed.agg(F.count(F.lit(1))).scalar()
     draw_ids = spark.range(reps * draws)
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
+    uniform = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
     picks = draw_ids.select(
         (F.col("id") / draws).cast("int").alias("rep"),
-        F.when(size > 0, F.pmod(F.xxhash64(F.lit(seed), F.col("id")), size)).alias("_pos"),
+        F.when(size > 0, F.pmod(uniform, size)).alias("_pos"),
     )
     drawn = indexed.join(F.broadcast(picks), "_pos")
     # Summed as decimals, so the result does not depend on the order of addition.
@@ -394,3 +398,27 @@ CORRELATIONS_SQL = "\nUNION ALL\n".join(
     + f" END AS corr FROM ({_VALUES_SQL})"
     for x in MEASURES for y in MEASURES
 )
+
+
+_BOOTSTRAP_SQL = f"""
+WITH v AS (SELECT row_number() OVER (ORDER BY row_id) - 1 AS pos, length
+           FROM ({_VALUES_SQL}) WHERE length IS NOT NULL),
+     n AS (SELECT count(*) AS size FROM v),
+     d AS (SELECT i, CAST(i // {BOOTSTRAP_DRAWS} AS INTEGER) AS rep,
+                  CAST(('0x' || substr(md5('{BOOTSTRAP_SEED}:' || CAST(i AS VARCHAR)), 1, 15)) AS BIGINT) AS h
+           FROM range(0, {BOOTSTRAP_REPS * BOOTSTRAP_DRAWS}) r(i)),
+     p AS (SELECT d.rep, d.h % n.size AS pos FROM d, n WHERE n.size > 0)
+SELECT p.rep, avg(v.length) AS mean FROM p JOIN v ON v.pos = p.pos GROUP BY p.rep
+"""
+
+BOOTSTRAP_MEANS_SQL = _BOOTSTRAP_SQL
+
+BOOTSTRAP_Z_TEST_SQL = f"""
+WITH m AS ({_BOOTSTRAP_SQL}),
+     s AS (SELECT count(mean) AS n, avg(mean) AS mean_of_means, stddev_samp(mean) AS sd,
+                  (SELECT avg(length) FROM ({_VALUES_SQL})) AS mu FROM m),
+     z AS (SELECT *, CASE WHEN n >= 2 AND sd > 0 THEN (mean_of_means - mu) / (sd / sqrt(n)) END AS z FROM s),
+     p AS (SELECT *, {two_sided_p_sql('z')} AS p_value FROM z)
+SELECT n, mean_of_means, sd, mu, z, p_value, CAST({-Z_975!r} AS DOUBLE) AS crit_low,
+       CAST({Z_975!r} AS DOUBLE) AS crit_high, p_value < {SIGNIFICANCE} AS reject FROM p
+"""

@@ -16,6 +16,8 @@ CASES = [
     (st.conditional_probability_job, st.CONDITIONAL_PROBABILITY_SQL),
     (st.contingency_job, st.CONTINGENCY_SQL),
     (st.correlations_job, st.CORRELATIONS_SQL),
+    (st.bootstrap_means_job, st.BOOTSTRAP_MEANS_SQL),
+    (st.bootstrap_z_test_job, st.BOOTSTRAP_Z_TEST_SQL),
 ]
 
 PARTS = "row_id long, length double, width double, height double, operator string"
