@@ -105,22 +105,41 @@ def admitted_keys(judged: DataFrame, key: str) -> DataFrame:
     return judged.where(F.size("_reasons") == 0).select(key).distinct()
 
 
-def settle_supervisors(judged: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Repeat the supervisor check until the admitted set stops changing."""
-    clean = judged.where(F.size("_reasons") == 0).select("employee_id", "supervisor_id")
-    admitted = materialize(clean.select("employee_id").distinct())
-    size = admitted.count()
+def settle_supervisors(judged: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Reject employees whose supervisor is not admitted, repeated until nothing changes.
+
+    An employee without other reasons is admitted when its chain of
+    supervisors, followed upward, reaches the top (a NULL supervisor) or
+    closes a loop without meeting an employee that is missing or rejected.
+    The chains are resolved by pointer jumping: every unresolved employee
+    keeps a pointer up its chain; each round it takes over its target's
+    verdict, or jumps to its target's pointer, so a chain of length d is
+    settled in about log2(d) rounds.  Rounds stop when one resolves nothing;
+    what is still open then lies on or below a loop of clean employees and
+    is admitted.  Each round is checkpointed.
+    """
+    clean = judged.where(F.size("_reasons") == 0).select("employee_id", "supervisor_id").distinct()
+    ids = clean.select(F.col("employee_id").alias("_t"))
+    sup = F.col("supervisor_id")
+    state = materialize(clean.join(ids, sup == F.col("_t"), "left").select(
+        "employee_id",
+        F.when(sup.isNull(), F.lit("good")).when(F.col("_t").isNull(), F.lit("bad")).alias("status"),
+        F.when(sup.isNotNull() & F.col("_t").isNotNull(), sup).alias("ptr"),
+    ))
+    still_open = state.where(F.col("status").isNull()).count()
     for _ in range(max_rounds):
-        dropped = (
-            clean.where(F.col("supervisor_id").isNotNull())
-            .join(admitted.select(F.col("employee_id").alias("supervisor_id")), "supervisor_id", "left_anti")
-            .select("employee_id").distinct()
-        )
-        admitted = materialize(admitted.join(dropped, "employee_id", "left_anti"))
-        new_size = admitted.count()
-        if new_size == size:
+        if still_open == 0:
+            break
+        target = state.select(F.col("employee_id").alias("_t"), F.col("status").alias("_ts"),
+                              F.col("ptr").alias("_tp"))
+        stepped = state.where(F.col("status").isNull()).join(target, F.col("ptr") == F.col("_t"), "left").select(
+            "employee_id", F.col("_ts").alias("status"), F.when(F.col("_ts").isNull(), F.col("_tp")).alias("ptr"))
+        state = materialize(state.where(F.col("status").isNotNull()).unionByName(stepped))
+        now_open = state.where(F.col("status").isNull()).count()
+        if now_open == still_open:
             break
-        size = new_size
+        still_open = now_open
+    admitted = state.where(F.coalesce(F.col("status"), F.lit("good")) == "good").select("employee_id")
     return judge_reference(judged, "supervisor_id", admitted, judged.select("supervisor_id"))
 
 

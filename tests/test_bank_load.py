@@ -63,3 +63,19 @@ def test_quarantine_matches_cross_check_sql(spark, sf_medium, odd_dir):
     from tests.oracle import assert_same
     for folder in (sf_medium, odd_dir):
         assert_same(bl.validated_load_job(spark, folder), folder, bl.VALIDATED_LOAD_SQL)
+
+
+def test_settlement_on_long_chains_and_loops(spark):
+    # Employees made up for the test: a 40-link chain under a rejected head,
+    # a clean 3-loop with a tail, and a chain ending at a missing supervisor.
+    rows = [(1, None, 1)] + [(i, i - 1, 0) for i in range(2, 42)]
+    rows += [(100, 101, 0), (101, 102, 0), (102, 100, 0), (103, 100, 0)]
+    rows += [(200, 999, 0), (201, 200, 0)]
+    df = spark.createDataFrame(rows, "employee_id long, supervisor_id long, bad int").withColumn(
+        "_reasons", F.when(F.col("bad") == 1, F.array(F.lit("enum:employment_type")))
+        .otherwise(F.array().cast("array<string>"))).drop("bad")
+    got = {r.employee_id: tuple(r._reasons) for r in bl.settle_supervisors(df).collect()}
+    assert got[1] == ("enum:employment_type",)
+    assert all(got[i] == ("foreign_key:supervisor_id",) for i in range(2, 42))
+    assert all(got[i] == () for i in (100, 101, 102, 103))
+    assert got[200] == ("foreign_key:supervisor_id",) and got[201] == ("foreign_key:supervisor_id",)
