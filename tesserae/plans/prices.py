@@ -30,9 +30,8 @@ def quote_rows(pages: DataFrame, css_class: str = PRICE_TABLE_CLASS) -> DataFram
     date is the first cell stripped of Unicode white space (no-break space
     included); the rates are the second and third cells, NULL when missing.
     """
-    rows = html_table_rows(pages, css_class)
-    meta = pages.select("page_id", "url", "fetched_at")
-    return rows.join(meta, "page_id").select(
+    rows = html_table_rows(pages, css_class, keep=("url", "fetched_at"))
+    return rows.select(
         "page_id", "url", "fetched_at", "row_no",
         strip_text(F.try_element_at("cells", F.lit(1))).alias("date"),
         F.try_element_at("cells", F.lit(2)).alias("rate_a"),

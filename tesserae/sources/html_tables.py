@@ -108,27 +108,35 @@ def table_cells(html: str, css_class: str = PRICE_TABLE_CLASS) -> list[list[str]
     return parser.result()
 
 
-def _parse_batches(css_class: str):
+def _parse_batches(css_class: str, keep: tuple[str, ...]):
     def parse(batches):
         for pdf in batches:
-            page_ids, indexes, cells = [], [], []
-            for page_id, html in zip(pdf["page_id"], pdf["html"]):
+            picked, indexes, cells = [], [], []
+            for pos, html in enumerate(pdf["html"]):
                 rows = table_cells(html, css_class)
                 for i, row in enumerate(rows or []):
-                    page_ids.append(page_id)
+                    picked.append(pos)
                     indexes.append(i)
                     cells.append(row)
-            yield pd.DataFrame({"page_id": pd.Series(page_ids, dtype="int64"),
-                                "tr_index": pd.Series(indexes, dtype="int32"),
-                                "cells": pd.Series(cells, dtype="object")})
+            out = pdf.iloc[picked][["page_id", *keep]].reset_index(drop=True)
+            out["tr_index"] = pd.Series(indexes, dtype="int32")
+            out["cells"] = pd.Series(cells, dtype="object")
+            yield out
     return parse
 
 
-def table_rows(pages: DataFrame, css_class: str = PRICE_TABLE_CLASS) -> DataFrame:
-    """Every tr of each page's table as ``(page_id, tr_index, cells)``, cells uncleaned."""
+def table_rows(pages: DataFrame, css_class: str = PRICE_TABLE_CLASS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every tr of each page's table as ``(page_id, *keep, tr_index, cells)``, cells uncleaned.
+
+    Columns named in ``keep`` travel with each row through the parsing step,
+    so page attributes never have to be joined back by page_id.
+    """
     # Ship this module's code with the task instead of requiring it on the workers.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return pages.select("page_id", "html").mapInPandas(_parse_batches(css_class), TABLE_ROWS_SCHEMA)
+    kept = [pages.schema[c] for c in keep]
+    schema = ", ".join(["page_id bigint", *[f"{f.name} {f.dataType.simpleString()}" for f in kept],
+                        "tr_index int", "cells array<string>"])
+    return pages.select("page_id", "html", *keep).mapInPandas(_parse_batches(css_class, tuple(keep)), schema)
 
 
 def html_table_header(pages: DataFrame, css_class: str = PRICE_TABLE_CLASS, width: int = 3) -> DataFrame:
@@ -139,10 +147,10 @@ def html_table_header(pages: DataFrame, css_class: str = PRICE_TABLE_CLASS, widt
 
 
 def html_table_rows(pages: DataFrame, css_class: str = PRICE_TABLE_CLASS,
-                    skip_rows: int = LEADING_ROWS) -> DataFrame:
+                    skip_rows: int = LEADING_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Data rows after the first ``skip_rows``, numbered from 0, with CR and LF deleted from cells."""
-    rows = table_rows(pages, css_class).where(F.col("tr_index") >= skip_rows)
+    rows = table_rows(pages, css_class, keep).where(F.col("tr_index") >= skip_rows)
     return rows.select(
-        "page_id", (F.col("tr_index") - skip_rows).cast("int").alias("row_no"),
+        "page_id", *keep, (F.col("tr_index") - skip_rows).cast("int").alias("row_no"),
         F.transform("cells", lambda c: F.translate(c, "\r\n", "")).alias("cells"),
     )
