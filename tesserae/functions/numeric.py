@@ -28,9 +28,12 @@ def nan_to_null(c) -> Column:
 
 
 def to_nullable_int(c) -> Column:
-    """Whole-valued numbers or numeric text to a 64-bit integer; other values give NULL."""
+    """Whole-valued numbers or numeric text to a 64-bit integer; other values give NULL.
+
+    Values outside the 64-bit range give NULL as well, instead of failing the job.
+    """
     d = _col(c).try_cast("double")
-    return F.when(~F.isnan(d) & (d == F.floor(d)), d.cast("long"))
+    return F.when(~F.isnan(d) & (d == F.floor(d)), d.try_cast("long"))
 
 
 def half_up_quotient(num, den, scale: int, precision: int = 38) -> Column:
