@@ -470,3 +470,37 @@ SELECT account_number, transaction_id, transaction_date, latest_before,
        CAST(date_diff('day', CAST(transaction_date AS DATE), CAST(latest_before AS DATE)) AS INTEGER) AS days_late
 FROM r WHERE transaction_date < latest_before
 """
+
+
+# An account is dormant when its last transaction is older than this many days at the report date.
+DORMANT_DAYS = 365
+DORMANCY_AS_OF = "2025-01-01"
+
+
+def dormant_accounts(accounts: DataFrame, txns: DataFrame, as_of=DORMANCY_AS_OF,
+                     days: int = DORMANT_DAYS) -> DataFrame:
+    """Accounts whose last transaction is more than ``days`` days before ``as_of``, or that have none.
+
+    The last date per account is a map-side combined maximum, so a busy
+    account costs one value per task before the join to the account table.
+    """
+    last = txns.groupBy("account_number").agg(F.max("transaction_date").alias("last_transaction"))
+    cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
+    joined = accounts.select("account_number", "account_status").join(last, "account_number", "left")
+    dormant = joined.where(F.col("last_transaction").isNull() | (F.to_date("last_transaction") < cutoff))
+    return dormant.select("account_number", "account_status", "last_transaction",
+                          F.datediff(F.lit(as_of).cast("date"), F.to_date("last_transaction")).alias("days_idle"))
+
+
+def dormant_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dormant_accounts(read_table(spark, folder, "account_detail"),
+                            read_table(spark, folder, "account_transaction"))
+
+
+DORMANT_ACCOUNTS_SQL = f"""
+WITH l AS (SELECT account_number, max(transaction_date) AS last_transaction FROM account_transaction GROUP BY account_number)
+SELECT a.account_number, a.account_status, l.last_transaction,
+       CAST(date_diff('day', CAST(l.last_transaction AS DATE), DATE '{DORMANCY_AS_OF}') AS INTEGER) AS days_idle
+FROM account_detail a LEFT JOIN l ON l.account_number = a.account_number
+WHERE l.last_transaction IS NULL OR CAST(l.last_transaction AS DATE) < DATE '{DORMANCY_AS_OF}' - INTERVAL {DORMANT_DAYS} DAY
+"""

@@ -415,3 +415,35 @@ FROM e LEFT JOIN s ON e.emp_no = s.emp_no
 LEFT JOIN m m1 ON m1.emp_no = e.emp_no AND m1.dept_no = e.d1
 LEFT JOIN m m2 ON m2.emp_no = e.emp_no AND m2.dept_no = e.d2
 """
+
+
+def department_headcount(dept_emp: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
+    """Employees in each department on 31 December of every year its stints cover.
+
+    A stint counts on a date when from_date <= date < end, open stints ending
+    at ``as_of``.  Each stint is expanded into the year ends it covers (a
+    number bounded by the calendar, not the data), then distinct employees
+    are counted per (department, year) with map-side pre-aggregation.
+    """
+    end = close_open_end("to_date", as_of)
+    stints = dept_emp.where(F.col("dept_no").isNotNull()).select("emp_no", "dept_no", "from_date", end.alias("_end"))
+    years = stints.where(F.col("_end") > F.col("from_date")).select(
+        "emp_no", "dept_no", "from_date", "_end",
+        F.explode(F.sequence(F.year("from_date"), F.year(F.date_sub("_end", 1)))).alias("year"))
+    year_end = F.make_date(F.col("year"), F.lit(12), F.lit(31))
+    active = years.where((F.col("from_date") <= year_end) & (year_end < F.col("_end")))
+    return active.groupBy("dept_no", "year").agg(F.count_distinct("emp_no").alias("employees"))
+
+
+def department_headcount_job(spark: SparkSession, folder: str) -> DataFrame:
+    return department_headcount(read_table(spark, folder, "dept_emp"), REPORT_AS_OF)
+
+
+DEPARTMENT_HEADCOUNT_SQL = f"""
+WITH s AS (SELECT emp_no, dept_no, from_date, {_OPEN_END_SQL} AS e FROM dept_emp WHERE dept_no IS NOT NULL),
+     y AS (SELECT emp_no, dept_no, from_date, e, unnest(range(year(from_date), year(e - INTERVAL 1 DAY) + 1)) AS year
+           FROM s WHERE e > from_date)
+SELECT dept_no, CAST(year AS INTEGER) AS year, count(DISTINCT emp_no) AS employees FROM y
+WHERE from_date <= make_date(CAST(year AS BIGINT), 12, 31) AND make_date(CAST(year AS BIGINT), 12, 31) < e
+GROUP BY dept_no, year
+"""

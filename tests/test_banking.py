@@ -110,6 +110,7 @@ EXTRA = [
     (bk.loan_payments_before_issue_job, bk.LOAN_PAYMENTS_BEFORE_ISSUE_SQL),
     (bk.monthly_account_flows_job, bk.MONTHLY_ACCOUNT_FLOWS_SQL),
     (bk.late_transactions_job, bk.LATE_TRANSACTIONS_SQL),
+    (bk.dormant_accounts_job, bk.DORMANT_ACCOUNTS_SQL),
 ]
 
 

@@ -64,6 +64,7 @@ CASES = [
     (wf.department_report_job, wf.DEPARTMENT_REPORT_SQL),
     (wf.department_report_lookup_job, wf.DEPARTMENT_REPORT_LOOKUP_SQL),
     (wf.department_functions_job, wf.DEPARTMENT_FUNCTIONS_SQL),
+    (wf.department_headcount_job, wf.DEPARTMENT_HEADCOUNT_SQL),
 ]
 
 
