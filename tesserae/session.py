@@ -26,6 +26,9 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.shuffle.partitions": "8000",
+    # Scraped pages can be large; smaller Arrow batches bound the memory a
+    # Python worker holds while parsing them.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
