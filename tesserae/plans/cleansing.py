@@ -115,13 +115,18 @@ def audience_estimate(videos: DataFrame, hours_per_day: float = 4) -> DataFrame:
 # Stages
 # --------------------------------------------------------------------------
 
-def clean_video_source(videos: DataFrame) -> DataFrame:
+def clean_video_source(videos: DataFrame, head_rows: int | None = None) -> DataFrame:
     """Stage one: every row of a known country with runtime, playback and account estimates.
 
     Playback is truncated toward zero, descriptions default to
     'not available', and columns take the snake-cased headings; ``file_row``
-    is kept so later stages can restore file order.
+    is kept so later stages can restore file order.  With ``head_rows`` each
+    country's export is first cut to its first rows in file order, and the
+    account estimates are taken over what is kept.
     """
+    if head_rows is not None:
+        videos = first_rows_per_group(videos.where(F.col("country").isNotNull()), ["country"], ["file_row"],
+                                      head_rows)
     rows = with_playback(videos.where(F.col("country").isNotNull()))
     totals = audience_totals(videos).select("country", F.col("accounts").alias("account_no"))
     enriched = lookup_join(rows, totals, "country", "left")

@@ -86,3 +86,11 @@ def test_export_split_over_files_keeps_positions(spark, tmp_path):
     got = sorted((r.country, r.file_position, r.video_id, r.description)
                  for r in cl.read_video_exports(spark, str(tmp_path)).collect())
     assert got == [("GB", i, f"v{i}", "a\nb") for i in range(5)] + [("US", 0, "v9", "a\nb")]
+
+
+def test_stage_one_with_a_head_cut(spark, sf_small):
+    videos = spark.read.parquet(f"{sf_small}/trending_videos.parquet")
+    cut = cl.clean_video_source(videos, head_rows=3)
+    per_country = {r.country: r.n for r in cut.groupBy("country").agg(F.count("*").alias("n")).collect()}
+    assert per_country and all(n <= 3 for n in per_country.values())
+    assert cut.count() == cl.video_source_head(videos, 3).count()
