@@ -33,7 +33,10 @@ LARGE_DATA_SETTINGS = {
 
 
 def apply_large_data_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
-    """Add :data:`LARGE_DATA_SETTINGS` to a session builder (explicit settings win)."""
+    """Add :data:`LARGE_DATA_SETTINGS` to a session builder.
+
+    Call it before your own ``config`` calls: a later setting of the same key wins.
+    """
     for key, value in LARGE_DATA_SETTINGS.items():
         builder = builder.config(key, value)
     return builder
