@@ -447,3 +447,40 @@ SELECT dept_no, CAST(year AS INTEGER) AS year, count(DISTINCT emp_no) AS employe
 WHERE from_date <= make_date(CAST(year AS BIGINT), 12, 31) AND make_date(CAST(year AS BIGINT), 12, 31) < e
 GROUP BY dept_no, year
 """
+
+
+def salary_growth(salaries: DataFrame) -> DataFrame:
+    """Each employee's first and latest salary and the growth between them.
+
+    First is the row with the earliest from_date, latest the one with the
+    greatest; on either date the largest salary wins a tie, as in
+    :func:`latest_salary_title`.  growth_pct is 100 x growth / first salary,
+    rounded half up to two places (NULL when the first salary is 0).  One
+    grouped aggregate, combined on the map side.
+    """
+    firsts = F.min(F.struct(F.col("from_date"), (-F.col("salary")).alias("_neg")))
+    latest = F.max(F.struct(F.col("from_date"), F.col("salary")))
+    per_emp = salaries.groupBy("emp_no").agg(firsts.alias("_f"), latest.alias("_l"))
+    first_salary, latest_salary = -F.col("_f._neg"), F.col("_l.salary")
+    growth = latest_salary - first_salary
+    return per_emp.select(
+        "emp_no", F.col("_f.from_date").alias("first_from_date"), first_salary.alias("first_salary"),
+        F.col("_l.from_date").alias("latest_from_date"), latest_salary.alias("latest_salary"),
+        growth.alias("growth"), half_up_quotient(growth * 100, first_salary, 2, 12).alias("growth_pct"),
+    )
+
+
+def salary_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    return salary_growth(read_table(spark, folder, "salaries"))
+
+
+SALARY_GROWTH_SQL = f"""
+WITH d AS (SELECT emp_no, min(from_date) AS fd, max(from_date) AS ld FROM salaries GROUP BY emp_no),
+     f AS (SELECT s.emp_no, max(s.salary) AS fs FROM salaries s JOIN d ON s.emp_no = d.emp_no AND s.from_date = d.fd
+           GROUP BY s.emp_no),
+     l AS (SELECT s.emp_no, max(s.salary) AS ls FROM salaries s JOIN d ON s.emp_no = d.emp_no AND s.from_date = d.ld
+           GROUP BY s.emp_no)
+SELECT d.emp_no, d.fd AS first_from_date, f.fs AS first_salary, d.ld AS latest_from_date, l.ls AS latest_salary,
+       l.ls - f.fs AS growth, {half_up_quotient_sql("(l.ls - f.fs) * 100", "f.fs", 2, 12)} AS growth_pct
+FROM d JOIN f ON f.emp_no = d.emp_no JOIN l ON l.emp_no = d.emp_no
+"""

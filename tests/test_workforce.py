@@ -65,6 +65,7 @@ CASES = [
     (wf.department_report_lookup_job, wf.DEPARTMENT_REPORT_LOOKUP_SQL),
     (wf.department_functions_job, wf.DEPARTMENT_FUNCTIONS_SQL),
     (wf.department_headcount_job, wf.DEPARTMENT_HEADCOUNT_SQL),
+    (wf.salary_growth_job, wf.SALARY_GROWTH_SQL),
 ]
 
 
