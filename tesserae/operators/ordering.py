@@ -115,17 +115,17 @@ def first_rows_per_group(df: DataFrame, group: list[str], order_cols: list, n: i
 
 
 def running_sum(df: DataFrame, key: str, order_cols: list[str], value: str, name: str,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, distinct_rows: bool = False) -> DataFrame:
     """Cumulative sum of ``value`` per ``key`` in ``order_cols`` order, split across tasks.
 
     See :func:`running_aggregate`.
     """
-    return running_aggregate(df, key, order_cols, value, name, "sum", True, partitions)
+    return running_aggregate(df, key, order_cols, value, name, "sum", True, partitions, distinct_rows)
 
 
 def running_aggregate(df: DataFrame, key: str, order_cols: list[str], value: str, name: str,
                       how: str = "sum", include_current: bool = True,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, distinct_rows: bool = False) -> DataFrame:
     """Running ``sum`` or ``max`` of ``value`` per ``key`` in ``order_cols`` order, split across tasks.
 
     A per-key window would put every row of a key in one task, so a key
@@ -138,14 +138,17 @@ def running_aggregate(df: DataFrame, key: str, order_cols: list[str], value: str
     rows as there are partitions, which bounds what is broadcast.  With
     ``include_current=False`` each row gets the aggregate of the rows before
     it only (NULL for a key's first row).  ``order_cols`` should identify
-    rows within a key.
+    rows within a key.  ``distinct_rows=True`` first drops exact duplicate
+    rows; the range layout already places them together, so this costs no
+    shuffle of its own.
     """
     combine = {"sum": F.sum, "max": F.max}[how]
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = materialize(
-        df.repartitionByRange(n, key, *order_cols).withColumn("_part", F.spark_partition_id())
-    )
+    ranged = df.repartitionByRange(n, key, *order_cols)
+    if distinct_rows:
+        ranged = ranged.dropDuplicates()
+    laid_out = materialize(ranged.withColumn("_part", F.spark_partition_id()))
     upto = Window.currentRow if include_current else -1
     local_w = Window.partitionBy(key, "_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upto)
     local = laid_out.withColumn("_local", combine(value).over(local_w))

@@ -71,12 +71,15 @@ def account_statement(accounts: DataFrame, txns: DataFrame, credit_types=CREDIT_
 
     Order within an account is transaction_date, then transaction_id, so late
     rows take their place by date.  The running sum is computed by
-    :func:`running_sum`, which splits busy accounts across tasks.
+    :func:`running_sum`, which splits busy accounts across tasks; replayed
+    copies are identical, so they are dropped as exact duplicates inside the
+    running sum's range layout, without a shuffle of their own.
     """
-    base = distinct_transactions(txns).join(
+    base = txns.join(
         accounts.select("account_number", "account_balance"), "account_number"
     ).withColumn("_signed", signed_amount(credit_types, debit_types))
-    running = running_sum(base, "account_number", ["transaction_date", "transaction_id"], "_signed", "_run")
+    running = running_sum(base, "account_number", ["transaction_date", "transaction_id"], "_signed", "_run",
+                          distinct_rows=True)
     return running.select(
         "account_number", "transaction_id", "transaction_date", "transaction_type", "transaction_amount",
         (F.col("account_balance") + F.col("_run")).cast(MONEY).alias("running_balance"),
@@ -446,10 +449,10 @@ def late_transactions(txns: DataFrame) -> DataFrame:
     running maximum split across tasks so a busy account is not processed
     in one task; days_late is how far its date lies before that maximum.
     """
-    distinct = distinct_transactions(txns).select("account_number", "transaction_id", "transaction_date")
-    running = running_aggregate(distinct.where(F.col("account_number").isNotNull()), "account_number",
-                                ["transaction_id"], "transaction_date", "latest_before", how="max",
-                                include_current=False)
+    rows = txns.select("account_number", "transaction_id", "transaction_date").where(
+        F.col("account_number").isNotNull())
+    running = running_aggregate(rows, "account_number", ["transaction_id"], "transaction_date", "latest_before",
+                                how="max", include_current=False, distinct_rows=True)
     late = running.where(F.col("transaction_date") < F.col("latest_before"))
     return late.select(
         "account_number", "transaction_id", "transaction_date", "latest_before",
