@@ -128,3 +128,12 @@ def test_daily_change_against_brute_force(spark, sf_medium):
             if prev is not None and g.rate_a is not None and value(prev.rate_a) is not None:
                 assert g.change_a == g.rate_a - value(prev.rate_a)
             prev = r
+
+
+def test_parser_edge_cases():
+    # Markup made up for the test.
+    nested = ("<TABLE CLASS='table-price1'><TR><TH>skip</TH><TD>a<table><tr><td>in</td></tr></table>b</TD>"
+              "<TD><!-- note -->c</TD></TR><tbody><tr><td>x</td></tr></tbody></TABLE>")
+    assert table_cells(nested) == [["ainb", "c"], ["x"]]
+    assert table_cells("<table class='table-price1'></table>") == []
+    assert table_cells("<table class='table-price1'><tr></tr><tr><td></td></tr>") == [[], [""]]
