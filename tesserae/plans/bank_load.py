@@ -18,6 +18,7 @@ keys (for the children) and the outputs read them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -174,8 +175,8 @@ def write_validated_load(tables: BankTables, folder: str) -> DataFrame:
     ``(table_name, row_key, reasons)`` for every rejected row.
     """
     judged = validated_load(tables)
-    quarantine = []
-    for name in BANK_TABLES:
+
+    def write_table(name: str) -> str:
         # Held while both outputs are written, so the table is judged once.
         df = judged[name].persist(StorageLevel.MEMORY_AND_DISK)
         columns = tables.table(name).columns
@@ -185,7 +186,12 @@ def write_validated_load(tables: BankTables, folder: str) -> DataFrame:
             F.lit(name).alias("table_name"), row_key(name).alias("row_key"), F.col("_reasons").alias("reasons")
         ).write.mode("errorifexists").parquet(f"{folder}/quarantine/{name}")
         df.unpersist()
-        quarantine.append(f"{folder}/quarantine/{name}")
+        return f"{folder}/quarantine/{name}"
+
+    # The tables' writes are independent Spark jobs; submitting them together
+    # lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(BANK_TABLES)) as pool:
+        quarantine = list(pool.map(write_table, BANK_TABLES))
     spark = tables.account_detail.sparkSession
     return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in quarantine])
 
