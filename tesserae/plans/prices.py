@@ -39,10 +39,14 @@ def quote_rows(pages: DataFrame, css_class: str = PRICE_TABLE_CLASS) -> DataFram
     )
 
 
+def newest_quotes(quotes: DataFrame) -> DataFrame:
+    """From parsed quote rows, each page's newest quote: its first data row."""
+    return quotes.where(F.col("row_no") == 0).select("page_id", "url", "fetched_at", "date", "rate_a", "rate_b")
+
+
 def latest_quote(pages: DataFrame, css_class: str = PRICE_TABLE_CLASS) -> DataFrame:
     """Each page's newest quote: its first data row."""
-    return quote_rows(pages, css_class).where(F.col("row_no") == 0).select(
-        "page_id", "url", "fetched_at", "date", "rate_a", "rate_b")
+    return newest_quotes(quote_rows(pages, css_class))
 
 
 def latest_row_per_date(quotes: DataFrame) -> DataFrame:
@@ -93,10 +97,16 @@ def price_history_append(spark: SparkSession, pages: DataFrame, history_path: st
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
 
 
-def price_history_gap_fill(spark: SparkSession, pages: DataFrame, history_path: str) -> DataFrame:
-    """Add the dates the stored history lacks from all rows of all pages; return the added rows."""
+def price_history_gap_fill(spark: SparkSession, pages: DataFrame | None, history_path: str,
+                           quotes: DataFrame | None = None) -> DataFrame:
+    """Add the dates the stored history lacks from all rows of all pages; return the added rows.
+
+    ``quotes`` may pass rows already parsed by :func:`quote_rows`, so the
+    pages are not parsed again.
+    """
     stored = read_history(spark, history_path)
-    candidates = latest_row_per_date(quote_rows(pages)).withColumn("page_id", F.lit(None).cast("long"))
+    parsed = quotes if quotes is not None else quote_rows(pages)
+    candidates = latest_row_per_date(parsed).withColumn("page_id", F.lit(None).cast("long"))
     if stored is not None:
         candidates = candidates.join(stored.select("url", "date"), ["url", "date"], "left_anti")
     added = materialize(candidates)
@@ -137,10 +147,11 @@ def price_history_append_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_history_gap_fill_job(spark: SparkSession, folder: str) -> DataFrame:
-    pages = _pages(spark, folder)
+    # Pages are parsed once; the newest-quote history and the fill both read the parsed rows.
+    quotes = materialize(quote_rows(_pages(spark, folder)))
     path = fresh_folder(spark, "price_history")
-    append_if_new(spark, path, first_quote_per_date(latest_quote(pages)))
-    return price_history_gap_fill(spark, pages, path)
+    append_if_new(spark, path, first_quote_per_date(newest_quotes(quotes)))
+    return price_history_gap_fill(spark, None, path, quotes)
 
 
 def rate_value(text) -> F.Column:
