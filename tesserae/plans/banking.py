@@ -37,12 +37,6 @@ def signed_amount(credit_types=CREDIT_TYPES, debit_types=DEBIT_TYPES) -> Column:
     )
 
 
-def distinct_transactions(txns: DataFrame) -> DataFrame:
-    """One row per transaction_id; replayed copies are identical, so any copy will do."""
-    others = [c for c in txns.columns if c != "transaction_id"]
-    return txns.groupBy("transaction_id").agg(*[F.first(c).alias(c) for c in others]).select(*txns.columns)
-
-
 def account_balance(accounts: DataFrame, txns: DataFrame, credit_types=CREDIT_TYPES,
                     debit_types=DEBIT_TYPES) -> DataFrame:
     """Opening amount plus deposits minus withdrawals, for accounts with transactions.
