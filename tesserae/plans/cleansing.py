@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tesserae.functions.dates import parse_yy_dd_mm, written_date
 from tesserae.functions.lookup import CATEGORY_RUNTIME_MINUTES, map_lookup
 from tesserae.functions.text import JUNK_RULES, clean_title, is_kept_title, junk_rule
+from tesserae.operators.frames import delete_where
 from tesserae.operators.joins import lookup_join
 from tesserae.operators.ordering import first_per_key, first_rows_per_group, row_index
 from tesserae.session import fresh_folder, materialize
@@ -145,7 +146,7 @@ def clean_video_source(videos: DataFrame, head_rows: int | None = None) -> DataF
 
 def consolidate_videos(stage_one: DataFrame) -> DataFrame:
     """Stage two: drop removed videos, type the dates, prune and rename (``file_row`` kept)."""
-    kept = stage_one.where(~F.coalesce(F.col("video_error_or_removed"), F.lit(False)))
+    kept = delete_where(stage_one, F.col("video_error_or_removed"))
     return kept.select(
         F.col("account_no").alias("total_accounts_country"),
         F.col("country").alias("territory"),
