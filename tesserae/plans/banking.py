@@ -7,6 +7,8 @@ are counted once.  Loan payments have no key, so every payment row counts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,8 +175,13 @@ def normalize_employees(employees: DataFrame, max_broadcast_rows: int = 1_000_00
 def write_normalized_employees(employees: DataFrame, folder: str) -> DataFrame:
     """Write the three normalized employee tables below ``folder``; return the detail table."""
     tables = normalize_employees(employees)
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    # Independent writes, submitted together so their jobs can run side by side.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(write, tables))
     return employees.sparkSession.read.parquet(f"{folder}/bank_employee_detail")
 
 
