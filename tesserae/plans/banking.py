@@ -508,3 +508,41 @@ SELECT a.account_number, a.account_status, l.last_transaction,
 FROM account_detail a LEFT JOIN l ON l.account_number = a.account_number
 WHERE l.last_transaction IS NULL OR CAST(l.last_transaction AS DATE) < DATE '{DORMANCY_AS_OF}' - INTERVAL {DORMANT_DAYS} DAY
 """
+
+
+def branch_summary(accounts: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per branch: accounts, active accounts, their total balance, and employees.
+
+    Each table is reduced to one row per branch first (map-side combined),
+    so the full outer join that lines the two up only sees branch counts.
+    """
+    acc = accounts.where(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(equals_folded("account_status", "active")).alias("active_accounts"),
+        F.sum("balance").cast(MONEY).alias("total_balance"))
+    emp = employees.where(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(
+        F.count_distinct("employee_id").alias("employees"))
+    joined = acc.join(emp, "branch_id", "full")
+    return joined.select(
+        "branch_id", F.coalesce("accounts", F.lit(0)).alias("accounts"),
+        F.coalesce("active_accounts", F.lit(0)).alias("active_accounts"),
+        F.coalesce("total_balance", F.lit(0).cast(MONEY)).alias("total_balance"),
+        F.coalesce("employees", F.lit(0)).alias("employees"))
+
+
+def branch_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return branch_summary(read_table(spark, folder, "account_detail"), read_table(spark, folder, "bank_employee"))
+
+
+BRANCH_SUMMARY_SQL = f"""
+WITH a AS (SELECT branch_id, count(*) AS accounts,
+                  count(*) FILTER (WHERE {_fold_sql('account_status')} = 'active') AS active_accounts,
+                  CAST(sum(balance) AS DECIMAL(20,2)) AS total_balance
+           FROM account_detail WHERE branch_id IS NOT NULL GROUP BY branch_id),
+     e AS (SELECT branch_id, count(DISTINCT employee_id) AS employees FROM bank_employee
+           WHERE branch_id IS NOT NULL GROUP BY branch_id)
+SELECT coalesce(a.branch_id, e.branch_id) AS branch_id, coalesce(a.accounts, 0) AS accounts,
+       coalesce(a.active_accounts, 0) AS active_accounts,
+       coalesce(a.total_balance, CAST(0 AS DECIMAL(20,2))) AS total_balance, coalesce(e.employees, 0) AS employees
+FROM a FULL OUTER JOIN e ON a.branch_id = e.branch_id
+"""

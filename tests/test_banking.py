@@ -111,6 +111,7 @@ EXTRA = [
     (bk.monthly_account_flows_job, bk.MONTHLY_ACCOUNT_FLOWS_SQL),
     (bk.late_transactions_job, bk.LATE_TRANSACTIONS_SQL),
     (bk.dormant_accounts_job, bk.DORMANT_ACCOUNTS_SQL),
+    (bk.branch_summary_job, bk.BRANCH_SUMMARY_SQL),
 ]
 
 
