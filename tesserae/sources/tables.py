@@ -17,3 +17,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several tables of one folder, in the order given."""
     return [read_table(spark, folder, n) for n in names]
+
+
+def read_named_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """Read a table registered in the catalog, from ``database`` or the current one."""
+    return spark.table(f"{database}.{name}" if database else name)

@@ -14,5 +14,7 @@ def test_setup_insert_and_rename(spark, sf_small, tmp_path):
     catalog.insert_select(rows, "bank_test.contract_employee", ["contract_id", "employee_id"])
     got = sorted(tuple(r) for r in spark.table("bank_test.contract_employee").collect())
     assert got == [(1, None, None, 10), (2, None, None, 11)]
+    from tesserae.sources.tables import read_named_table
+    assert read_named_table(spark, "contract_employee", "bank_test").count() == 2
     catalog.rename_table(spark, "bank_test", "deposit", "deposit_old")
     assert "deposit_old" in [t.name for t in spark.catalog.listTables("bank_test")]
