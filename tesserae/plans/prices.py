@@ -179,3 +179,20 @@ def price_daily_change(history: DataFrame) -> DataFrame:
 
 def price_daily_change_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_daily_change(price_backfill(_pages(spark, folder)))
+
+
+def price_monthly_average(history: DataFrame) -> DataFrame:
+    """Monthly average of each rate per page address, with the number of dated rows.
+
+    Dates are ISO text; rows whose date or rate cannot be read are left out
+    of the respective average.  One grouped aggregate, combined on the map side.
+    """
+    dated = history.select("url", F.try_to_date("date", "yyyy-MM-dd").alias("_d"),
+                           rate_value("rate_a").alias("_a"), rate_value("rate_b").alias("_b"))
+    monthly = dated.where(F.col("_d").isNotNull()).groupBy("url", F.trunc("_d", "month").alias("month"))
+    return monthly.agg(F.count(F.lit(1)).alias("days"), F.avg("_a").cast("decimal(16,6)").alias("avg_rate_a"),
+                       F.avg("_b").cast("decimal(16,6)").alias("avg_rate_b"))
+
+
+def price_monthly_average_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_monthly_average(price_backfill(_pages(spark, folder)))

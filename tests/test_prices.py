@@ -137,3 +137,28 @@ def test_parser_edge_cases():
     assert table_cells(nested) == [["ainb", "c"], ["x"]]
     assert table_cells("<table class='table-price1'></table>") == []
     assert table_cells("<table class='table-price1'><tr></tr><tr><td></td></tr>") == [[], [""]]
+
+
+def test_monthly_average_against_brute_force(spark, sf_medium):
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    pages = spark.read.parquet(f"{sf_medium}/price_pages.parquet")
+    history = pr.price_backfill(pages)
+    got = {(r.url, r.month.isoformat()[:7]): r for r in pr.price_monthly_average(history).collect()}
+
+    def value(t):
+        try:
+            return None if t is None else Decimal(t.strip(WS).replace(",", "")).quantize(Decimal("0.01"))
+        except InvalidOperation:
+            return None
+
+    groups = {}
+    for r in history.collect():
+        if r.date and len(r.date) == 10 and r.date[4] == "-":
+            groups.setdefault((r.url, r.date[:7]), []).append(value(r.rate_a))
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        present = [v for v in vals if v is not None]
+        want = ((sum(present) / len(present)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+                if present else None)
+        assert got[k].days == len(vals) and got[k].avg_rate_a == want
