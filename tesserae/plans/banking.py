@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesserae.functions.dates import whole_months
@@ -546,3 +546,40 @@ SELECT coalesce(a.branch_id, e.branch_id) AS branch_id, coalesce(a.accounts, 0)
        coalesce(a.total_balance, CAST(0 AS DECIMAL(20,2))) AS total_balance, coalesce(e.employees, 0) AS employees
 FROM a FULL OUTER JOIN e ON a.branch_id = e.branch_id
 """
+
+
+def transaction_mode_mix(accounts: DataFrame, txns: DataFrame) -> DataFrame:
+    """Share of each transaction mode per account type and calendar month.
+
+    Transactions are reduced to one row per (account, transaction id), so
+    replays count once, and to one row per (account, month, mode) before the
+    join to the account table; shares are then taken within each
+    (type, month) over a table of one row per mode.
+    """
+    per_txn = txns.groupBy("account_number", "transaction_id").agg(
+        F.first(F.trunc(F.to_date("transaction_date"), "month")).alias("month"),
+        F.first("transaction_mode").alias("transaction_mode"))
+    per_account = per_txn.groupBy("account_number", "month", "transaction_mode").agg(
+        F.count(F.lit(1)).alias("_n"))
+    typed = per_account.join(accounts.select("account_number", "account_type"), "account_number")
+    mix = typed.groupBy("account_type", "month", "transaction_mode").agg(F.sum("_n").cast("long").alias("transactions"))
+    total = F.sum("transactions").over(Window.partitionBy("account_type", "month"))
+    return mix.withColumn("share", F.col("transactions") / total)
+
+
+def transaction_mode_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return transaction_mode_mix(read_table(spark, folder, "account_detail"),
+                                read_table(spark, folder, "account_transaction"))
+
+
+TRANSACTION_MODE_MIX_SQL = """
+WITH t AS (SELECT DISTINCT ON (account_number, transaction_id) account_number, transaction_id,
+                  CAST(date_trunc('month', transaction_date) AS DATE) AS month, transaction_mode
+           FROM account_transaction),
+     m AS (SELECT a.account_type, t.month, t.transaction_mode, count(*) AS transactions
+           FROM t JOIN account_detail a ON a.account_number = t.account_number
+           GROUP BY a.account_type, t.month, t.transaction_mode)
+SELECT account_type, month, transaction_mode, transactions,
+       transactions / sum(transactions) OVER (PARTITION BY account_type, month) AS share
+FROM m
+"""

@@ -112,6 +112,7 @@ EXTRA = [
     (bk.late_transactions_job, bk.LATE_TRANSACTIONS_SQL),
     (bk.dormant_accounts_job, bk.DORMANT_ACCOUNTS_SQL),
     (bk.branch_summary_job, bk.BRANCH_SUMMARY_SQL),
+    (bk.transaction_mode_mix_job, bk.TRANSACTION_MODE_MIX_SQL),
 ]
 
 
