@@ -7,6 +7,7 @@ enforce keys or CHECK rules; those are verified by the jobs in
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,7 +103,7 @@ def load_fitting_rows(spark: SparkSession, database: str, tables: BankTables) ->
     Values that would need truncation or that are NULL in a required column
     are left out here; :mod:`tesserae.plans.bank_load` reports why.
     """
-    for name in LOADABLE:
+    def load(name: str) -> None:
         target = spark.table(f"{database}.{name}")
         source = tables.table(name)
         fits = []
@@ -119,6 +120,10 @@ def load_fitting_rows(spark: SparkSession, database: str, tables: BankTables) ->
         rows = source.where(reduce(lambda a, b: a & b, fits)).select(*[f.name for f in target.schema.fields])
         rows.write.insertInto(f"{database}.{name}")
 
+    # Each table is an independent insert job; submitted together they can run side by side.
+    with ThreadPoolExecutor(max_workers=len(LOADABLE)) as pool:
+        list(pool.map(load, LOADABLE))
+
 
 def bank_table_setup(spark: SparkSession, tables: BankTables, database: str, location: str) -> DataFrame:
     """Create the model's tables, load the fitting rows, and list each table with its row count."""
