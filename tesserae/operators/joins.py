@@ -1,32 +1,10 @@
-"""Joins whose strategy depends on a checked size, and latest-row lookups."""
+"""Latest-row lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tesserae.session import materialize
-
-# Largest number of rows a lookup side may have to be broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to a side expected to be small, broadcasting it only when it is.
-
-    The small side (normally an aggregate of one row per group) is
-    checkpointed once, which both counts it and keeps it from being computed
-    a second time for the join.  Up to ``max_broadcast_rows`` rows it is
-    broadcast and ``big`` is never shuffled, which also keeps a hot join key
-    from landing in a single task.  Beyond that the ordinary shuffle join is
-    used and adaptive execution splits skewed partitions.
-    """
-    small = materialize(small)
-    if small.count() <= max_broadcast_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
 
 def latest_per_key(history: DataFrame, key: str, order_cols: list[str], value: str,
                    alias: str | None = None) -> DataFrame:

@@ -106,7 +106,7 @@ def admitted_keys(judged: DataFrame, key: str) -> DataFrame:
     return judged.where(F.size("_reasons") == 0).select(key).distinct()
 
 
-def settle_supervisors(judged: DataFrame, max_rounds: int = 64) -> DataFrame:
+def settle_supervisors(judged: DataFrame) -> DataFrame:
     """Reject employees whose supervisor is not admitted, repeated until nothing changes.
 
     An employee without other reasons is admitted when its chain of
@@ -128,9 +128,7 @@ def settle_supervisors(judged: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(sup.isNotNull() & F.col("_t").isNotNull(), sup).alias("ptr"),
     ))
     still_open = state.where(F.col("status").isNull()).count()
-    for _ in range(max_rounds):
-        if still_open == 0:
-            break
+    while still_open:
         target = state.select(F.col("employee_id").alias("_t"), F.col("status").alias("_ts"),
                               F.col("ptr").alias("_tp"))
         stepped = state.where(F.col("status").isNull()).join(target, F.col("ptr") == F.col("_t"), "left").select(

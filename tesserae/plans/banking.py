@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tesserae.functions.dates import whole_months
 from tesserae.functions.numeric import half_up_quotient, half_up_quotient_sql
 from tesserae.functions.text import equals_folded, in_folded
-from tesserae.operators.joins import lookup_join
 from tesserae.operators.ordering import assign_keys, row_index, running_aggregate, running_sum
 from tesserae.session import fresh_folder, materialize, path_exists
 from tesserae.sources.tables import read_table
@@ -148,21 +147,19 @@ def append_contract_employees(spark: SparkSession, employees: DataFrame, table_p
     return rows
 
 
-def normalize_employees(employees: DataFrame, max_broadcast_rows: int = 1_000_000) -> dict[str, DataFrame]:
+def normalize_employees(employees: DataFrame) -> dict[str, DataFrame]:
     """Split the flat employee table into designation, identity and detail tables.
 
     Designations get ids 1, 2, ... in binary order of the name.  The
-    designation table is joined back by a size-checked broadcast, so the
-    employee rows are not shuffled for it.  Nothing is dropped or repaired.
+    designation table is joined back by name.  Nothing is dropped or repaired.
     """
     names = employees.where(F.col("designation").isNotNull()).select(
         F.col("designation").alias("designation_name")).distinct()
     designation = row_index(names, ["designation_name"], name="designation_id", start=1).select(
         F.col("designation_id").cast("long"), "designation_name")
     identity = employees.select("employee_id", "first_name", "last_name", "date_of_birth", "supervisor_id")
-    detail = lookup_join(
-        employees, designation.withColumnRenamed("designation_name", "designation"), "designation", "left",
-        max_broadcast_rows,
+    detail = employees.join(
+        designation.withColumnRenamed("designation_name", "designation"), "designation", "left"
     ).select(
         "employee_id", "designation_id", "branch_id", "employee_hire", "employment_type", "employee_left",
         "phone_number", F.lit(None).cast("string").alias("employee_address"),
@@ -189,7 +186,7 @@ def write_normalized_employees(employees: DataFrame, folder: str) -> DataFrame:
 # Supervisor hierarchy
 # --------------------------------------------------------------------------
 
-def supervisor_hierarchy(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
+def supervisor_hierarchy(employees: DataFrame) -> DataFrame:
     """Top supervisor and depth of every employee, or why the chain breaks.
 
     Pointer jumping: each unresolved employee keeps a pointer some links up
@@ -216,9 +213,7 @@ def supervisor_hierarchy(employees: DataFrame, max_rounds: int = 64) -> DataFram
     )
     state = materialize(state)
     open_rows = state.where(F.col("status").isNull()).count()
-    for _ in range(max_rounds):
-        if open_rows == 0:
-            break
+    while open_rows:
         target = state.select(
             F.col("employee_id").alias("_t"), F.col("status").alias("_t_status"), F.col("top_id").alias("_t_top"),
             F.col("depth").alias("_t_depth"), F.col("ptr").alias("_t_ptr"), F.col("span").alias("_t_span"),
@@ -548,9 +543,25 @@ FROM a FULL OUTER JOIN e ON a.branch_id = e.branch_id
 """
 
 
+ACCOUNT_TYPES = ("savings", "salary")
+TRANSACTION_MODES = ("net_banking", "cheque", "upi")
+
+
+def declared_spelling(column: str, values: tuple[str, ...]) -> Column:
+    """The declared value that a text equals but for case and accents; other texts stay."""
+    return F.coalesce(*(F.when(equals_folded(column, v), F.lit(v)) for v in values), F.col(column)).alias(column)
+
+
+def _declared_sql(column: str, values: tuple[str, ...]) -> str:
+    return f"CASE WHEN {_fold_sql(column)} IN {values} THEN {_fold_sql(column)} ELSE {column} END"
+
+
 def transaction_mode_mix(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Share of each transaction mode per account type and calendar month.
 
+    Types and modes written with other case or accents count as the declared
+    value.
+
     Transactions are reduced to one row per (account, transaction id), so
     replays count once, and to one row per (account, month, mode) before the
     join to the account table; shares are then taken within each
@@ -558,10 +569,11 @@ def transaction_mode_mix(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """
     per_txn = txns.groupBy("account_number", "transaction_id").agg(
         F.first(F.trunc(F.to_date("transaction_date"), "month")).alias("month"),
-        F.first("transaction_mode").alias("transaction_mode"))
+        F.first("transaction_mode").alias("transaction_mode")
+    ).withColumn("transaction_mode", declared_spelling("transaction_mode", TRANSACTION_MODES))
     per_account = per_txn.groupBy("account_number", "month", "transaction_mode").agg(
         F.count(F.lit(1)).alias("_n"))
-    typed = per_account.join(accounts.select("account_number", "account_type"), "account_number")
+    typed = per_account.join(accounts.select("account_number", declared_spelling("account_type", ACCOUNT_TYPES)), "account_number")
     mix = typed.groupBy("account_type", "month", "transaction_mode").agg(F.sum("_n").cast("long").alias("transactions"))
     total = F.sum("transactions").over(Window.partitionBy("account_type", "month"))
     return mix.withColumn("share", F.col("transactions") / total)
@@ -572,14 +584,100 @@ def transaction_mode_mix_job(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "account_transaction"))
 
 
-TRANSACTION_MODE_MIX_SQL = """
+TRANSACTION_MODE_MIX_SQL = f"""
 WITH t AS (SELECT DISTINCT ON (account_number, transaction_id) account_number, transaction_id,
-                  CAST(date_trunc('month', transaction_date) AS DATE) AS month, transaction_mode
+                  CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+                  {_declared_sql('transaction_mode', TRANSACTION_MODES)} AS transaction_mode
            FROM account_transaction),
+     d AS (SELECT account_number, {_declared_sql('account_type', ACCOUNT_TYPES)} AS account_type FROM account_detail),
      m AS (SELECT a.account_type, t.month, t.transaction_mode, count(*) AS transactions
-           FROM t JOIN account_detail a ON a.account_number = t.account_number
+           FROM t JOIN d a ON a.account_number = t.account_number
            GROUP BY a.account_type, t.month, t.transaction_mode)
 SELECT account_type, month, transaction_mode, transactions,
        transactions / sum(transactions) OVER (PARTITION BY account_type, month) AS share
 FROM m
 """
+
+
+def loan_repayment_schedule(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Months since issue, amount paid so far and remaining principal after each payment date.
+
+    Payments are summed per loan and date first, so a loan's running sum goes
+    over its dates only.  Every payment row counts; a date before the issue has
+    a negative number of months.
+    """
+    daily = payments.groupBy("loan_id", F.col("loan_due_paid_date").alias("payment_date")).agg(
+        F.sum("loan_paid_amount").alias("_paid"))
+    so_far = Window.partitionBy("loan_id").orderBy("payment_date").rowsBetween(Window.unboundedPreceding, 0)
+    paid = daily.withColumn("paid_so_far", F.sum("_paid").over(so_far).cast(MONEY))
+    return paid.join(loans.select("loan_id", "loan_amount", "loan_issue_date"), "loan_id").select(
+        "loan_id", "payment_date",
+        whole_months("loan_issue_date", "payment_date").cast("long").alias("months_since_issue"),
+        "paid_so_far", (F.col("loan_amount") - F.col("paid_so_far")).cast(MONEY).alias("remaining_principal"))
+
+
+def loan_repayment_schedule_job(spark: SparkSession, folder: str) -> DataFrame:
+    return loan_repayment_schedule(read_table(spark, folder, "loan_info"), read_table(spark, folder, "loan_transaction"))
+
+
+def _months_sql(a: str, b: str) -> str:
+    return (f"(12 * (year({b}) - year({a})) + month({b}) - month({a})"
+            f" - CASE WHEN day({b}) < day({a}) THEN 1 ELSE 0 END)")
+
+
+LOAN_REPAYMENT_SCHEDULE_SQL = f"""
+WITH d AS (SELECT DISTINCT loan_id, loan_due_paid_date AS payment_date FROM loan_transaction),
+     p AS (SELECT d.loan_id, d.payment_date, sum(t.loan_paid_amount) AS paid
+           FROM d JOIN loan_transaction t ON t.loan_id = d.loan_id AND t.loan_due_paid_date <= d.payment_date
+           GROUP BY d.loan_id, d.payment_date)
+SELECT p.loan_id, p.payment_date,
+       CASE WHEN p.payment_date >= l.loan_issue_date THEN {_months_sql('l.loan_issue_date', 'p.payment_date')}
+            ELSE -{_months_sql('p.payment_date', 'l.loan_issue_date')} END AS months_since_issue,
+       p.paid AS paid_so_far, l.loan_amount - p.paid AS remaining_principal
+FROM p JOIN loan_info l ON l.loan_id = p.loan_id
+"""
+
+ARREARS_AS_OF = "2024-12-31"
+
+
+def loan_arrears(loans: DataFrame, payments: DataFrame, as_of: str = ARREARS_AS_OF) -> DataFrame:
+    """How punctually each loan is repaid, and the days it is overdue on ``as_of``.
+
+    A payment is late when it comes after the due date that the loan's previous
+    payment date set.  A loan is overdue from its last due date on, unless it is
+    repaid.  Loans without payments have no due date.
+    """
+    day = F.lit(as_of).cast("date")
+    dates = payments.where(F.col("loan_due_paid_date") <= day).groupBy("loan_id", "loan_due_paid_date").agg(
+        F.max("next_due_date").alias("due"), F.sum("loan_paid_amount").alias("_paid"))
+    previous = F.lag("due").over(Window.partitionBy("loan_id").orderBy("loan_due_paid_date"))
+    days = dates.withColumn("_late", F.greatest(F.datediff("loan_due_paid_date", previous), F.lit(0)))
+    history = days.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("payment_dates"), F.count_if(F.col("_late") > 0).alias("late_payments"),
+        F.max("_late").alias("max_days_late"), F.max_by("due", "loan_due_paid_date").alias("last_due_date"),
+        F.sum("_paid").alias("_paid"))
+    repaid = F.coalesce(F.col("_paid") >= F.col("loan_amount"), F.lit(False))
+    overdue = F.when(repaid | (F.col("last_due_date") >= day), 0).otherwise(F.datediff(day, "last_due_date"))
+    return loans.select("loan_id", "loan_amount").join(history, "loan_id", "left").select(
+        "loan_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("payment_dates", "late_payments", "max_days_late")),
+        "last_due_date", F.when(F.col("last_due_date").isNotNull(), overdue).alias("overdue_days"))
+
+
+def loan_arrears_job(spark: SparkSession, folder: str) -> DataFrame:
+    return loan_arrears(read_table(spark, folder, "loan_info"), read_table(spark, folder, "loan_transaction"))
+
+
+LOAN_ARREARS_SQL = f"""
+WITH t AS (SELECT * FROM loan_transaction WHERE loan_due_paid_date <= DATE '{ARREARS_AS_OF}'),
+     d AS (SELECT loan_id, loan_due_paid_date AS paid_on, max(next_due_date) AS due FROM t GROUP BY ALL),
+     l AS (SELECT *, greatest(coalesce(paid_on - lag(due) OVER (PARTITION BY loan_id ORDER BY paid_on), 0), 0) AS late FROM d),
+     h AS (SELECT loan_id, count(*) AS payment_dates, count(*) FILTER (WHERE late > 0) AS late_payments,
+                  max(late) AS max_days_late, arg_max(due, paid_on) AS last_due_date FROM l GROUP BY loan_id),
+     s AS (SELECT loan_id, sum(loan_paid_amount) AS paid FROM t GROUP BY loan_id)
+SELECT i.loan_id, coalesce(payment_dates, 0) AS payment_dates, coalesce(late_payments, 0) AS late_payments,
+       coalesce(max_days_late, 0) AS max_days_late, last_due_date,
+       CASE WHEN last_due_date IS NULL THEN NULL
+            WHEN last_due_date >= DATE '{ARREARS_AS_OF}' OR coalesce(paid >= loan_amount, false) THEN 0
+            ELSE DATE '{ARREARS_AS_OF}' - last_due_date END AS overdue_days
+FROM loan_info i LEFT JOIN h ON h.loan_id = i.loan_id LEFT JOIN s ON s.loan_id = i.loan_id
+"""

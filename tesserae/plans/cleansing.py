@@ -19,7 +19,6 @@ from tesserae.functions.dates import parse_yy_dd_mm, written_date
 from tesserae.functions.lookup import CATEGORY_RUNTIME_MINUTES, map_lookup
 from tesserae.functions.text import JUNK_RULES, clean_title, is_kept_title, junk_rule
 from tesserae.operators.frames import delete_where
-from tesserae.operators.joins import lookup_join
 from tesserae.operators.ordering import first_per_key, first_rows_per_group, row_index
 from tesserae.session import fresh_folder, materialize
 from tesserae.sources.csv_files import read_csv, write_csv
@@ -130,7 +129,7 @@ def clean_video_source(videos: DataFrame, head_rows: int | None = None) -> DataF
                                       head_rows)
     rows = with_playback(videos.where(F.col("country").isNotNull()))
     totals = audience_totals(videos).select("country", F.col("accounts").alias("account_no"))
-    enriched = lookup_join(rows, totals, "country", "left")
+    enriched = rows.join(totals, "country", "left")
     return enriched.select(
         "country", "account_no", "video_id", "trending_date", "title",
         F.col("_runtime").alias("avg_runtime"),

@@ -75,16 +75,21 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
+def absent_dates(quotes: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Quotes whose (url, date) is not stored yet; a missing date counts as a date of its own."""
+    if stored is None:
+        return quotes
+    keys = stored.select(F.col("url").alias("_url"), F.col("date").alias("_date"))
+    return quotes.join(keys, F.col("url").eqNullSafe(F.col("_url")) & F.col("date").eqNullSafe(F.col("_date")), "left_anti")
+
+
 def append_if_new(spark: SparkSession, history_path: str, incoming: DataFrame) -> DataFrame:
     """Append rows whose (url, date) the stored history lacks; return the rows appended.
 
     ``incoming`` must already hold one row per (url, date).  A rerun with the
     same input finds every key stored and appends nothing.
     """
-    stored = read_history(spark, history_path)
-    new = incoming.select(*HISTORY_COLUMNS, "page_id")
-    if stored is not None:
-        new = new.join(stored.select("url", "date"), ["url", "date"], "left_anti")
+    new = absent_dates(incoming.select(*HISTORY_COLUMNS, "page_id"), read_history(spark, history_path))
     # Frozen first: once appended, the anti join above would find nothing new.
     new = materialize(new)
     new.write.mode("append").parquet(history_path)
@@ -104,12 +109,9 @@ def price_history_gap_fill(spark: SparkSession, pages: DataFrame | None, history
     ``quotes`` may pass rows already parsed by :func:`quote_rows`, so the
     pages are not parsed again.
     """
-    stored = read_history(spark, history_path)
     parsed = quotes if quotes is not None else quote_rows(pages)
     candidates = latest_row_per_date(parsed).withColumn("page_id", F.lit(None).cast("long"))
-    if stored is not None:
-        candidates = candidates.join(stored.select("url", "date"), ["url", "date"], "left_anti")
-    added = materialize(candidates)
+    added = materialize(absent_dates(candidates, read_history(spark, history_path)))
     added.write.mode("append").parquet(history_path)
     return added.select(*HISTORY_COLUMNS)
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.functions.numeric import Z_975, nan_to_null, two_sided_p, two_sided_p_sql
-from tesserae.operators.joins import lookup_join
 from tesserae.operators.ordering import row_index
 from tesserae.sources.tables import read_table
 
@@ -168,17 +167,15 @@ def bootstrap_z_test(df: DataFrame, col: str = "length") -> DataFrame:
     return _finish_z(tested)
 
 
-def density(df: DataFrame, col: str = "length", by: str = "operator", points: int = DENSITY_POINTS,
-            max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def density(df: DataFrame, col: str = "length", by: str = "operator", points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density on a ``points``-point grid per group (bandwidth s n^-1/5).
 
     Values are first counted per (group, value), so repeated measurements
     cost one kernel evaluation; each distinct value then adds its weighted
     kernel at every grid point, and Spark sums those per (group, point) in
     each task before the shuffle, so the shuffle carries groups x points rows
-    per task whatever the data size.  The one-row-per-group statistics reach
-    the values through a size-checked broadcast, so a group holding most rows
-    is never sent to one task.
+    per task whatever the data size.  A group holding most values is split by
+    adaptive execution when the one-row-per-group statistics are joined to it.
     """
     values = measurements(df).where(F.col(col).isNotNull()).select(by, F.col(col).alias("_v"))
     stats = values.groupBy(by).agg(
@@ -190,7 +187,7 @@ def density(df: DataFrame, col: str = "length", by: str = "operator", points: in
                         (F.col("_max") + 3 * h).alias("_hi"))
     weighted = values.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_w"))
     # NULL is a group of its own, so the groups are matched null-safely.
-    joined = lookup_join(weighted, grid, F.col(by).eqNullSafe(F.col("_group")), "inner", max_broadcast_rows)
+    joined = weighted.join(grid, F.col(by).eqNullSafe(F.col("_group")))
     step = (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)
     at_points = joined.select(by, "_v", "_w", "_n", "_h", "_lo", step.alias("_step"),
                               F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))

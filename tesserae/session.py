@@ -29,6 +29,8 @@ LARGE_DATA_SETTINGS = {
     # Scraped pages can be large; smaller Arrow batches bound the memory a
     # Python worker holds while parsing them.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # Checkpoints of intermediate tables go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -69,6 +71,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that serves it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` reliably to the checkpoint folder and return the checkpointed frame.
 

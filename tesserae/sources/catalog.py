@@ -7,6 +7,7 @@ enforce keys or CHECK rules; those are verified by the jobs in
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -74,10 +75,23 @@ LOADABLE = ("account_detail", "loan_info", "account_transaction", "loan_transact
 
 
 def create_bank_tables(spark: SparkSession, database: str, location: str) -> list[str]:
-    """Create the database at ``location`` and every model table missing from it."""
+    """Create the database if it is missing and every model table anew, empty.
+
+    New tables get new folders below ``location``.  A table of the same name
+    that this function created before is dropped from the catalog, which leaves
+    its files in place; any other table is kept under a new name.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT 'Normalized bank model' LOCATION '{location}'")
+    run = uuid.uuid4().hex[:8]
     for name, comment, columns in BANK_MODEL:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet COMMENT '{comment}'")
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType == "EXTERNAL":
+                spark.sql(f"DROP TABLE {table}")
+            else:
+                rename_table(spark, database, name, f"{name}_before_{run}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet COMMENT '{comment}'"
+                  f" LOCATION '{location.rstrip('/')}/{name}-{run}'")
     return [name for name, _, _ in BANK_MODEL]
 
 
@@ -126,15 +140,18 @@ def load_fitting_rows(spark: SparkSession, database: str, tables: BankTables) ->
 
 
 def bank_table_setup(spark: SparkSession, tables: BankTables, database: str, location: str) -> DataFrame:
-    """Create the model's tables, load the fitting rows, and list each table with its row count."""
+    """Create the model's tables anew, load the fitting rows, and list each table.
+
+    ``rows`` were loaded and ``left_out`` given rows did not fit the declared
+    types or lack a required value; together they are all given rows.
+    """
     names = create_bank_tables(spark, database, location)
     load_fitting_rows(spark, database, tables)
-    counts = [
-        spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(n).alias("table_name"), "rows")
-        for n in names
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    n = F.count(F.lit(1))
+    loaded = [spark.table(f"{database}.{name}").agg(n.alias("rows")).withColumn("table_name", F.lit(name)) for name in names]
+    given = [tables.table(name).agg(n.alias("_given")).withColumn("table_name", F.lit(name)) for name in LOADABLE]
+    counts = reduce(DataFrame.unionByName, loaded).join(reduce(DataFrame.unionByName, given), "table_name", "left")
+    return counts.select("table_name", "rows", F.coalesce(F.col("_given") - F.col("rows"), F.lit(0)).alias("left_out"))
 
 
 def bank_table_setup_job(spark: SparkSession, folder: str) -> DataFrame:

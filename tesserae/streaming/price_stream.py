@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tesserae.plans.prices import HISTORY_COLUMNS, HISTORY_SCHEMA, append_if_new, first_quote_per_date, latest_quote
-from tesserae.session import fresh_folder, path_exists
+from tesserae.session import fresh_folder, is_folder, path_exists
 
 
 def start_price_stream(spark: SparkSession, source_dir: str, history_path: str, checkpoint_path: str,
@@ -51,6 +51,9 @@ def run_price_stream(spark: SparkSession, source_dir: str, history_path: str, ch
 
 
 def price_history_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stored snapshot table into a new history."""
-    return run_price_stream(spark, folder, fresh_folder(spark, "price_history"),
-                            fresh_folder(spark, "price_stream_checkpoint"), file_glob="price_pages.parquet")
+    """Stream the stored snapshot table, a single file or a folder of part files, into a new history."""
+    name = "price_pages.parquet"
+    table = f"{folder.rstrip('/')}/{name}"
+    source, file_glob = (table, None) if is_folder(spark, table) else (folder, name)
+    return run_price_stream(spark, source, fresh_folder(spark, "price_history"),
+                            fresh_folder(spark, "price_stream_checkpoint"), file_glob=file_glob)

@@ -113,6 +113,8 @@ EXTRA = [
     (bk.dormant_accounts_job, bk.DORMANT_ACCOUNTS_SQL),
     (bk.branch_summary_job, bk.BRANCH_SUMMARY_SQL),
     (bk.transaction_mode_mix_job, bk.TRANSACTION_MODE_MIX_SQL),
+    (bk.loan_repayment_schedule_job, bk.LOAN_REPAYMENT_SCHEDULE_SQL),
+    (bk.loan_arrears_job, bk.LOAN_ARREARS_SQL),
 ]
 
 
@@ -120,3 +122,29 @@ EXTRA = [
 def test_ledger_reports_match_cross_check_sql(spark, sf_medium, odd_dir, job, sql):
     for folder in (sf_medium, odd_dir):
         assert_same(job(spark, folder), folder, sql)
+
+
+def test_repayment_schedule_by_hand(spark):
+    loans = spark.sql("SELECT 1L loan_id, 12000.00 loan_amount, DATE '2023-01-10' loan_issue_date")
+    paid = spark.sql("SELECT 1L loan_id, 1000.00 loan_paid_amount, explode(array("
+                     "DATE '2023-02-09', DATE '2023-03-10', DATE '2023-03-10')) loan_due_paid_date")
+    rows = bk.loan_repayment_schedule(loans, paid).orderBy("payment_date").collect()
+    assert [(r.months_since_issue, int(r.remaining_principal)) for r in rows] == [(0, 11000), (2, 9000)]
+
+
+def test_arrears_by_hand(spark):
+    loans = spark.sql("SELECT explode(array(1L, 2L)) loan_id, 9000.00 loan_amount")
+    paid = spark.sql("SELECT 1L loan_id, 10.00 loan_paid_amount, * FROM VALUES "
+                     "(DATE '2024-01-10', DATE '2024-02-09'), (DATE '2024-02-14', DATE '2024-03-15')"
+                     " AS t(loan_due_paid_date, next_due_date)")
+    first, second = bk.loan_arrears(loans, paid).orderBy("loan_id").collect()
+    assert first[1:4] == (2, 1, 5) and str(first.last_due_date) == "2024-03-15" and first.overdue_days == 291
+    assert second[1:] == (0, 0, 0, None, None)
+
+
+def test_mode_mix_folds_spellings(spark):
+    accounts = spark.sql("SELECT * FROM VALUES (1L, 'Savings'), (2L, 'savings') AS t(account_number, account_type)")
+    txns = spark.sql("SELECT *, TIMESTAMP_NTZ '2024-05-06 00:00:00' transaction_date FROM VALUES (1L, 1L, 'UPI'),"
+                     " (2L, 2L, 'upi'), (2L, 3L, 'Chèque') AS t(account_number, transaction_id, transaction_mode)")
+    rows = sorted((r.account_type, r.transaction_mode, r.transactions) for r in bk.transaction_mode_mix(accounts, txns).collect())
+    assert rows == [("savings", "cheque", 1), ("savings", "upi", 2)]

@@ -18,3 +18,14 @@ def test_setup_insert_and_rename(spark, sf_small, tmp_path):
     assert read_named_table(spark, "contract_employee", "bank_test").count() == 2
     catalog.rename_table(spark, "bank_test", "deposit", "deposit_old")
     assert "deposit_old" in [t.name for t in spark.catalog.listTables("bank_test")]
+
+
+def test_setup_twice_keeps_counts_and_loses_no_row(spark, sf_medium, tmp_path):
+    tables = BankTables.read(spark, sf_medium)
+    runs = [sorted(map(tuple, catalog.bank_table_setup(spark, tables, "bank_twice", str(tmp_path / "db")).collect()))
+            for _ in range(2)]
+    assert runs[0] == runs[1]
+    counts = {name: (rows, left_out) for name, rows, left_out in runs[1]}
+    for name in catalog.LOADABLE:
+        assert sum(counts[name]) == tables.table(name).count()
+    assert counts["account_transaction"][1] > 0

@@ -162,3 +162,19 @@ def test_monthly_average_against_brute_force(spark, sf_medium):
         want = ((sum(present) / len(present)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
                 if present else None)
         assert got[k].days == len(vals) and got[k].avg_rate_a == want
+
+
+def test_missing_date_is_stored_once(spark, tmp_path):
+    page = "<table class='table-price1'><tr><td>Date</td></tr><tr><td>note</td></tr><tr></tr><tr><td>2024-01-02</td></tr></table>"
+    pages = _pages(spark, [(1, "u", dt.datetime(2024, 1, 3), page)])
+    path = str(tmp_path / "history")
+    assert [pr.price_history_append(spark, pages, path).count() for _ in range(3)] == [1, 1, 1]
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf_medium, tmp_path):
+    from tesserae.streaming.price_stream import price_history_stream_job
+
+    spark.read.parquet(f"{sf_medium}/price_pages.parquet").repartition(3).write.parquet(str(tmp_path / "price_pages.parquet"))
+    keys = [sorted((r.url, r.date) for r in price_history_stream_job(spark, folder).collect())
+            for folder in (sf_medium, str(tmp_path))]
+    assert keys[0] == keys[1] and keys[0]
