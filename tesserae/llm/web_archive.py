@@ -222,9 +222,10 @@ def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
             F.sha1("payload").alias("sha1"),
         )
     )
-    stored = read.filter("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
-    full = stored.agg(F.max("bytes").alias("full_bytes"), F.max("sha1").alias("full_sha1"))
-    return read.join(full, "refers_to", "left").select(
+    stored = read.filter("record_type = 'response'").groupBy(F.col("record_id").alias("stored_id"))
+    # Saved, so that nothing but the join needs its rows together and a hot payload's revisits can be split.
+    full = materialize(stored.agg(F.max("bytes").alias("full_bytes"), F.max("sha1").alias("full_sha1")))
+    return read.join(full, F.coalesce("refers_to", "record_id") == F.col("stored_id"), "left").select(
         F.col("record_id").alias("page_id"),
         F.coalesce("bytes", "full_bytes").alias("payload_bytes"),
         F.coalesce("sha1", "full_sha1").alias("payload_digest"),

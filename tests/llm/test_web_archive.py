@@ -57,3 +57,16 @@ def test_other_files_are_refused(tmp_path):
     (tmp_path / "text").write_bytes(struct.pack("<I", 7) * 40)
     with pa.OSFile(str(tmp_path / "text")) as file, pytest.raises(ValueError):
         archive.package_members(file)
+
+
+def test_revisits_are_described_by_their_response(spark, tmp_path):
+    html = {1: "é" * 700, 2: "small", 3: "é" * 700, 4: None, 5: "small", 9: "é" * 700}
+    pages = spark.createDataFrame([(i, f"http://{i}", text) for i, text in html.items()], "page_id bigint, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    found = {row.page_id: tuple(row)[1:] for row in archive.archived_pages_job(spark, str(tmp_path)).collect()}
+    want = {}
+    for i, text in html.items():
+        payload = (text or "").encode()
+        kind = ("revisit", 9) if i in (1, 3) else ("response", None)
+        want[i] = (len(payload), hashlib.sha1(payload).hexdigest(), *kind)
+    assert found == want
