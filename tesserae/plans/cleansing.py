@@ -177,15 +177,18 @@ def source_rank(country) -> Column:
     return rank
 
 
-def trending_video_cleansing(consolidated: DataFrame) -> DataFrame:
-    """Stage three: clean titles, drop junk, keep the first row per
-    (territory, date, title, category), and number rows in source order."""
+def cleansed_titles(consolidated: DataFrame) -> DataFrame:
+    """Clean titles, drop junk, and keep the first row per (territory, date, title, category)."""
     cleaned = consolidated.withColumn("active_title_name", clean_title("active_title_name"))
     kept = cleaned.where(is_kept_title("active_title_name")).drop("title_publish_date_yyyy_mm_dd")
     renamed = kept.withColumnRenamed("total_accounts_country", "total_active_accounts_country")
-    firsts = first_per_key(
+    return first_per_key(
         renamed, ["territory", "trending_date_yyyy_mm_dd", "active_title_name", "category"], ["file_row"])
-    ordered = firsts.withColumn("_rank", source_rank("territory"))
+
+
+def trending_video_cleansing(consolidated: DataFrame) -> DataFrame:
+    """Stage three: the cleansed titles, numbered in source order."""
+    ordered = cleansed_titles(consolidated).withColumn("_rank", source_rank("territory"))
     numbered = row_index(ordered, ["_rank", "territory", "file_row"], name="row_no", start=0)
     return numbered.select("row_no", *FINAL_COLUMNS)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesserae.functions.text import strip_text
+from tesserae.functions.text import WHITESPACE_CLASS, strip_text
 from tesserae.operators.ordering import first_per_key
 from tesserae.session import fresh_folder, materialize, path_exists
 from tesserae.sources.html_tables import PRICE_TABLE_CLASS, html_table_rows
@@ -198,3 +198,34 @@ def price_monthly_average(history: DataFrame) -> DataFrame:
 
 def price_monthly_average_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_monthly_average(price_backfill(_pages(spark, folder)))
+
+
+MONTHLY_SPEND = 1000
+
+
+def gold_purchase_plan(history: DataFrame, spend: float = MONTHLY_SPEND) -> DataFrame:
+    """What buying for the same sum every month would have returned, per address and rate.
+
+    The sum is spent at the rate of each month's first quoted date; months
+    without a quote are skipped.  Unreadable dates and rates are ignored.
+    """
+    iso = F.when(F.col("date").rlike(r"^\d{4}-\d\d-\d\d\z"), F.try_to_date("date", "yyyy-MM-dd"))
+    rates = F.array(*(F.struct(F.lit(c).alias("rate_name"), F.col(c).alias("text")) for c in ("rate_a", "rate_b")))
+    quotes = history.select("url", iso.alias("day"), F.explode(rates).alias("_quote")).select("url", "day", "_quote.*")
+    digits = F.regexp_replace("text", f"{WHITESPACE_CLASS}|,", "")
+    rated = quotes.select("url", "rate_name", "day", F.when(
+        digits.rlike(r"^(\d+(\.\d*)?|\.\d+)\z"), digits.try_cast("double")).alias("rate"))
+    monthly = rated.where("day IS NOT NULL AND rate > 0").groupBy("url", "rate_name", F.trunc("day", "month")).agg(
+        F.min_by("rate", "day").alias("_first"), F.max(F.struct("day", "rate")).alias("_last"))
+    plans = monthly.groupBy("url", "rate_name").agg(
+        F.count(F.lit(1)).alias("months"), F.sum(spend / F.col("_first")).alias("units"), F.max("_last").alias("_last"))
+    spent = spend * F.col("months")
+    value = F.col("units") * F.col("_last.rate")
+    return plans.select(
+        "url", "rate_name", "months", "units", (spent / F.col("units")).alias("average_cost"),
+        F.col("_last.day").alias("last_date"), F.col("_last.rate").alias("last_rate"), value.alias("value"),
+        (100 * (value - spent) / spent).alias("gain_pct"))
+
+
+def gold_purchase_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_purchase_plan(price_backfill(_pages(spark, folder)))

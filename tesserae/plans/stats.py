@@ -129,6 +129,64 @@ def bootstrap_means(df: DataFrame, col: str = "length", reps: int = BOOTSTRAP_RE
     return drawn.groupBy("rep").agg(exact.alias("mean"))
 
 
+def grouped_bootstrap(df: DataFrame, col: str = "length", by: str = "operator", reps: int = BOOTSTRAP_REPS,
+                      draws: int = BOOTSTRAP_DRAWS, seed: int = BOOTSTRAP_SEED) -> DataFrame:
+    """Mean and deviation of the means of ``reps`` resamples from each group: ``by, boot_mean, boot_std``.
+
+    Rows are numbered in (group, row_id) order, so a group's values hold
+    consecutive positions, and seeded hashes pick among these.  The draws depend
+    on the group's own rows only; no group meets in one task.
+    """
+    values = measurements(df).where(F.col(col).isNotNull()).select(by, "row_id", F.col(col).alias("_v"))
+    numbered = row_index(values, [by, "row_id"], name="_pos")
+    spans = numbered.groupBy(by).agg(F.min("_pos").alias("_begin"), F.count(F.lit(1)).alias("_n"))
+    draw = F.explode(F.sequence(F.lit(0), F.lit(reps * draws - 1)))
+    picks = spans.select("*", draw.alias("_draw")).select(
+        (F.col("_draw") / draws).cast("int").alias("_rep"),
+        (F.col("_begin") + F.pmod(F.xxhash64(F.lit(seed), by, "_draw"), "_n")).alias("_pos"))
+    # Summed as decimals, so the result does not depend on the order of addition.
+    exact = F.avg(F.col("_v").cast("decimal(30,15)"))
+    means = numbered.join(picks, "_pos").groupBy(by, "_rep").agg(exact.cast("double").alias("_mean"))
+    sorted_means = means.groupBy(by).agg(F.array_sort(F.collect_list("_mean")).alias("_means"))
+
+    def total(of) -> Column:
+        return F.aggregate("_means", F.lit(0.0), lambda so_far, mean: so_far + of(mean))
+
+    centred = sorted_means.withColumn("boot_mean", total(lambda mean: mean) / reps)
+    spread = total(lambda mean: F.pow(mean - F.col("boot_mean"), F.lit(2)))
+    return centred.select(by, "boot_mean", F.sqrt(spread / (reps - 1)).alias("boot_std"))
+
+
+def operator_interval_report(df: DataFrame, col: str = "length", by: str = "operator",
+                             alpha: float = SIGNIFICANCE) -> DataFrame:
+    """Per group the interval of its mean, whether and how often it covers the overall mean, and a bootstrap.
+
+    ``covering`` counts the single values whose interval of the same margin
+    holds the overall mean.  Missing groups form one of their own; a group
+    without values has no statistics.
+    """
+    values = measurements(df)
+    overall = values.agg(F.avg(col)).scalar()
+    margin = F.lit(critical_value(alpha)) * F.col("std_pop") / F.sqrt("n")
+    groups = values.groupBy(F.col(by).alias("_group")).agg(
+        F.count(col).alias("n"), F.avg(col).alias("mean"), F.stddev_pop(col).alias("std_pop"),
+    ).withColumn("margin", F.when(F.col("n") > 0, margin))
+    near = values.where(F.col(col).isNotNull()).join(groups, F.col(by).eqNullSafe(F.col("_group"))).where(
+        F.abs(F.col(col) - overall) <= F.col("margin")).groupBy(by).agg(F.count(F.lit(1)).alias("covering"))
+    lower, upper = F.col("mean") - F.col("margin"), F.col("mean") + F.col("margin")
+    report = groups.withColumn("population_mean", F.when(F.col("n") > 0, overall)).alias("g")
+    for part in (near, grouped_bootstrap(df, col, by)):
+        report = report.join(part, F.col("_group").eqNullSafe(part[by]), "left").drop(part[by])
+    return report.select(
+        F.col("_group").alias(by), "n", "mean", "std_pop", "margin", lower.alias("lower"), upper.alias("upper"),
+        "population_mean", F.col("population_mean").between(lower, upper).alias("covers"),
+        F.coalesce("covering", F.lit(0)).alias("covering"), "boot_mean", "boot_std")
+
+
+def operator_interval_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return operator_interval_report(read_table(spark, folder, "part_measurements"))
+
+
 def _z_columns(n: Column, mean: Column, sd: Column, value: Column) -> list[Column]:
     valid = (n >= 2) & (sd > 0)
     z = F.when(valid, (mean - value) / (sd / F.sqrt(n)))
@@ -419,3 +477,14 @@ WITH m AS ({_BOOTSTRAP_SQL}),
 SELECT n, mean_of_means, sd, mu, z, p_value, CAST({-Z_975!r} AS DOUBLE) AS crit_low,
        CAST({Z_975!r} AS DOUBLE) AS crit_high, p_value < {SIGNIFICANCE} AS reject FROM p
 """
+
+OPERATOR_INTERVALS_SQL = f"""
+WITH m AS (SELECT operator, CASE WHEN isnan(length) THEN NULL ELSE length END AS x FROM part_measurements),
+     g AS (SELECT operator, count(x) AS n, avg(x) AS mean, stddev_pop(x) AS std_pop,
+                  {Z_975!r} * stddev_pop(x) / sqrt(nullif(count(x), 0)) AS margin FROM m GROUP BY operator),
+     o AS (SELECT avg(x) AS mu FROM m)
+SELECT operator, n, mean, std_pop, margin, mean - margin AS lower, mean + margin AS upper,
+       CASE WHEN n > 0 THEN mu END AS population_mean, mu BETWEEN mean - margin AND mean + margin AS covers,
+       (SELECT count(*) FROM m WHERE m.operator IS NOT DISTINCT FROM g.operator AND abs(x - mu) <= margin) AS covering
+FROM g, o
+"""
