@@ -58,10 +58,12 @@ class Transducer:
     built again as they are needed.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.open = {token[:n] for token in ranks for n in range(1, len(token))}
+        beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.open = {begun: begun for begun in beginnings}  # states share these objects
+        self.grown: dict[int, tuple[list, list] | None] = {}
         self.max_states = max_states
         self._reset()
 
@@ -94,27 +96,72 @@ class Transducer:
             parts[best : best + 2] = [joined]
         return [self.ranks[part] for part in parts]
 
+    def edges(self, token: int) -> tuple[list, list] | None:
+        """How the first and the last part of a token grow while it is merged.
+
+        Both lists hold parts, each with the rank of the merge that takes it
+        up.  None if merges happen out of rank order or don't end at the token.
+        """
+        text = self.tokens[token]
+        parts = [text[i : i + 1] for i in range(len(text))]
+        never, done = len(self.ranks), -1
+        first, last = [(parts[0], never)], [(parts[-1], never)]
+        while len(parts) > 1:
+            joins = [self.ranks.get(a + b, never) for a, b in zip(parts, parts[1:])]
+            rank = min(joins)
+            if rank == never or rank < done:
+                return None
+            done, at = rank, joins.index(rank)
+            parts[at : at + 2] = [self.tokens[rank]]
+            if at == 0:
+                first[-1:] = [(first[-1][0], rank), (parts[0], never)]
+            if at == len(parts) - 1:
+                last[-1:] = [(last[-1][0], rank), (parts[-1], never)]
+        return first, last
+
     def agree(self, left: int | None, right: int) -> bool:
+        """Whether the two tokens, joined and encoded, stay as they are."""
         if left is None:
             return True
         known = self.agreeing.get((left, right))
         if known is None:
-            known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.agreeing[left, right] = known
+            known = self.agreeing[left, right] = self._stay_apart(left, right)
         return known
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Follow the parts that meet between the tokens until these are whole or a merge joins them."""
+        for token in (left, right):
+            if token not in self.grown:
+                self.grown[token] = self.edges(token)
+        if self.grown[left] is None or self.grown[right] is None:
+            return self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
+        ends, starts = self.grown[left][1], self.grown[right][0]
+        never, i, j = len(self.ranks), 0, 0
+        while True:
+            (end, end_taken), (start, start_taken) = ends[i], starts[j]
+            joined = self.ranks.get(end + start, never)
+            # Of equal ranks the leftmost pair is merged first.
+            if joined < end_taken and joined <= start_taken and joined != never:
+                return False
+            if end_taken == start_taken == never:
+                return True
+            if end_taken <= start_taken:
+                i += 1
+            else:
+                j += 1
+
     def advance(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         """The state after ``byte`` and the ids that are certain by then."""
         branches = []
         for pending, partial in state.branches:
             grown = partial + bytes((byte,))
-            if grown in self.open:
-                branches.append((pending, grown))
+            if begun := self.open.get(grown):
+                branches.append((pending, begun))
             token = self.ranks.get(grown)
             if token is not None and self.agree(pending[-1] if pending else state.last, token):
                 branches.append((pending + (token,), b""))
         shared = branches[0][0]
-        for pending, _ in branches:
+        for pending, _ in branches if shared else ():
             while pending[: len(shared)] != shared:
                 shared = shared[:-1]
         if not shared:
@@ -153,15 +200,21 @@ class _MixedSpace(Exception):
 
 
 class _Recent(dict):
-    """Packed ids of recent strings; long strings aren't kept, and a full table starts anew."""
+    """Packed ids of recent strings, but not of long ones.
+
+    A full table becomes the older one, from which strings still in use return.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], size: int):
-        self.encode, self.size = encode, size
+        self.encode, self.size, self.older = encode, size, {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = self.encode(text)
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.encode(text)
         if len(text) <= 40:
             if len(self) >= self.size:
+                self.older = dict(self)
                 self.clear()
             self[text] = ids
         return ids
@@ -172,10 +225,10 @@ class Encoder:
 
     A single space between two words always starts a new piece, so texts are
     cut there first and the ids of recent words and pieces are remembered,
-    ``recent`` of each at most.
+    up to twice ``recent`` of each.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, recent: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, recent: int = 150_000):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.pieces = _Recent(self._encode_piece, recent)

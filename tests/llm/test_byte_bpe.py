@@ -59,3 +59,20 @@ def test_columns_round_trip(odd_docs, no_docs):
     assert rows.filter("doc_id <> 9 AND decoded <> t").count() == 0
     assert rows.filter("doc_id = 2").select(F.size("ids")).first()[0] == 0
     assert byte_bpe.round_trip(no_docs).collect() == []
+
+
+def test_neighbours_agree_exactly_when_merging_leaves_them():
+    machine = byte_bpe.encoder(RANKS).transducer
+    short = [rank for rank, token in machine.tokens.items() if len(token) <= 3][::7]
+    pairs = [(left, right) for left in short[:150] for right in short[-150:] + short[:50]]
+    expected = [machine.merge(machine.tokens[a] + machine.tokens[b]) == [a, b] for a, b in pairs]
+    assert [machine.agree(a, b) for a, b in pairs] == expected and 0 < sum(expected) < len(pairs)
+
+
+def test_ranks_out_of_merge_order_still_give_the_library_ids():
+    # A made-up vocabulary: "abc" has a lower rank than the pair it can grow from.
+    ranks = {bytes([i]): i for i in range(256)} | {b"abc": 256, b"ab": 257, b"ca": 258, b"cab": 259}
+    own = byte_bpe.Transducer(ranks)
+    library = tiktoken.Encoding("small", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
+    for text in ("abc", "abcab", "cabcab", "aabbcc", "cabc"):
+        assert own.encode(text.encode()) == library.encode_ordinary(text)
