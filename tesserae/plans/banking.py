@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tesserae.functions.dates import whole_months
 from tesserae.functions.numeric import half_up_quotient, half_up_quotient_sql
 from tesserae.functions.text import equals_folded, in_folded
-from tesserae.operators.ordering import assign_keys, row_index, running_aggregate, running_sum
+from tesserae.operators.ordering import assign_keys, row_index, running_aggregate
 from tesserae.session import fresh_folder, materialize, path_exists
 from tesserae.sources.tables import read_table
 
@@ -65,19 +65,26 @@ def account_statement(accounts: DataFrame, txns: DataFrame, credit_types=CREDIT_
     """Every distinct transaction of a known account beside the running balance after it.
 
     Order within an account is transaction_date, then transaction_id, so late
-    rows take their place by date.  The running sum is computed by
-    :func:`running_sum`, which splits busy accounts across tasks; replayed
-    copies are identical, so they are dropped as exact duplicates inside the
-    running sum's range layout, without a shuffle of their own.
+    rows take their place by date.  Each account is cut into days, so a busy one
+    spreads over many tasks: one shuffle by account and day serves the removal
+    of replayed copies, the sums within each day and the days' totals.  Only
+    these totals are carried forward over an account's whole history.
     """
-    base = txns.join(
+    slices = ["account_number", "_day"]
+    dated = txns.withColumns({"_signed": signed_amount(credit_types, debit_types), "_day": F.to_date("transaction_date")})
+    rows = dated.repartition(*slices).distinct()
+    earlier = Window.partitionBy("account_number").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("_total").over(earlier), F.lit(0))
+    openings = rows.groupBy(*slices).agg(F.sum("_signed").alias("_total")).join(
         accounts.select("account_number", "account_balance"), "account_number"
-    ).withColumn("_signed", signed_amount(credit_types, debit_types))
-    running = running_sum(base, "account_number", ["transaction_date", "transaction_id"], "_signed", "_run",
-                          distinct_rows=True)
-    return running.select(
+    ).select(F.col("account_number").alias("_account"), F.col("_day").alias("_date"),
+             (F.col("account_balance") + carried).alias("_opening"))
+    within = Window.partitionBy(*slices).orderBy("transaction_date", "transaction_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    same_day = (F.col("account_number") == F.col("_account")) & F.col("_day").eqNullSafe(F.col("_date"))
+    return rows.withColumn("_run", F.sum("_signed").over(within)).join(openings, same_day).select(
         "account_number", "transaction_id", "transaction_date", "transaction_type", "transaction_amount",
-        (F.col("account_balance") + F.col("_run")).cast(MONEY).alias("running_balance"),
+        (F.col("_opening") + F.col("_run")).cast(MONEY).alias("running_balance"),
     )
 
 

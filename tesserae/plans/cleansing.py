@@ -363,7 +363,9 @@ def video_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def junk_title_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return junk_title_counts(_consolidated(spark, folder))
+    # Consolidation keeps these rows; the estimates it adds are not needed here.
+    kept = delete_where(_videos(spark, folder).where(F.col("country").isNotNull()), F.col("video_error_or_removed"))
+    return junk_title_counts(kept.select(F.col("title").alias("active_title_name")))
 
 
 def video_source_head_job(spark: SparkSession, folder: str) -> DataFrame:
