@@ -26,7 +26,6 @@ once.  Other columns aren't read.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tesserae.llm.shards import search_shards
 from tesserae.session import materialize
 
 WAYS, LEAF = 16, 1024
@@ -257,29 +257,18 @@ class SplitIndex:
                 reached = np.stack([root.reached(i, away, *limits) for i in range(len(root.parts))], axis=1)
             return pa.array([np.array(root.parts)[row].tolist() for row in reached], pa.list_(pa.int32()))
 
-        blocks = asked.count() // self.block_rows + 1
-        block = F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block")
-        query = F.struct("query", "vec_id", "label", "vector", "low", "high")
-        sent = (
-            asked.select(query.alias("asked"), block, F.explode(parts("vector", "low", "high")).alias("part"))
-            .join(self.shards.select("part", "shard"), "part")
-            .groupBy("part", "shard", "block")
-            .agg(F.collect_list("asked").alias("asked"))
-        )
-        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
-        work = self.shards.select("part", "shard", "tree", every_block).join(sent, ["part", "shard", "block"])
-
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for packed, block in ((batch["tree"][i], batch["asked"][i]) for batch in batches for i in range(batch.num_rows)):
-                tree: SplitTree = pickle.loads(packed.as_py())
-                names, ids, labels, vectors, low, high = block.values.flatten()
-                asked = (column.to_numpy() for column in (ids, labels, low, high))
-                which, score, vec_id = tree.search(_matrix(vectors, width), *asked, count, same)
-                found = [names.take(pa.array(which)), pa.array(vec_id), pa.array(score)]
-                yield pa.RecordBatch.from_arrays(found, names=["query", "found_id", "score"])
+        def find(tree: SplitTree, block: pa.StructArray) -> pa.RecordBatch:
+            names, ids, labels, vectors, low, high = block.flatten()
+            plain = (column.to_numpy() for column in (ids, labels, low, high))
+            which, score, found_id = tree.search(_matrix(vectors, width), *plain, count, same)
+            return pa.RecordBatch.from_arrays(
+                [names.take(pa.array(which)), pa.array(found_id), pa.array(score)], names=["query", "found_id", "score"]
+            )
 
+        query = F.struct("query", "vec_id", "label", "vector", "low", "high").alias("asked")
+        sent = asked.select("query", query, parts("vector", "low", "high").alias("parts"))
         kind = asked.schema["query"].dataType.simpleString()
-        hits = work.select("tree", "asked").mapInArrow(find, f"query {kind}, found_id bigint, score double")
+        hits = search_shards(self.shards, sent, self.block_rows, find, f"query {kind}, found_id bigint, score double")
         # At most ``count`` rows of each shard for a query.
         order = Window.partitionBy("query").orderBy(F.desc("score"), "found_id")
         ranked = hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)

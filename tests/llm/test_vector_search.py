@@ -33,12 +33,24 @@ def test_relaxed_search_skips_but_finds_most():
     random = np.random.default_rng(1)
     centres = random.normal(size=(40, 16))
     vectors = np.repeat(centres, 100, axis=0) + random.normal(scale=0.2, size=(4000, 16))
-    tree = search.VantageTree(np.arange(4000), vectors)
-    queries = search.unit(vectors[::40])
-    _, exact = tree.search(queries, 5, relax=1.0)
-    _, relaxed = tree.search(queries, 5, relax=1.5)
-    recall = np.mean([len(set(a) & set(b)) / 5 for a, b in zip(exact.tolist(), relaxed.tolist())])
-    assert recall >= 0.9
+    tree = search.VantageTree(np.arange(4000), vectors, spare=6)
+    queries, own, within = search.unit(vectors[::40]), np.full(100, -1), np.full(100, np.inf)
+    exact = set(zip(*map(np.ndarray.tolist, tree.search(queries, own, within, 5, relax=1.0))))
+    relaxed = set(zip(*map(np.ndarray.tolist, tree.search(queries, own, within, 5, relax=1.5))))
+    assert len(exact) == 500 and len(exact & relaxed) >= 0.9 * len(exact)
+
+
+def test_parallel_vectors_tie(spark):
+    random = np.random.default_rng(2)
+    direction = random.normal(size=8).astype("f4").astype("f8")
+    rows = [(i, (direction * (i + 1)).tolist(), 0.0) for i in range(41)] + [(i, random.normal(size=8).tolist(), 0.0) for i in range(50, 300)]
+    table = spark.createDataFrame([*rows, (None, direction.tolist(), 0.0), rows[3], rows[3]], SCHEMA.replace("float", "double"))
+    for shard_rows in (60, 5000):
+        found = search.nearest(table, table.filter("vec_id IN (0, 40) OR vec_id IS NULL"), 5, shard_rows=shard_rows)
+        ids = {}
+        for row in found.orderBy("rank").collect():
+            ids.setdefault(row.query_id, []).append(row.vec_id)
+        assert ids == {0: [1, 2, 3, 3, 3], 40: [0, 1, 2, 3, 3]}
 
 
 def test_no_vectors(spark):
