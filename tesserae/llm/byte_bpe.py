@@ -39,6 +39,7 @@ SPLIT_PATTERN = (
 )
 
 ID_TYPE = np.dtype("<i4")
+PACKED = [struct.Struct(f"<{n}i").pack for n in range(9)]
 
 
 def default_ranks_path() -> str:
@@ -236,10 +237,14 @@ class Encoder:
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = self.transducer.encode(piece.encode())
-        return struct.pack(f"<{len(ids)}i", *ids)
+        return np.array(ids, ID_TYPE).tobytes() if len(ids) > 8 else PACKED[len(ids)](*ids)
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a word with one space before it."""
+        if word.isalpha():  # one piece
+            return self._encode_piece(" " + word)
+        if word[-1:] in (".", ",") and word[:-1].isalpha():  # the sign is a piece of its own
+            return self.words[word[:-1]] + self.pieces[word[-1]]
         if not word or word[0].isspace() or word[-1].isspace():
             raise _MixedSpace
         return self.encode_pieces(" " + word)
@@ -290,8 +295,11 @@ def encode_text(text: F.Column, ranks_path: str | None = None) -> F.Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
+        # The encoder's tables live on, so collections needn't walk them, now or later.
+        gc.disable()
         packed = [encoder(path).encode(text) for text in texts.to_pylist()]
-        gc.freeze()  # the encoder's tables live on; later collections need not walk them
+        gc.freeze()
+        gc.enable()
         ends = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
         ids = pa.array(np.frombuffer(b"".join(packed), ID_TYPE))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)

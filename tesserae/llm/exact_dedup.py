@@ -51,16 +51,24 @@ def digest(body: F.Column) -> F.Column:
     return F.sha2(body, 256)
 
 
+def merge_locally(texts: DataFrame, salts: int) -> DataFrame:
+    """Copies within each input partition in one row; a text has at most ``salts`` rows in the result.
+
+    Within a partition all copies have one salt, so they merge before they are shuffled.
+    """
+    return texts.groupBy("digest", F.spark_partition_id() % salts, "body").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
+
+
 def copy_groups(docs: DataFrame, salts: int = 32) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``."""
     body = lower_ascii(F.col("text"))
     texts = docs.select("doc_id", body.alias("body")).withColumn("digest", digest(F.col("body")))
-    salted = texts.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(salts)), "body").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
     # One digest's texts meet in one task: at most ``salts`` rows for each.
     winners = (
-        salted.repartition("digest")
+        merge_locally(texts, salts)
+        .repartition("digest")
         .groupBy("digest", "body")
         .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
     )
@@ -82,10 +90,26 @@ def copy_groups(docs: DataFrame, salts: int = 32) -> DataFrame:
     return decided.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
+def once_per_id(docs: DataFrame, kept: DataFrame, content: F.Column) -> DataFrame:
+    """``kept`` rows of ``docs``, but of those that share an id and the same ``content`` only one."""
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1")
+    repeated = materialize(repeated.select(F.col("doc_id").alias("repeated")))
+    if repeated.isEmpty():
+        return kept
+    same_id = kept["doc_id"].eqNullSafe(repeated["repeated"])
+    shared = next(name for name in map("content_{}".format, range(len(kept.columns) + 1)) if name not in kept.columns)
+    once = kept.join(repeated, same_id, "left_semi").withColumn(shared, content).dropDuplicates(["doc_id", shared])
+    return kept.join(repeated, same_id, "left_anti").union(once.drop(shared))
+
+
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
+    """One document of each text, with all its columns.
+
+    Of rows that repeat both the id and the text one stays, whichever comes first.
+    """
     kept = copy_groups(docs).filter("kept").select(F.col("doc_id").alias("keep_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["keep_id"]), "left_semi")
+    stays = docs.join(kept, docs["doc_id"].eqNullSafe(kept["keep_id"]), "left_semi")
+    return once_per_id(docs, stays, digest(lower_ascii(F.col("text"))))
 
 
 def copy_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.llm.components import connected_components
+from tesserae.llm.exact_dedup import once_per_id
 from tesserae.session import materialize
 from tesserae.sources.tables import read_table
 
@@ -170,10 +171,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """One document of each group, that with the smallest id, with all its columns."""
+    """One document of each group, that with the smallest id, with all its columns.
+
+    Of rows that repeat both the id and the fingerprint one stays, whichever comes first.
+    """
     groups = near_duplicate_groups(docs, shingle, max_distance)
     first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("component_id")
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["component_id"]), "left_semi")
+    stays = docs.join(first, docs["doc_id"].eqNullSafe(first["component_id"]), "left_semi")
+    return once_per_id(docs, stays, fingerprint_column(F.col("text"), shingle))
 
 
 def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,23 +39,29 @@ RECORDS = "record_id bigint, record_type string, refers_to bigint, uri string, p
 UNKNOWN_32, UNKNOWN_16 = 0xFFFFFFFF, 0xFFFF
 
 
-def mark_revisits(records: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
+def mark_revisits(records: DataFrame, min_revisit_bytes: int = 1000, salts: int = 16) -> DataFrame:
     """Add ``refers_to``: for a repeated payload, the largest ``record_id`` that has it, else null.
 
+    Records with one payload are spread over ``salts`` groups, so that they need not meet.
+
     Takes and keeps ``record_id, uri, payload``; adds ``digest``, the payload's SHA-1 in hexadecimal.
     """
     filled = records.withColumn("payload", F.coalesce("payload", F.lit(b""))).withColumns(
-        {"digest": F.sha1("payload"), "_content": F.sha2("payload", 256)}
+        {
+            "digest": F.sha1("payload"),
+            "_content": F.sha2("payload", 256),
+            "_salt": F.pmod(F.xxhash64("record_id", "uri"), F.lit(salts)).cast("int"),
+        }
     )
     repeated = (
         filled.filter(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("_content")
         .agg(F.max("record_id").alias("_stored"), F.count("*").alias("_copies"))
         .filter("_copies > 1")
-        .select("_content", "_stored")
+        .select("_content", "_stored", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
     )
     stored = F.when(F.col("_stored") != F.col("record_id"), F.col("_stored"))
-    return filled.join(repeated, "_content", "left").select(
+    return filled.join(repeated, ["_content", "_salt"], "left").select(
         "record_id", "uri", "payload", "digest", stored.alias("refers_to")
     )
 

@@ -1,3 +1,4 @@
+import hashlib
 import os
 
 import numpy as np
@@ -61,6 +62,19 @@ def test_columns_round_trip(odd_docs, no_docs):
     assert byte_bpe.round_trip(no_docs).collect() == []
 
 
+def test_digests_equal_the_library(spark, odd_docs, library, tmp_path):
+    texts = [(20 + i, text) for i, text in enumerate(TEXTS)]
+    docs = odd_docs.select("doc_id", "text").filter("doc_id < 9").union(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: tuple(row)[1:4] for row in byte_bpe.encoding_digests_job(spark, str(tmp_path)).collect()}
+    want = {}
+    for doc_id, text in map(tuple, docs.collect()):
+        ids = library.encode_ordinary(text or "")
+        shown = " ".join(map(str, ids)), text or ""
+        want[doc_id] = (len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in shown))
+    assert found == want
+
+
 def test_neighbours_agree_exactly_when_merging_leaves_them():
     machine = byte_bpe.encoder(RANKS).transducer
     short = [rank for rank, token in machine.tokens.items() if len(token) <= 3][::7]

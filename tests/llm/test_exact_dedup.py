@@ -20,9 +20,20 @@ def test_odd_rows(odd_docs, no_docs):
     stays = exact_dedup.without_copies(odd_docs)
     assert sorted(row.doc_id for row in stays.filter("doc_id IS NOT NULL").collect()) == [1, 3, 4, 6, 7, 8, 10]
     assert stays.columns == odd_docs.columns
+    twice = odd_docs.union(odd_docs).filter("doc_id >= 6").repartition(5)
+    other = odd_docs.filter("doc_id = 10").withColumn("text", F.lit("another text"))
+    kept = sorted(tuple(row) for row in exact_dedup.without_copies(twice.union(other)).select("doc_id", "text").collect())
+    assert [row[0] for row in kept] == [6, 7, 8, 10, 10] and kept[-2:] == [(10, "another text"), (10, "x")]
     assert exact_dedup.copy_groups(no_docs).collect() == []
 
 
+def test_copies_merge_before_they_are_shuffled(spark):
+    docs = spark.range(0, 4000, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit("the same").alias("text"))
+    texts = docs.select("doc_id", F.col("text").alias("body"), F.lit("digest").alias("digest"))
+    assert exact_dedup.merge_locally(texts, salts=32).count() == 4
+    assert exact_dedup.copy_groups(docs).select("keep_id", "group_size").distinct().collect() == [(3999, 4000)]
+
+
 def test_texts_are_compared_where_digests_clash(odd_docs, monkeypatch):
     want = {(r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.copy_groups(odd_docs).collect()}
     monkeypatch.setattr(exact_dedup, "digest", lambda body: F.substring(F.sha2(body, 256), 1, 1).substr(2, 1))

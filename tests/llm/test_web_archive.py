@@ -4,6 +4,7 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tesserae.llm import web_archive as archive
 
@@ -29,6 +30,26 @@ def test_records_read_back(spark, tmp_path):
     assert found[1].uri == "http://a/x"
 
 
+def test_records_with_one_payload_are_spread(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        page = F.when(F.col("id") % 5 == 0, F.col("id").cast("string")).otherwise(F.lit("p" * 2000)).cast("binary")
+        records = spark.range(2000).select(F.col("id").alias("record_id"), F.lit("").alias("uri"), page.alias("payload"))
+        marked = archive.mark_revisits(records).withColumn("task", F.spark_partition_id())
+        sizes = [row["count"] for row in marked.groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
+def test_repeated_records_and_a_very_long_one(spark, tmp_path):
+    rows = [(1, "u", b"x" * 3_000_000), (2, "u", b"y" * 1500), (2, "u", b"y" * 1500), (3, "v", b"y" * 1500)]
+    frame = spark.createDataFrame([(*row, 0) for row in rows], SCHEMA)
+    read = archive.read_records(archive.write_packages(archive.mark_revisits(frame), str(tmp_path))).collect()
+    found = sorted((row.record_id, row.record_type, row.refers_to, len(row.payload or b"")) for row in read)
+    assert found == [(1, "response", None, 3_000_000), *[(2, "revisit", 3, 0)] * 2, (3, "response", None, 1500)]
+
+
 def test_no_pages(spark, tmp_path):
     packages = archive.write_packages(archive.mark_revisits(spark.createDataFrame([], SCHEMA)), str(tmp_path))
     assert archive.read_records(packages).collect() == []
