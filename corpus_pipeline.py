@@ -19,33 +19,38 @@ from tesserae.llm.toxicity import toxicity_model, with_toxicity
 from tesserae.session import fresh_folder
 from tesserae.sources.tables import read_table
 
-SCORE = "_stage_score"
+
+def free_name(docs: DataFrame) -> str:
+    """A name that no column of the documents has."""
+    return max(["score", *docs.columns], key=len) + "_"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; null text counts as empty, repeated rows fare alike."""
+    score = free_name(docs)
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return with_quality(docs, model, SCORE).filter(F.col(SCORE) >= threshold).drop(SCORE)
+    return with_quality(docs, model, score).filter(F.col(score) >= threshold).drop(score)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Documents that the toxicity lexicon accepts."""
+    """Documents that the toxicity lexicon accepts; null text counts as empty, repeated rows fare alike."""
+    score = free_name(docs)
     lexicon = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    return with_toxicity(docs, lexicon, SCORE).filter(F.col(SCORE) < threshold).drop(SCORE)
+    return with_toxicity(docs, lexicon, score).filter(F.col(score) < threshold).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, that with the largest id; null text equals empty text."""
     return without_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with like fingerprints."""
+    """One document of each group with like fingerprints, that with the smallest id; texts without words are alike."""
     return without_near_duplicates(docs, shingle=3, max_distance=2)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents in training sequences of 2,048 tokens."""
+    """Pieces of documents in training sequences of 2,048 tokens; empty and null texts give their end token alone."""
     return pack_documents(docs)
 
 
