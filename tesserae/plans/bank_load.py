@@ -12,8 +12,8 @@ The rules are those of :mod:`tesserae.plans.integrity`, adjusted for loading:
   before children, and rejecting a supervisor rejects those reporting to
   them, repeated until nothing changes.
 
-Every table's judged rows are checkpointed once, because both the admitted
-keys (for the children) and the outputs read them.
+No table is saved whole on the way: children read the admitted keys of their
+parents from the written output.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def admitted_keys(judged: DataFrame, key: str) -> DataFrame:
     return judged.where(F.size("_reasons") == 0).select(key).distinct()
 
 
-def settle_supervisors(judged: DataFrame) -> DataFrame:
+def settle_supervisors(judged: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """Reject employees whose supervisor is not admitted, repeated until nothing changes.
 
     An employee without other reasons is admitted when its chain of
@@ -117,7 +117,8 @@ def settle_supervisors(judged: DataFrame) -> DataFrame:
     verdict, or jumps to its target's pointer, so a chain of length d is
     settled in about log2(d) rounds.  Rounds stop when one resolves nothing;
     what is still open then lies on or below a loop of clean employees and
-    is admitted.  Each round is checkpointed.
+    is admitted.  Each round's ids are checkpointed.  ``references`` is passed
+    on to :func:`judge_reference`.
     """
     clean = judged.where(F.size("_reasons") == 0).select("employee_id", "supervisor_id").distinct()
     ids = clean.select(F.col("employee_id").alias("_t"))
@@ -139,30 +140,36 @@ def settle_supervisors(judged: DataFrame) -> DataFrame:
             break
         still_open = now_open
     admitted = state.where(F.coalesce(F.col("status"), F.lit("good")) == "good").select("employee_id")
-    return judge_reference(judged, "supervisor_id", admitted, judged.select("supervisor_id"))
+    return judge_reference(judged, "supervisor_id", admitted, references)
+
+
+# Column that names a row of another table, whose key it is.
+REFERENCES = {
+    "loan_info": ("account_number", "account_detail"),
+    "account_transaction": ("account_number", "account_detail"),
+    "loan_transaction": ("loan_id", "loan_info"),
+}
+
+
+def judge(name: str, table: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """A table's rows with the sorted distinct rules they break; ``parents`` holds admitted keys by table."""
+    judged = judge_keys(name, table)
+    if name == "bank_employee":
+        judged = settle_supervisors(judge_mail(judged), table)
+    if name in REFERENCES:
+        column, parent = REFERENCES[name]
+        judged = judge_reference(judged, column, parents[parent], table)
+    return judged.withColumn("_reasons", F.array_sort(F.array_distinct("_reasons")))
 
 
 def validated_load(tables: BankTables) -> dict[str, DataFrame]:
     """Every input row with the sorted distinct rules it breaks under the load rules."""
-    judged = {}
-    accounts = materialize(judge_keys("account_detail", tables.account_detail))
-    judged["account_detail"] = accounts
-    good_accounts = admitted_keys(accounts, "account_number")
-    loans = materialize(judge_reference(judge_keys("loan_info", tables.loan_info), "account_number", good_accounts,
-                                        tables.loan_info))
-    judged["loan_info"] = loans
-    judged["account_transaction"] = judge_reference(
-        judge_keys("account_transaction", tables.account_transaction), "account_number", good_accounts,
-        tables.account_transaction)
-    judged["loan_transaction"] = judge_reference(
-        judge_keys("loan_transaction", tables.loan_transaction), "loan_id", admitted_keys(loans, "loan_id"),
-        tables.loan_transaction)
-    employees = materialize(judge_mail(judge_keys("bank_employee", tables.bank_employee)))
-    judged["bank_employee"] = settle_supervisors(employees)
-    return {
-        name: df.withColumn("_reasons", F.array_sort(F.array_distinct("_reasons")))
-        for name, df in judged.items()
-    }
+    judged, parents = {}, {}
+    for name in ("account_detail", "loan_info", "account_transaction", "loan_transaction", "bank_employee"):
+        judged[name] = judge(name, tables.table(name), parents)
+        if name in ("account_detail", "loan_info"):
+            parents[name] = materialize(admitted_keys(judged[name], PRIMARY_KEYS[name]))
+    return judged
 
 
 def write_validated_load(tables: BankTables, folder: str) -> DataFrame:
@@ -170,28 +177,36 @@ def write_validated_load(tables: BankTables, folder: str) -> DataFrame:
 
     ``<folder>/admitted/<table>`` holds each table's admitted rows with their
     original columns; ``<folder>/quarantine/<table>`` holds
-    ``(table_name, row_key, reasons)`` for every rejected row.
+    ``(table_name, row_key, reasons)`` for every rejected row.  Parents are
+    written before their children, which read the admitted keys from there.
     """
-    judged = validated_load(tables)
+    spark = tables.account_detail.sparkSession
 
-    def write_table(name: str) -> str:
+    def write_table(name: str) -> None:
+        parents = {}
+        if name in REFERENCES:
+            parent = REFERENCES[name][1]
+            parents[parent] = spark.read.parquet(f"{folder}/admitted/{parent}").select(PRIMARY_KEYS[parent])
         # Held while both outputs are written, so the table is judged once.
-        df = judged[name].persist(StorageLevel.MEMORY_AND_DISK)
-        columns = tables.table(name).columns
-        df.where(F.size("_reasons") == 0).select(*columns).write.mode("errorifexists").parquet(
+        df = judge(name, tables.table(name), parents).persist(StorageLevel.MEMORY_AND_DISK)
+        df.where(F.size("_reasons") == 0).select(*tables.table(name).columns).write.mode("errorifexists").parquet(
             f"{folder}/admitted/{name}")
         df.where(F.size("_reasons") > 0).select(
             F.lit(name).alias("table_name"), row_key(name).alias("row_key"), F.col("_reasons").alias("reasons")
         ).write.mode("errorifexists").parquet(f"{folder}/quarantine/{name}")
         df.unpersist()
-        return f"{folder}/quarantine/{name}"
 
-    # The tables' writes are independent Spark jobs; submitting them together
-    # lets the scheduler run them side by side.
-    with ThreadPoolExecutor(max_workers=len(BANK_TABLES)) as pool:
-        quarantine = list(pool.map(write_table, BANK_TABLES))
-    spark = tables.account_detail.sparkSession
-    return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in quarantine])
+    # Tables that don't wait for each other are independent Spark jobs, which
+    # the scheduler can run side by side when they are submitted together.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        employees = pool.submit(write_table, "bank_employee")
+        write_table("account_detail")
+        transactions = pool.submit(write_table, "account_transaction")
+        write_table("loan_info")
+        write_table("loan_transaction")
+        employees.result()
+        transactions.result()
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{folder}/quarantine/{name}") for name in BANK_TABLES])
 
 
 def validated_load_job(spark: SparkSession, folder: str) -> DataFrame:
