@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tesserae.operators.joins import join_small
 from tesserae.session import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -93,25 +94,24 @@ def first_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> Data
     )
 
 
-def first_rows_per_group(df: DataFrame, group: list[str], order_cols: list, n: int,
-                         salts: int | None = None) -> DataFrame:
-    """The ``n`` first rows of each group by ``order_cols``.
+def first_rows_per_group(df: DataFrame, group: str, number: str, n: int, width: int = 1000) -> DataFrame:
+    """The ``n`` rows of each group with the smallest whole ``number``.
 
-    Two rounds keep a large group from landing in one task.  Rows are first
-    spread over ``salts`` sub-groups by a hash of their order columns, and
-    each sub-group keeps its own first ``n``; the true first ``n`` of a group
-    are among those, so the second round ranks at most ``n x salts`` rows per
-    group.  Rows tied on ``order_cols`` share a sub-group, so ties are broken
-    in one place.
+    Rows are counted by group and block of ``width`` numbers.  The running total
+    of those counts tells the block in which a group reaches ``n`` rows, so only
+    rows up to there are ranked: ``n`` and one block for each group, however
+    large it is.  Rows without a group or number are left out; of rows that
+    share the last number an arbitrary one may be left out.
     """
-    spark = df.sparkSession
-    salts = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hashed = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in order_cols])
-    salted = df.withColumn("_salt", F.pmod(hashed, F.lit(salts)))
-    first_w = Window.partitionBy(*group, "_salt").orderBy(*order_cols)
-    survivors = salted.withColumn("_rn", F.row_number().over(first_w)).where(F.col("_rn") <= n).drop("_rn", "_salt")
-    final_w = Window.partitionBy(*group).orderBy(*order_cols)
-    return survivors.withColumn("_rn", F.row_number().over(final_w)).where(F.col("_rn") <= n).drop("_rn")
+    rows = df.where(F.col(group).isNotNull() & F.col(number).isNotNull())
+    block = F.floor(F.col(number) / width)
+    counts = rows.groupBy(group, block.alias("_block")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    needed = counts.withColumn("_before", F.sum("_rows").over(before)).where(F.coalesce("_before", F.lit(0)) < n)
+    last = needed.groupBy(F.col(group).alias("_group")).agg(F.max("_block").alias("_last"))
+    near = join_small(rows, last, (F.col(group) == F.col("_group")) & (block <= F.col("_last")), "left_semi")
+    ranked = near.withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(number)))
+    return ranked.where(F.col("_rn") <= n).drop("_rn")
 
 
 def running_sum(df: DataFrame, key: str, order_cols: list[str], value: str, name: str,

@@ -19,6 +19,7 @@ from tesserae.functions.dates import parse_yy_dd_mm, written_date
 from tesserae.functions.lookup import CATEGORY_RUNTIME_MINUTES, map_lookup
 from tesserae.functions.text import JUNK_RULES, clean_title, is_kept_title, junk_rule
 from tesserae.operators.frames import delete_where
+from tesserae.operators.joins import join_small
 from tesserae.operators.ordering import first_per_key, first_rows_per_group, row_index
 from tesserae.session import fresh_folder, materialize
 from tesserae.sources.csv_files import read_csv, write_csv
@@ -125,11 +126,10 @@ def clean_video_source(videos: DataFrame, head_rows: int | None = None) -> DataF
     account estimates are taken over what is kept.
     """
     if head_rows is not None:
-        videos = first_rows_per_group(videos.where(F.col("country").isNotNull()), ["country"], ["file_row"],
-                                      head_rows)
+        videos = first_rows_per_group(videos, "country", "file_row", head_rows)
     rows = with_playback(videos.where(F.col("country").isNotNull()))
     totals = audience_totals(videos).select("country", F.col("accounts").alias("account_no"))
-    enriched = rows.join(totals, "country", "left")
+    enriched = join_small(rows, totals, "country")
     return enriched.select(
         "country", "account_no", "video_id", "trending_date", "title",
         F.col("_runtime").alias("avg_runtime"),
@@ -205,8 +205,7 @@ def junk_title_counts(consolidated: DataFrame) -> DataFrame:
 
 def video_source_head(videos: DataFrame, n: int = SOURCE_HEAD_ROWS) -> DataFrame:
     """The first ``n`` rows of each country's export, by file order."""
-    known = videos.where(F.col("country").isNotNull()).select("country", "file_row", "video_id")
-    return first_rows_per_group(known, ["country"], ["file_row"], n)
+    return first_rows_per_group(videos.select("country", "file_row", "video_id"), "country", "file_row", n)
 
 
 def category_first_seen(videos: DataFrame) -> DataFrame:

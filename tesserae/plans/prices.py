@@ -7,6 +7,10 @@ append new dates to a stored history idempotently, and fill gaps.  The
 history is keyed by (url, date); appends go through an anti join against
 the stored keys, so running a job again, replaying a page or receiving a
 late snapshot never adds a duplicate.
+
+The history is stored in folders by bucket of addresses.  An append reads only
+the buckets of its own addresses and adds one file to each; ``merged_history``
+copies a history that has gathered many small files.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from tesserae.sources.tables import read_table
 
 HISTORY_COLUMNS = ["url", "date", "rate_a", "rate_b"]
 HISTORY_SCHEMA = "url string, date string, rate_a string, rate_b string, page_id bigint"
+# Folders of a stored history.  Changing the number needs a merged copy of every history.
+HISTORY_BUCKETS = 64
 
 
 def quote_rows(pages: DataFrame, css_class: str = PRICE_TABLE_CLASS) -> DataFrame:
@@ -68,11 +74,36 @@ def first_quote_per_date(quotes: DataFrame) -> DataFrame:
                          ["fetched_at", "page_id"]).select(*HISTORY_COLUMNS, "page_id")
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored history, or None before its first append."""
+def history_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("url"), F.lit(HISTORY_BUCKETS)).cast("int")
+
+
+def read_history(spark: SparkSession, path: str, addresses: DataFrame | None = None) -> DataFrame | None:
+    """The stored history, or None before its first append.
+
+    With ``addresses``, rows with a ``url``, only their buckets are read.
+    """
     if not path_exists(spark, path):
         return None
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    stored = spark.read.schema(f"{HISTORY_SCHEMA}, bucket int").parquet(path)
+    if addresses is not None:
+        # At most HISTORY_BUCKETS numbers.
+        found = [row[0] for row in addresses.select(history_bucket()).distinct().collect()]
+        stored = stored.where(F.col("bucket").isin(found))
+    return stored.drop("bucket")
+
+
+def write_history(rows: DataFrame, path: str, mode: str = "append") -> None:
+    """Add rows to a stored history, one file for each of their buckets."""
+    placed = rows.withColumn("bucket", history_bucket()).repartition("bucket")
+    placed.write.mode(mode).partitionBy("bucket").parquet(path)
+
+
+def merged_history(spark: SparkSession, path: str, into: str) -> DataFrame:
+    """Copy a stored history to the new folder ``into`` with one file for each bucket; return the copy."""
+    stored = read_history(spark, path)
+    write_history(stored if stored is not None else spark.createDataFrame([], HISTORY_SCHEMA), into, "errorifexists")
+    return read_history(spark, into)
 
 
 def absent_dates(quotes: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -89,17 +120,17 @@ def append_if_new(spark: SparkSession, history_path: str, incoming: DataFrame) -
     ``incoming`` must already hold one row per (url, date).  A rerun with the
     same input finds every key stored and appends nothing.
     """
-    new = absent_dates(incoming.select(*HISTORY_COLUMNS, "page_id"), read_history(spark, history_path))
-    # Frozen first: once appended, the anti join above would find nothing new.
-    new = materialize(new)
-    new.write.mode("append").parquet(history_path)
+    incoming = materialize(incoming.select(*HISTORY_COLUMNS, "page_id"))
+    # Frozen first: once appended, the anti join would find nothing new.
+    new = materialize(absent_dates(incoming, read_history(spark, history_path, incoming)))
+    write_history(new, history_path)
     return new
 
 
 def price_history_append(spark: SparkSession, pages: DataFrame, history_path: str) -> DataFrame:
     """Append each page's newest quote when its date is new for its url; return the history."""
     append_if_new(spark, history_path, first_quote_per_date(latest_quote(pages)))
-    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    return read_history(spark, history_path)
 
 
 def price_history_gap_fill(spark: SparkSession, pages: DataFrame | None, history_path: str,
@@ -111,9 +142,7 @@ def price_history_gap_fill(spark: SparkSession, pages: DataFrame | None, history
     """
     parsed = quotes if quotes is not None else quote_rows(pages)
     candidates = latest_row_per_date(parsed).withColumn("page_id", F.lit(None).cast("long"))
-    added = materialize(absent_dates(candidates, read_history(spark, history_path)))
-    added.write.mode("append").parquet(history_path)
-    return added.select(*HISTORY_COLUMNS)
+    return append_if_new(spark, history_path, candidates).select(*HISTORY_COLUMNS)
 
 
 # --------------------------------------------------------------------------

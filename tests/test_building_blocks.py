@@ -78,7 +78,7 @@ def test_first_rows_per_group_with_a_hot_group(spark):
     from tesserae.operators.ordering import first_rows_per_group
     rows = [("hot" if i % 4 else f"g{i % 3}", i // 2, i) for i in range(4000)]
     df = spark.createDataFrame(rows, "g string, o long, v long")
-    got = first_rows_per_group(df, ["g"], ["o"], 50, salts=7).collect()
+    got = first_rows_per_group(df, "g", "o", 50, width=7).collect()
     by_group = {}
     for r in got:
         by_group.setdefault(r.g, []).append(r.o)

@@ -39,3 +39,13 @@ def test_scans_are_pruned_and_filtered(spark, sf_small):
     assert "EqualTo(emp_no,10040)" in lookup
     flags = _plan(cleansing.video_flag_counts_job(spark, sf_small))
     assert "description" not in flags.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_video_rows_are_not_shuffled_for_country_totals(spark, sf_small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(cleansing.clean_video_source(spark.read.parquet(f"{sf_small}/trending_videos.parquet")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan

@@ -2,10 +2,11 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tesserae.plans import prices as pr
 from tesserae.sources.html_tables import html_table_header, html_table_rows, table_cells
-from tesserae.streaming.price_stream import run_price_stream
+from tesserae.streaming.price_stream import run_price_stream, start_price_stream
 
 WS = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0                　"
 
@@ -178,3 +179,33 @@ def test_stream_reads_a_table_of_part_files(spark, sf_medium, tmp_path):
     keys = [sorted((r.url, r.date) for r in price_history_stream_job(spark, folder).collect())
             for folder in (sf_medium, str(tmp_path))]
     assert keys[0] == keys[1] and keys[0]
+
+
+def test_appends_read_only_their_own_buckets(spark, tmp_path):
+    path = str(tmp_path / "history")
+    rows = [(f"http://site{i}", f"2024-01-{d:02}", "1", "2", None) for i in range(300) for d in (1, 2)]
+    full = spark.createDataFrame(rows, pr.HISTORY_SCHEMA)
+    assert pr.append_if_new(spark, path, full).count() == 600
+    one = full.where("url = 'http://site7'").withColumn("date", F.regexp_replace("date", "-01-0", "-02-0"))
+    near = pr.read_history(spark, path, one)
+    assert 2 <= near.count() < 100 and near.select(F.input_file_name()).distinct().count() == 1
+    assert "PartitionFilters: [isnotnull(bucket" in near._jdf.queryExecution().executedPlan().toString()
+    assert pr.append_if_new(spark, path, one.union(full)).count() == 2
+    assert pr.append_if_new(spark, path, one).count() == 0
+    copy = pr.merged_history(spark, path, str(tmp_path / "merged"))
+    assert len(copy.inputFiles()) <= pr.HISTORY_BUCKETS and len(copy.inputFiles()) < len(pr.read_history(spark, path).inputFiles())
+    assert sorted(map(tuple, copy.select("url", "date").collect())) == sorted(
+        map(tuple, full.union(one).select("url", "date").collect()))
+
+
+def test_stream_batches_do_not_read_the_history(spark, sf_small, tmp_path):
+    source = tmp_path / "pages"
+    source.mkdir()
+    pq.write_table(pq.read_table(f"{sf_small}/price_pages.parquet"), source / "a.parquet")
+    history = str(tmp_path / "history")
+    query = start_price_stream(spark, str(source), history, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert query.exception() is None
+    progress = [batch for batch in query.recentProgress if batch["numInputRows"]]
+    assert [source["description"].count("history") for batch in progress for source in batch["sources"]] == [0]
+    assert progress[0]["stateOperators"][0]["numRowsTotal"] == spark.read.parquet(history).count() > 0
