@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,12 +90,27 @@ def normalize_customers(customers: DataFrame, accounts: DataFrame, loans: DataFr
 
 
 def migrate_bank_model(customers: DataFrame, accounts: DataFrame, loans: DataFrame, folder: str) -> DataFrame:
-    """Write the normalized tables below ``folder``, which must not hold them yet; return the loans."""
+    """Write a new version of the normalized tables below ``folder`` and return its loans.
+
+    The version counts once it is listed, which happens last.  So all tables
+    change at once, a migration that broke off changes none, and one that runs
+    again leaves the same tables.  Older versions stay in place.
+    """
+    spark = loans.sparkSession
     tables = normalize_customers(customers, accounts, loans)
+    version = uuid.uuid4().hex
 
     def write(name: str) -> None:
-        tables[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+        tables[name].write.mode("errorifexists").parquet(f"{folder}/{version}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(write, tables))
-    return loans.sparkSession.read.parquet(f"{folder}/loan_info")
+    finished = spark.range(1, numPartitions=1).select(F.lit(version).alias("version"), F.current_timestamp().alias("finished"))
+    finished.write.mode("append").parquet(f"{folder}/versions")
+    return migrated_table(spark, folder, "loan_info")
+
+
+def migrated_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A normalized table in the newest version that :func:`migrate_bank_model` finished."""
+    newest = spark.read.parquet(f"{folder}/versions").orderBy(F.desc("finished"), "version").first()
+    return spark.read.parquet(f"{folder}/{newest['version']}/{name}")

@@ -70,6 +70,9 @@ BANK_MODEL = (
      "contract_id BIGINT NOT NULL, contract_start DATE, contract_end DATE, employee_id BIGINT NOT NULL"),
 )
 
+# Property of the tables created here.
+OWN_TABLE = "tesserae.bank_model"
+
 # Given tables loaded into the model, with the rows that fit the declared types.
 LOADABLE = ("account_detail", "loan_info", "account_transaction", "loan_transaction", "bank_employee")
 
@@ -77,20 +80,23 @@ LOADABLE = ("account_detail", "loan_info", "account_transaction", "loan_transact
 def create_bank_tables(spark: SparkSession, database: str, location: str) -> list[str]:
     """Create the database if it is missing and every model table anew, empty.
 
-    New tables get new folders below ``location``.  A table of the same name
-    that this function created before is dropped from the catalog, which leaves
-    its files in place; any other table is kept under a new name.
+    New tables get new folders below ``location`` and carry the property
+    :data:`OWN_TABLE`.  An older table that has it is dropped from the catalog,
+    which leaves its files in place; any other table of a model table's name is
+    kept under a new name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT 'Normalized bank model' LOCATION '{location}'")
     run = uuid.uuid4().hex[:8]
     for name, comment, columns in BANK_MODEL:
         table = f"{database}.{name}"
         if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType == "EXTERNAL":
+            properties = {row["key"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+            if OWN_TABLE in properties and spark.catalog.getTable(table).tableType == "EXTERNAL":
                 spark.sql(f"DROP TABLE {table}")
             else:
                 rename_table(spark, database, name, f"{name}_before_{run}")
         spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet COMMENT '{comment}'"
+                  f" TBLPROPERTIES ('{OWN_TABLE}' = 'true')"
                   f" LOCATION '{location.rstrip('/')}/{name}-{run}'")
     return [name for name, _, _ in BANK_MODEL]
 

@@ -29,3 +29,13 @@ def test_setup_twice_keeps_counts_and_loses_no_row(spark, sf_medium, tmp_path):
     for name in catalog.LOADABLE:
         assert sum(counts[name]) == tables.table(name).count()
     assert counts["account_transaction"][1] > 0
+
+
+def test_foreign_tables_are_kept(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bank_foreign LOCATION '{tmp_path}/db'")
+    spark.sql(f"CREATE TABLE bank_foreign.loan_info USING parquet LOCATION '{tmp_path}/own' AS SELECT 7 AS loan_id")
+    for _ in range(2):
+        catalog.create_bank_tables(spark, "bank_foreign", str(tmp_path / "model"))
+    names = [table.name for table in spark.catalog.listTables("bank_foreign")]
+    (kept,) = [name for name in names if name.startswith("loan_info_before_")]
+    assert len(names) == 15 and spark.table(f"bank_foreign.{kept}").collect() == [(7,)]
