@@ -4,8 +4,8 @@ Texts are folded first: lower case, letters of other scripts and digits that
 pass for Latin letters replaced, punctuation turned into spaces.  The lexicon
 holds beginnings of words that labelled toxic documents use far more often than
 others, weighted by their log-odds.  An Aho-Corasick automaton finds all of them
-in one pass over a text.  Exception phrases are harmless words that begin like a
-term; they take its weight back.  The sum is normalised by the text's length and
+in one pass over a text.  Exception phrases take a term's weight back: harmless
+words that begin like it, and pairs of words that only clean documents use.  The sum is normalised by the text's length and
 turned into a probability.
 
 Null text counts as empty and scores lowest; without labels of both classes
@@ -76,14 +76,24 @@ def _marks(text: F.Column) -> F.Column:
     return marks(text)
 
 
-def term_counts(labelled: DataFrame) -> DataFrame:
-    """Documents with each term: ``term, toxic, clean``."""
+def _pairs(words: list[str], terms: frozenset[str]) -> set[str]:
+    """Words that a term matches, each with the word after it."""
+
+    def matched(word: str) -> bool:
+        return f" {word} " in terms or any(f" {word[:n]}" in terms for n in range(SHORTEST, LONGEST + 1))
+
+    return {f" {word} {after} " for word, after in zip(words, words[1:]) if matched(word)}
+
+
+def term_counts(labelled: DataFrame, terms: frozenset[str] | None = None) -> DataFrame:
+    """Documents with each term: ``term, toxic, clean``; with ``terms``, with each pair of words after one of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (Counter(), Counter())
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                found[int(label)].update(_terms(set(fold(text.as_py()).split())))
+                words = fold(text.as_py()).split()
+                found[int(label)].update(_terms(set(words)) if terms is None else _pairs(words, terms))
         for label, counts in enumerate(found):
             names, numbers = list(counts), list(counts.values())
             for i in range(0, len(names), 50_000):
@@ -133,7 +143,7 @@ def strength_column(text: F.Column, weights: tuple[tuple[str, float], ...]) -> F
 
 
 def learn_lexicon(labelled: DataFrame, least_evidence: float = 20.0, least_weight: float = 2.5, size: int = 5000) -> Lexicon:
-    """Lexicon of at most ``size`` terms and as many exceptions, from rows ``text, label``.
+    """Lexicon of at most ``size`` terms and as many exceptions of one and of two words, from rows ``text, label``.
 
     A term needs ``least_evidence``, twice the log-likelihood ratio against an
     even spread over both classes, and ``least_weight``, its log-odds.  Near
@@ -178,6 +188,12 @@ def learn_lexicon(labelled: DataFrame, least_evidence: float = 20.0, least_weigh
         .collect()
     )
     exceptions = {row["term"]: -terms[row["begin"]] for row in harmless}
+    pairs = term_counts(single, frozenset(terms)).filter("toxic = 0 AND clean > 1").orderBy(F.desc("clean"), "term")
+    for row in pairs.limit(size).collect():
+        word = row["term"][: row["term"].index(" ", 1) + 1]
+        if word not in exceptions:  # that would take the weight back twice
+            matches = sum(weight for term, weight in terms.items() if word.startswith(term))
+            exceptions[row["term"]] = -matches
     weights = tuple((terms | exceptions).items())
     measured = single.select("label", strength_column(F.col("text"), weights).alias("strength"))
     inputs = VectorAssembler(inputCols=["strength"], outputCol="features")

@@ -1,3 +1,6 @@
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +38,29 @@ def test_folding_and_exceptions():
         assert toxicity.strength(text, weights) == 0
 
 
+def test_exception_phrases_are_learned(spark):
+    # Made-up documents: "grobnik" insults, except in the name of a beach.
+    def document(i: int) -> tuple[str, float]:
+        filler = " ".join(f"word{i * 7 % 97 + n * 13 % 89}x{i}" for n in range(12))
+        return (f"{filler} you grobnik {filler}", 1.0) if i % 4 == 0 else (f"{filler} grobnik beach" if i % 40 == 1 else filler, 0.0)
+
+    labelled = spark.createDataFrame([document(i) for i in range(800)], "text string, label double")
+    lexicon = toxicity.learn_lexicon(labelled)
+    assert toxicity.strength("What a grobnik he is", lexicon.weights) > 0
+    assert toxicity.strength("We met at Grobnik Beach today", lexicon.weights) == 0
+
+
+def test_matches_equal_a_plain_search():
+    random = np.random.default_rng(5)
+    words = ["".join(random.choice(list("abo"), size)) for size in random.integers(1, 7, 400)]
+    weights = tuple({f" {word}{' ' * (i % 2)}": float(i % 9 - 3) for i, word in enumerate(words[:60])}.items())
+    for begin in range(0, 400, 20):
+        text = " ".join(words[begin : begin + 20])
+        folded = toxicity.fold(text)
+        plain = sum(weight for term, weight in weights for i in range(len(folded)) if folded.startswith(term, i))
+        assert toxicity.strength(text, weights) == pytest.approx(max(0.0, plain) / math.log(len(text) + 16))
+
+
 def test_odd_rows_and_missing_labels(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     one_class = spark.createDataFrame([(i, 1, 0) for i in range(9)] + [(77, 1, None), (None, None, 1)], none.schema)
