@@ -6,7 +6,6 @@ code generation and run on every executor without Python workers.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,11 +65,6 @@ def strip_non_ascii(c) -> Column:
     return F.regexp_replace(_col(c), r"[^\x{00}-\x{7F}]+", "")
 
 
-def remove_chars(c, chars: str) -> Column:
-    """Delete each of the given characters (for example CR and LF)."""
-    return F.translate(_col(c), chars, "")
-
-
 def clean_title(c) -> Column:
     """Title cleaning: strip, capitalize, then delete non-ASCII; no second strip."""
     return strip_non_ascii(capitalize_text(strip_text(c)))
@@ -101,8 +95,3 @@ def is_kept_title(clean) -> Column:
     cleaning expression into each test of a pushed-down filter.
     """
     return _col(clean).rlike("[A-Za-z]")
-
-
-def snake_case(header: str) -> str:
-    """Header text to a column name: lower case, each run of other characters one underscore."""
-    return re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")

@@ -14,14 +14,6 @@ def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     return df.where(~F.coalesce(cond, F.lit(False)))
 
 
-def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Drop columns by name, failing on a name the frame does not have."""
-    missing = [n for n in names if n not in df.columns]
-    if missing:
-        raise KeyError(f"no such columns: {missing}")
-    return df.drop(*names)
-
-
 def union_sources(frames: list[DataFrame], source_col: str = "source") -> DataFrame:
     """Stack frames by column name, keeping duplicates, NULL-filling absent columns,
     and recording each row's source ordinal so source order can be restored."""

@@ -65,17 +65,38 @@ def assign_keys(new: DataFrame, existing: DataFrame | None, key: str, order_cols
     return row_index(new, order_cols, name=key, start=start)
 
 
-def rows_at(df: DataFrame, positions, order_cols: list, name: str = "position") -> DataFrame:
-    """The rows at the given 0-based positions in ``order_cols`` order.
-
-    ``positions`` is a list of integers or a one-column frame of them; a frame
-    is semi-joined, so it may be as large as the data.
+def rows_at(df: DataFrame, positions: DataFrame, number: str, name: str = "position", by: str | None = None,
+            blocks: int = 10_000) -> DataFrame:
+    """The rows at 0-based positions in order of the whole ``number``, without sorting the table.
+
+    ``positions`` has the column ``name`` and, to count within each group, ``by``;
+    NULL is a group of its own.  Rows are counted in up to ``blocks`` ranges of
+    numbers per group.  The running totals tell which ranges hold the wanted
+    positions, and only the rows of those are put in order.  Numbers should be
+    unique and spread about evenly.
     """
-    numbered = row_index(df, order_cols, name=name)
-    if isinstance(positions, DataFrame):
-        wanted = positions.select(F.col(positions.columns[0]).alias(name))
-        return numbered.join(wanted, name, "left_semi")
-    return numbered.where(F.col(name).isin(list(positions)))
+    group = F.lit("") if by is None else F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit(""))
+    low, high = df.agg(F.min(number), F.max(number)).first()
+    if low is None:
+        return df.withColumn(name, F.lit(None).cast("long")).limit(0)
+    width = (high - low) // blocks + 1
+    placed = df.withColumns({"_group": group, "_block": F.floor((F.col(number) - low) / width)})
+    counts = materialize(placed.groupBy("_group", "_block").agg(F.count(F.lit(1)).alias("_rows")))
+    before = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    spans = counts.withColumn("_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    # Positions meet ranges by equal steps of about one range, not by comparing all with all.
+    step = counts.agg(F.ceil(F.avg("_rows"))).first()[0]
+    steps = F.sequence(F.floor(F.col("_first") / step), F.floor((F.col("_first") + F.col("_rows") - 1) / step))
+    wanted = positions.select(group.alias("_group"), F.col(name).cast("long").alias(name)).distinct()
+    found = materialize(
+        wanted.withColumn("_step", F.floor(F.col(name) / step))
+        .join(spans.withColumn("_step", F.explode(steps)), ["_group", "_step"])
+        .where((F.col(name) >= F.col("_first")) & (F.col(name) < F.col("_first") + F.col("_rows")))
+        .select("_group", "_block", "_first", name))
+    near = join_small(placed, found.select("_group", "_block", "_first").distinct(), ["_group", "_block"], "inner")
+    place = F.row_number().over(Window.partitionBy("_group", "_block").orderBy(number))
+    ranked = near.withColumn(name, F.col("_first") + place - 1)
+    return ranked.join(found.select("_group", name), ["_group", name], "left_semi").select(*df.columns, name)
 
 
 def first_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.functions.numeric import Z_975, nan_to_null, two_sided_p, two_sided_p_sql
-from tesserae.operators.ordering import row_index
+from tesserae.operators.joins import join_small
+from tesserae.operators.ordering import rows_at
+from tesserae.session import materialize
 from tesserae.sources.tables import read_table
 
 MEASURES = ("length", "width", "height")
@@ -27,6 +29,8 @@ BOOTSTRAP_DRAWS = 100
 BOOTSTRAP_SEED = 42
 DENSITY_POINTS = 200
 SIGNIFICANCE = 0.05
+# Differences below this come from rounding.
+ROUNDING = 1e-9
 # Long and wide parts of operator Op-1: length >= 100, width >= 50.
 LONG_LENGTH = 100
 WIDE_WIDTH = 50
@@ -107,23 +111,21 @@ def bootstrap_means(df: DataFrame, col: str = "length", reps: int = BOOTSTRAP_RE
     Population rows get gapless positions 0..N-1 in ``order_by`` order; draw d
     picks position h mod N, h being the first 15 hex digits of
     md5('<seed>:<d>') read as an integer (a 60-bit uniform value that any SQL
-    engine with md5 can reproduce).  The draw table has reps x draws
-    rows, fixed by the parameters, so it is broadcast and the population is
-    never shuffled for the lookup.  The same seed and input give the same
-    means, bit for bit.
+    engine with md5 can reproduce).  Only ranges of rows that hold a drawn
+    position are put in order.  The same seed and input give the same means, bit
+    for bit.
     """
     spark = df.sparkSession
     population = df.select(order_by, nan_to_null(col).alias(col)).where(F.col(col).isNotNull())
-    indexed = row_index(population, [order_by], name="_pos")
-    size = indexed.agg(F.count(F.lit(1))).scalar()
+    size = population.count()
     draw_ids = spark.range(reps * draws)
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
     uniform = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
     picks = draw_ids.select(
         (F.col("id") / draws).cast("int").alias("rep"),
-        F.when(size > 0, F.pmod(uniform, size)).alias("_pos"),
+        F.pmod(uniform, F.lit(size or None).cast("long")).alias("_pos"),
     )
-    drawn = indexed.join(F.broadcast(picks), "_pos")
+    drawn = rows_at(population, picks.where("_pos IS NOT NULL"), order_by, name="_pos").join(picks, "_pos")
     # Summed as decimals, so the result does not depend on the order of addition.
     exact = F.avg(F.col(col).cast("decimal(30,15)")).cast("double")
     return drawn.groupBy("rep").agg(exact.alias("mean"))
@@ -133,20 +135,20 @@ def grouped_bootstrap(df: DataFrame, col: str = "length", by: str = "operator",
                       draws: int = BOOTSTRAP_DRAWS, seed: int = BOOTSTRAP_SEED) -> DataFrame:
     """Mean and deviation of the means of ``reps`` resamples from each group: ``by, boot_mean, boot_std``.
 
-    Rows are numbered in (group, row_id) order, so a group's values hold
-    consecutive positions, and seeded hashes pick among these.  The draws depend
-    on the group's own rows only; no group meets in one task.
+    Seeded hashes pick positions among a group's rows in row_id order, so the
+    draws depend on the group's own rows only.  No group meets in one task.
     """
     values = measurements(df).where(F.col(col).isNotNull()).select(by, "row_id", F.col(col).alias("_v"))
-    numbered = row_index(values, [by, "row_id"], name="_pos")
-    spans = numbered.groupBy(by).agg(F.min("_pos").alias("_begin"), F.count(F.lit(1)).alias("_n"))
+    sizes = values.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     draw = F.explode(F.sequence(F.lit(0), F.lit(reps * draws - 1)))
-    picks = spans.select("*", draw.alias("_draw")).select(
-        (F.col("_draw") / draws).cast("int").alias("_rep"),
-        (F.col("_begin") + F.pmod(F.xxhash64(F.lit(seed), by, "_draw"), "_n")).alias("_pos"))
+    picks = materialize(sizes.select("*", draw.alias("_draw")).select(
+        F.col(by).alias("_by"), (F.col("_draw") / draws).cast("int").alias("_rep"),
+        F.pmod(F.xxhash64(F.lit(seed), by, "_draw"), "_n").alias("_pos")))
+    drawn = rows_at(values, picks.select(F.col("_by").alias(by), "_pos"), "row_id", name="_pos", by=by)
     # Summed as decimals, so the result does not depend on the order of addition.
     exact = F.avg(F.col("_v").cast("decimal(30,15)"))
-    means = numbered.join(picks, "_pos").groupBy(by, "_rep").agg(exact.cast("double").alias("_mean"))
+    same = F.col(by).eqNullSafe(F.col("_by")) & (drawn["_pos"] == picks["_pos"])
+    means = drawn.join(picks, same).groupBy(by, "_rep").agg(exact.cast("double").alias("_mean"))
     sorted_means = means.groupBy(by).agg(F.array_sort(F.collect_list("_mean")).alias("_means"))
 
     def total(of) -> Column:
@@ -157,6 +159,29 @@ def grouped_bootstrap(df: DataFrame, col: str = "length", by: str = "operator",
     return centred.select(by, "boot_mean", F.sqrt(spread / (reps - 1)).alias("boot_std"))
 
 
+def group_margins(values: DataFrame, col: str, by: str, alpha: float) -> DataFrame:
+    """Per group (missing ones form one of their own) its mean, deviation and the margin of its interval."""
+    margin = F.lit(critical_value(alpha)) * F.col("std_pop") / F.sqrt("n")
+    return values.groupBy(F.col(by).alias("_group")).agg(
+        F.count(col).alias("n"), F.avg(col).alias("mean"), F.stddev_pop(col).alias("std_pop"),
+    ).withColumn("margin", F.when(F.col("n") > 0, margin))
+
+
+def group_observation_intervals(df: DataFrame, col: str = "length", by: str = "operator",
+                                alpha: float = SIGNIFICANCE) -> DataFrame:
+    """Each value with its group's margin around it, and whether that covers the mean of all values.
+
+    A miss by less than :data:`ROUNDING` counts as covered.
+    """
+    values = measurements(df)
+    overall = values.agg(F.avg(col)).first()[0]
+    margins = group_margins(values, col, by, alpha).select("_group", "margin")
+    placed = join_small(values.where(F.col(col).isNotNull()), margins, F.col(by).eqNullSafe(F.col("_group")), "inner")
+    near = F.abs(F.col(col) - F.lit(overall).cast("double")) <= F.col("margin") + ROUNDING
+    return placed.select("row_id", by, col, (F.col(col) - F.col("margin")).alias("lower"),
+                         (F.col(col) + F.col("margin")).alias("upper"), near.alias("covers_mean"))
+
+
 def operator_interval_report(df: DataFrame, col: str = "length", by: str = "operator",
                              alpha: float = SIGNIFICANCE) -> DataFrame:
     """Per group the interval of its mean, whether and how often it covers the overall mean, and a bootstrap.
@@ -167,12 +192,9 @@ def operator_interval_report(df: DataFrame, col: str = "length", by: str = "oper
     """
     values = measurements(df)
     overall = values.agg(F.avg(col)).scalar()
-    margin = F.lit(critical_value(alpha)) * F.col("std_pop") / F.sqrt("n")
-    groups = values.groupBy(F.col(by).alias("_group")).agg(
-        F.count(col).alias("n"), F.avg(col).alias("mean"), F.stddev_pop(col).alias("std_pop"),
-    ).withColumn("margin", F.when(F.col("n") > 0, margin))
-    near = values.where(F.col(col).isNotNull()).join(groups, F.col(by).eqNullSafe(F.col("_group"))).where(
-        F.abs(F.col(col) - overall) <= F.col("margin")).groupBy(by).agg(F.count(F.lit(1)).alias("covering"))
+    groups = group_margins(values, col, by, alpha)
+    near = group_observation_intervals(df, col, by, alpha).where("covers_mean").groupBy(by).agg(
+        F.count(F.lit(1)).alias("covering"))
     lower, upper = F.col("mean") - F.col("margin"), F.col("mean") + F.col("margin")
     report = groups.withColumn("population_mean", F.when(F.col("n") > 0, overall)).alias("g")
     for part in (near, grouped_bootstrap(df, col, by)):
@@ -183,6 +205,10 @@ def operator_interval_report(df: DataFrame, col: str = "length", by: str = "oper
         F.coalesce("covering", F.lit(0)).alias("covering"), "boot_mean", "boot_std")
 
 
+def operator_observation_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return group_observation_intervals(read_table(spark, folder, "part_measurements"))
+
+
 def operator_interval_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return operator_interval_report(read_table(spark, folder, "part_measurements"))
 
@@ -488,3 +514,12 @@ SELECT operator, n, mean, std_pop, margin, mean - margin AS lower, mean + margin
        (SELECT count(*) FROM m WHERE m.operator IS NOT DISTINCT FROM g.operator AND abs(x - mu) <= margin) AS covering
 FROM g, o
 """
+
+OPERATOR_OBSERVATION_INTERVALS_SQL = f"""
+WITH v AS ({_VALUES_SQL}),
+m AS (SELECT *, {Z_975!r} * stddev_pop(length) OVER (PARTITION BY operator) / sqrt(count(length) OVER (PARTITION BY operator)) AS margin
+      FROM v WHERE length IS NOT NULL)
+SELECT row_id, operator, length, length - margin AS lower, length + margin AS upper,
+       abs(length - (SELECT avg(length) FROM v)) <= margin + {ROUNDING} AS covers_mean
+FROM m
+"""

@@ -95,9 +95,20 @@ def test_assign_keys_rows_at_and_nullable_ints(spark):
     assert sorted(tuple(r) for r in assign_keys(new, existing, "k", ["e"]).collect()) == [(10, 8), (20, 9), (30, 10)]
     empty = spark.createDataFrame([], "k long")
     assert sorted(r.k for r in assign_keys(new, empty, "k", ["e"]).collect()) == [1, 2, 3]
-    picked = rows_at(new, [0, 2], ["e"])
+    picked = rows_at(new, spark.createDataFrame([(0,), (2,), (9,)], "position long"), "e")
     assert sorted(r.e for r in picked.collect()) == [10, 30]
     positions = spark.createDataFrame([(1,), (1,)], "p long")
-    assert [r.e for r in rows_at(new, positions, ["e"]).collect()] == [20]
+    assert [tuple(r) for r in rows_at(new, positions, "e", name="p").collect()] == [(20, 1)]
+    assert rows_at(new.limit(0), positions, "e", name="p").collect() == []
+    many = spark.range(0, 9000, 3).select((F.col("id") * F.col("id") % 20011).alias("n")).distinct().withColumn(
+        "g", F.when(F.col("n") % 5 > 0, F.when(F.col("n") % 5 == 1, "a").otherwise("")))
+    wanted = spark.range(0, 700, 7).select(F.col("id").alias("at"), F.explode(F.array(F.lit("a"), F.lit(""), F.lit(None))).alias("g"))
+    groups = {}
+    for row in many.orderBy("n").collect():
+        groups.setdefault(row.g, []).append(row.n)
+    expected = {(g, i, numbers[i]) for g, numbers in groups.items() for i in range(0, min(700, len(numbers)), 7)}
+    for blocks in (3, 500):
+        found = rows_at(many, wanted, "n", name="at", by="g", blocks=blocks).collect()
+        assert len(found) == len(expected) and {(r.g, r["at"], r.n) for r in found} == expected
     vals = spark.createDataFrame([("3.0",), ("2.5",), (None,), ("x",), ("7",)], "v string")
     assert [r.i for r in vals.select(to_nullable_int("v").alias("i")).collect()] == [3, None, None, None, 7]

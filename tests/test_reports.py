@@ -71,9 +71,10 @@ def test_migration_keeps_loans_and_customers(spark, tmp_path):
         "date'2021-01-01' due_date")
     moved = customers.migrate_bank_model(people, accounts, loans, str(tmp_path / "bank"))
     assert {r.loan_id: r.account_number for r in moved.collect()} == {1: 11, 2: 20, 3: None}
-    placed = spark.read.parquet(str(tmp_path / "bank/account_detail")).collect()
+    placed = customers.migrated_table(spark, str(tmp_path / "bank"), "account_detail").collect()
     assert {r.account_number: r.branch_id for r in placed} == {11: 7, 12: 7, 20: 8}
-    assert spark.read.parquet(str(tmp_path / "bank/bank_customer_detail")).where("designation_id = 1").first().customer_id == 2
+    detail = customers.migrated_table(spark, str(tmp_path / "bank"), "bank_customer_detail")
+    assert detail.where("designation_id = 1").first().customer_id == 2
 
 
 def test_position_of_a_customer_without_known_balance(spark):

@@ -11,6 +11,7 @@ CASES = [
     (st.sigma_bands_job, st.SIGMA_BANDS_SQL),
     (st.confidence_interval_job, st.CONFIDENCE_INTERVAL_SQL),
     (st.observation_intervals_job, st.OBSERVATION_INTERVALS_SQL),
+    (st.operator_observation_intervals_job, st.OPERATOR_OBSERVATION_INTERVALS_SQL),
     (st.z_test_job, st.Z_TEST_SQL),
     (st.density_job, st.DENSITY_SQL),
     (st.conditional_probability_job, st.CONDITIONAL_PROBABILITY_SQL),
