@@ -229,7 +229,7 @@ class Encoder:
     up to twice ``recent`` of each.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, recent: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, recent: int = 100_000):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.pieces = _Recent(self._encode_piece, recent)
@@ -295,9 +295,10 @@ def encode_text(text: F.Column, ranks_path: str | None = None) -> F.Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        # The encoder's tables live on, so collections needn't walk them, now or later.
+        # The encoder's tables live on: one collection walks what is new in them, later ones don't.
         gc.disable()
-        packed = [encoder(path).encode(text) for text in texts.to_pylist()]
+        packed = [encoder(path).encode(text.as_py()) for text in texts]
+        gc.collect()
         gc.freeze()
         gc.enable()
         ends = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
