@@ -36,6 +36,6 @@ def test_foreign_tables_are_kept(spark, tmp_path):
     spark.sql(f"CREATE TABLE bank_foreign.loan_info USING parquet LOCATION '{tmp_path}/own' AS SELECT 7 AS loan_id")
     for _ in range(2):
         catalog.create_bank_tables(spark, "bank_foreign", str(tmp_path / "model"))
-    names = [table.name for table in spark.catalog.listTables("bank_foreign")]
+    names = [table.name for table in spark.catalog.listTables("bank_foreign") if not table.isTemporary]
     (kept,) = [name for name in names if name.startswith("loan_info_before_")]
     assert len(names) == 15 and spark.table(f"bank_foreign.{kept}").collect() == [(7,)]
