@@ -59,7 +59,7 @@ class Transducer:
     built again as they are needed.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
@@ -289,21 +289,32 @@ def encoder(path: str) -> Encoder:
     return Encoder(read_ranks(path))
 
 
+def _encode_batch(texts: pa.Array, path: str) -> pa.Array:
+    packed, ends = bytearray(), [0]
+    # The encoder's tables live on: one collection walks what is new in them, later ones don't.
+    gc.disable()
+    for text in texts:
+        packed += encoder(path).encode(text.as_py())
+        ends.append(len(packed) // ID_TYPE.itemsize)
+    gc.collect()
+    gc.freeze()
+    gc.enable()
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(packed, ID_TYPE)))
+
+
+def _decode_batch(lists: pa.Array, path: str) -> pa.Array:
+    lists = lists.fill_null([]) if lists.null_count else lists
+    ends, values = lists.offsets.to_numpy(), lists.values.fill_null(-1).to_numpy()
+    return pa.array((encoder(path).decode(values[a:b]) for a, b in zip(ends, ends[1:])), pa.string())
+
+
 def encode_text(text: F.Column, ranks_path: str | None = None) -> F.Column:
     """Token ids of a text column as ``array<int>``."""
     path = ranks_path or default_ranks_path()
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        # The encoder's tables live on: one collection walks what is new in them, later ones don't.
-        gc.disable()
-        packed = [encoder(path).encode(text.as_py()) for text in texts]
-        gc.collect()
-        gc.freeze()
-        gc.enable()
-        ends = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
-        ids = pa.array(np.frombuffer(b"".join(packed), ID_TYPE))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        return _encode_batch(texts, path)
 
     return encode(text)
 
@@ -314,19 +325,25 @@ def decode_ids(ids: F.Column, ranks_path: str | None = None) -> F.Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        lists = lists.fill_null([]) if lists.null_count else lists
-        ends, values = lists.offsets.to_numpy(), lists.values.fill_null(-1).to_numpy()
-        return pa.array(
-            [encoder(path).decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string()
-        )
+        return _decode_batch(lists, path)
 
     return decode(ids)
 
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Each document's ids and the text they decode to: ``doc_id, ids, decoded``."""
-    encoded = docs.select("doc_id", encode_text(F.col("text"), ranks_path).alias("ids"))
-    return encoded.withColumn("decoded", decode_ids(F.col("ids"), ranks_path))
+    """Each document's ids and the text they decode to: ``doc_id, ids, decoded``.
+
+    One function returns both: a column decoded from an encoded column makes
+    Spark encode every text twice.
+    """
+    path = ranks_path or default_ranks_path()
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode_batch(texts, path)
+        return pa.StructArray.from_arrays([ids, _decode_batch(ids, path)], ["ids", "decoded"])
+
+    return docs.select("doc_id", both("text").alias("_both")).select("doc_id", "_both.ids", "_both.decoded")
 
 
 def encoding_digests_job(spark: SparkSession, folder: str) -> DataFrame:
