@@ -55,8 +55,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """The deterministic machine over bytes; see the module's description.
 
-    ``max_states`` bounds its memory: beyond it all states are dropped and
-    built again as they are needed.
+    ``max_states`` bounds its memory: further states are built for one use each.
+    After as many of those all states are dropped, so that the machine learns
+    what the texts have become.
     """
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
@@ -72,16 +73,22 @@ class Transducer:
         for state in getattr(self, "states", {}).values():
             state.clear()  # states refer to each other; this frees them at once
         self.states: dict[tuple, _State] = {}
+        self.unkept = 0
         self.agreeing: dict[tuple[int, int], bool] = {}
         self.start = self._state(None, (((), b""),))
 
     def _state(self, last: int | None, branches: tuple) -> _State:
-        if all(pending for pending, _ in branches):
+        if all([pending for pending, _ in branches]):
             last = None
         key = (last, branches)
-        if key not in self.states:
-            self.states[key] = _State(self, last, branches)
-        return self.states[key]
+        state = self.states.get(key)
+        if state is None:
+            state = _State(self, last, branches)
+            if len(self.states) < self.max_states:
+                self.states[key] = state
+            else:
+                self.unkept += 1
+        return state
 
     def merge(self, text: bytes) -> list[int]:
         """BPE by definition: join the neighbours of lowest rank, leftmost first, until none is left."""
@@ -153,12 +160,12 @@ class Transducer:
 
     def advance(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         """The state after ``byte`` and the ids that are certain by then."""
-        branches = []
+        branches, end, ranks, beginnings = [], bytes((byte,)), self.ranks, self.open
         for pending, partial in state.branches:
-            grown = partial + bytes((byte,))
-            if begun := self.open.get(grown):
-                branches.append((pending, begun))
-            token = self.ranks.get(grown)
+            grown = partial + end
+            if grown in beginnings:
+                branches.append((pending, beginnings[grown]))
+            token = ranks.get(grown)
             if token is not None and self.agree(pending[-1] if pending else state.last, token):
                 branches.append((pending + (token,), b""))
         shared = branches[0][0]
@@ -171,7 +178,7 @@ class Transducer:
         return self._state(shared[-1], rest), shared
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self.states) > self.max_states:
+        if self.unkept > self.max_states:
             self._reset()
         state, ids = self.start, []
         for byte in piece:
@@ -182,17 +189,23 @@ class Transducer:
 
 
 class _State(dict):
-    """Transitions by byte, filled in when first taken."""
+    """Transitions by byte, filled in when first taken, but for those to states that aren't kept."""
 
     __slots__ = ("machine", "last", "branches", "rest")
 
     def __init__(self, machine: Transducer, last: int | None, branches: tuple):
         self.machine, self.last, self.branches = machine, last, branches
         # What is left to emit if the piece ends here: one segmentation ends at every byte.
-        self.rest = next((pending for pending, partial in branches if not partial), ())
+        self.rest = ()
+        for pending, partial in branches:
+            if not partial:
+                self.rest = pending
 
     def __missing__(self, byte: int) -> tuple[_State, tuple[int, ...]]:
-        self[byte] = step = self.machine.advance(self, byte)
+        unkept = self.machine.unkept
+        step = self.machine.advance(self, byte)
+        if self.machine.unkept == unkept:
+            self[byte] = step
         return step
 
 
@@ -225,14 +238,14 @@ class Encoder:
     """Encodes whole texts to packed 32-bit ids and decodes them.
 
     A single space between two words always starts a new piece, so texts are
-    cut there first and the ids of recent words and pieces are remembered,
-    up to twice ``recent`` of each.
+    cut there first.  The ids of recent words are remembered, up to twice
+    ``recent``, and those of a quarter as many other pieces.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, recent: int = 100_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, recent: int = 200_000):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
-        self.pieces = _Recent(self._encode_piece, recent)
+        self.pieces = _Recent(self._encode_piece, recent // 4)
         self.words = _Recent(self._encode_word, recent)
 
     def _encode_piece(self, piece: str) -> bytes:
