@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tesserae.functions.dates import whole_months
 from tesserae.functions.numeric import half_up_quotient, half_up_quotient_sql
 from tesserae.functions.text import equals_folded, in_folded
-from tesserae.operators.ordering import assign_keys, row_index, running_aggregate
+from tesserae.operators.ordering import assign_keys, row_index
 from tesserae.session import fresh_folder, materialize, path_exists
 from tesserae.sources.tables import read_table
 
@@ -444,18 +444,27 @@ FROM t GROUP BY account_number, month
 """
 
 
-def late_transactions(txns: DataFrame) -> DataFrame:
+def late_transactions(txns: DataFrame, slice_ids: int = 1_000_000) -> DataFrame:
     """Transactions dated before a transaction of the same account that arrived earlier.
 
     Arrival order is transaction_id.  Each distinct transaction is compared
-    with the latest date among the account's earlier transaction ids, a
-    running maximum split across tasks so a busy account is not processed
-    in one task; days_late is how far its date lies before that maximum.
+    with the latest date among the account's earlier transaction ids; days_late
+    is how far its date lies before that.  Each account is cut into slices of
+    ``slice_ids`` ids, so a busy one spreads over many tasks, and only the
+    slices' latest dates are carried forward over its whole history.
     """
-    rows = txns.select("account_number", "transaction_id", "transaction_date").where(
+    slices = ["account_number", "_slice"]
+    known = txns.select("account_number", "transaction_id", "transaction_date").where(
         F.col("account_number").isNotNull())
-    running = running_aggregate(rows, "account_number", ["transaction_id"], "transaction_date", "latest_before",
-                                how="max", include_current=False, distinct_rows=True)
+    rows = known.withColumn("_slice", F.floor(F.col("transaction_id") / slice_ids)).repartition(*slices).distinct()
+    earlier = Window.partitionBy("account_number").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*slices).agg(F.max("transaction_date").alias("_latest")).select(
+        F.col("account_number").alias("_account"), F.col("_slice").alias("_ids"),
+        F.max("_latest").over(earlier).alias("_carried"))
+    within = Window.partitionBy(*slices).orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, -1)
+    same_slice = (F.col("account_number") == F.col("_account")) & F.col("_slice").eqNullSafe(F.col("_ids"))
+    running = rows.withColumn("_run", F.max("transaction_date").over(within)).join(carried, same_slice).withColumn(
+        "latest_before", F.greatest("_carried", "_run"))
     late = running.where(F.col("transaction_date") < F.col("latest_before"))
     return late.select(
         "account_number", "transaction_id", "transaction_date", "latest_before",
@@ -571,17 +580,21 @@ def transaction_mode_mix(accounts: DataFrame, txns: DataFrame) -> DataFrame:
 
     Transactions are reduced to one row per (account, transaction id), so
     replays count once, and to one row per (account, month, mode) before the
-    join to the account table; shares are then taken within each
-    (type, month) over a table of one row per mode.
+    join to the account table.  Spellings are matched once they are counted,
+    so for a few rows only; shares are then taken within each (type, month)
+    over a table of one row per mode.
     """
     per_txn = txns.groupBy("account_number", "transaction_id").agg(
         F.first(F.trunc(F.to_date("transaction_date"), "month")).alias("month"),
         F.first("transaction_mode").alias("transaction_mode")
-    ).withColumn("transaction_mode", declared_spelling("transaction_mode", TRANSACTION_MODES))
+    )
     per_account = per_txn.groupBy("account_number", "month", "transaction_mode").agg(
         F.count(F.lit(1)).alias("_n"))
-    typed = per_account.join(accounts.select("account_number", declared_spelling("account_type", ACCOUNT_TYPES)), "account_number")
-    mix = typed.groupBy("account_type", "month", "transaction_mode").agg(F.sum("_n").cast("long").alias("transactions"))
+    mix = per_account.join(accounts.select("account_number", "account_type"), "account_number").groupBy(
+        "account_type", "month", "transaction_mode").agg(F.sum("_n").alias("_n"))
+    mix = mix.select(
+        declared_spelling("account_type", ACCOUNT_TYPES), "month", declared_spelling("transaction_mode", TRANSACTION_MODES), "_n"
+    ).groupBy("account_type", "month", "transaction_mode").agg(F.sum("_n").cast("long").alias("transactions"))
     total = F.sum("transactions").over(Window.partitionBy("account_type", "month"))
     return mix.withColumn("share", F.col("transactions") / total)
 

@@ -284,19 +284,11 @@ def read_video_exports(spark: SparkSession, paths, encoding: str = "ISO-8859-1")
     in file-name order; quoted multi-line fields cannot be split inside a
     file, so many files are what lets one country be read by many tasks.
     ``country`` comes from the name and ``file_position`` is the data row's
-    position in the country's export, counted from 0 across its files: each
-    file's rows are offset by the row counts of the files before it, a table
-    of one row per file.
+    position in the country's export, counted from 0 across its files.
     """
-    df = read_csv(spark, paths, RAW_COLUMNS, encoding=encoding, with_position=True)
-    df = df.withColumn("country", F.regexp_extract("source_file", r"([^/]+?)videos[^/]*\.csv", 1))
-    sizes = df.groupBy("country", "source_file").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy("country").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("source_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    # One row per input file, a list the driver already holds.
-    placed = df.join(F.broadcast(offsets), "source_file")
-    return placed.withColumn("file_position", F.col("file_position") + F.col("_offset")).drop(
-        "_offset", "source_file")
+    country = F.regexp_extract("source_file", r"([^/]+?)videos[^/]*\.csv", 1)
+    df = read_csv(spark, paths, RAW_COLUMNS, encoding=encoding, with_position=True, series=country)
+    return df.withColumn("country", country).drop("source_file")
 
 
 def export_final_table(final: DataFrame, path: str) -> DataFrame:

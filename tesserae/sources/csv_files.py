@@ -8,7 +8,7 @@ split, so a read is parallel across files, one task per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ _NULL_TOKEN = "\u0000null\u0000"
 
 
 def read_csv(spark: SparkSession, paths, schema: StructType | str, encoding: str = "UTF-8",
-             with_position: bool = False) -> DataFrame:
+             with_position: bool = False, series: Column | None = None) -> DataFrame:
     """Read headed CSV files with a declared schema (no type inference).
 
     An unquoted empty field is NULL; a quoted empty field is an empty string.
@@ -27,7 +27,9 @@ def read_csv(spark: SparkSession, paths, schema: StructType | str, encoding: str
     ``file_position``, the data row's position in its file from 0.  A file is
     read whole by a single task, so its rows arrive in file order with
     consecutive ids; the position is the id minus the smallest id of the
-    file, found with a per-file aggregate that has one row per file.
+    file, found with a per-file aggregate that has one row per file.  Files
+    with the same ``series``, an expression over ``source_file``, are counted
+    as one, in file-name order.
     """
     reader = (
         spark.read.schema(schema)
@@ -43,7 +45,10 @@ def read_csv(spark: SparkSession, paths, schema: StructType | str, encoding: str
     if not with_position:
         return df
     tagged = df.withColumn("source_file", F.input_file_name()).withColumn("_id", F.monotonically_increasing_id())
-    starts = tagged.groupBy("source_file").agg(F.min("_id").alias("_first"))
+    files = tagged.groupBy("source_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(F.col("source_file") if series is None else series).orderBy("source_file").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = files.select("source_file", (F.col("_first") - F.coalesce(F.sum("_rows").over(before), F.lit(0))).alias("_first"))
     # One row per input file: the list of files is already held by the driver.
     positioned = tagged.join(F.broadcast(starts), "source_file")
     return positioned.withColumn("file_position", F.col("_id") - F.col("_first")).drop("_id", "_first")

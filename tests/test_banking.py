@@ -74,6 +74,21 @@ def test_running_max_before_each_row_with_a_hot_key(spark):
     assert got == want
 
 
+def test_late_transactions_are_found_across_slices_of_an_account(spark):
+    rows = [(0 if i % 3 else i % 5, i, D(2024, 1, 1 + (i * 37) % 28)) for i in range(200)]
+    txns = spark.createDataFrame(rows + rows[:50] + [(None, 7, D(2024, 1, 1))],
+                                 "account_number long, transaction_id long, transaction_date date")
+    latest, want = {}, set()
+    for account, number, day in rows:
+        before = latest.get(account, day)
+        if day < before:
+            want.add((account, number, day, before, (before - day).days))
+        latest[account] = max(before, day)
+    for slice_ids in (7, 1000):
+        found = [tuple(r) for r in bk.late_transactions(txns, slice_ids).collect()]
+        assert len(found) == len(want) and set(found) == want
+
+
 def test_loan_examples(spark):
     loans = spark.createDataFrame([(1, Decimal("12000.00"), D(2023, 1, 10), Decimal("10.00"))],
                                   "loan_id long, loan_amount decimal(17,2), loan_issue_date date, interest_rate decimal(5,2)")
