@@ -6,8 +6,8 @@ them, generators propose every span that might be such data in a looser form,
 trees score a proposal by its format and its surroundings, and a threshold for
 each kind, calibrated on documents kept apart, selects the ones to add.
 
-The trees learn from the corpus itself.  In a bounded sample of documents the
-strict matches are rewritten in looser forms.  Proposals that cover a rewritten
+The trees learn from the corpus itself.  In every document the strict matches
+are rewritten in looser forms.  Proposals that cover a rewritten
 address or number are right; all others, such as numbers with wrong check
 digits, are wrong.  Without such matches nothing is added to the strict ones.
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -176,23 +177,23 @@ def loosened(text: str) -> tuple[str, set[Span]]:
     return "".join(parts) + text[done:], truth
 
 
-def training_rows(docs: DataFrame, max_sampled: int) -> DataFrame:
-    """Scored proposals ``held, label, features`` from at most ``max_sampled`` documents."""
-    ids = docs.select("doc_id").filter("doc_id IS NOT NULL").distinct()
-    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sampled)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
+def training_rows(docs: DataFrame) -> DataFrame:
+    """Different proposals ``held, label, features`` of all documents, and as ``weight`` how many are alike."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = Counter()
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 changed, truth = loosened(text.as_py() or "")
-                rows = [((kind, start, end) in truth, found) for kind, start, end, found in proposals(changed)] if changed else []
-                if rows:
-                    labels, found = zip(*rows)
-                    held = zlib.crc32(str(doc_id).encode()) % 3 == 0
-                    yield pa.RecordBatch.from_pydict({"held": [held] * len(rows), "label": [float(x) for x in labels], "features": found})
+                held = zlib.crc32(str(doc_id).encode()) % 3 == 0
+                rows.update((held, (kind, start, end) in truth, tuple(found)) for kind, start, end, found in proposals(changed))
+            if rows:
+                held, labels, found = zip(*rows)
+                columns = {"held": held, "label": map(float, labels), "features": found, "weight": map(float, rows.values())}
+                yield pa.RecordBatch.from_pydict({name: list(values) for name, values in columns.items()})
 
-    return texts.mapInArrow(propose, "held boolean, label double, features array<double>")
+    found = docs.select("doc_id", "text").mapInArrow(propose, "held boolean, label double, features array<double>, weight double")
+    return found.groupBy("held", "label", "features").agg(F.sum("weight").alias("weight"))
 
 
 @dataclass(frozen=True)
@@ -225,14 +226,14 @@ def _compiled(node) -> tuple | float:
 def calibrated(scored: DataFrame, precision: float, least: int) -> tuple[float, ...]:
     """For each kind, the lowest score from which on ``precision`` of the proposals are right.
 
-    ``scored`` has ``kind`` as a number, ``label`` and ``score``.  A kind with
+    ``scored`` has ``kind`` as a number, ``label``, ``score`` and ``weight``.  A kind with
     fewer than ``least`` right proposals selects none.
     """
     steps = scored.groupBy("kind", F.floor(F.col("score") * 200).alias("step")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("all")
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")
     )
     thresholds = [math.inf] * len(KINDS)
-    right, total = [0.0] * len(KINDS), [0] * len(KINDS)
+    right, total = [0.0] * len(KINDS), [0.0] * len(KINDS)
     for row in steps.orderBy(F.desc("step")).collect():  # at most 201 for each kind
         kind = int(row["kind"])
         right[kind] += row["right"]
@@ -242,18 +243,17 @@ def calibrated(scored: DataFrame, precision: float, least: int) -> tuple[float,
     return tuple(thresholds)
 
 
-def personal_data_model(
-    docs: DataFrame, max_sampled: int = 20_000, precision: float = 0.99, least: int = 5, rounds: int = 12, depth: int = 4
-) -> SpanModel:
-    """Trees and thresholds learned from at most ``max_sampled`` documents; see the module's description."""
-    rows = materialize(training_rows(docs, max_sampled).withColumn("vector", array_to_vector("features")))
+def personal_data_model(docs: DataFrame, precision: float = 0.99, least: int = 5, rounds: int = 12, depth: int = 4) -> SpanModel:
+    """Trees and thresholds learned from all documents; see the module's description."""
+    rows = materialize(training_rows(docs).withColumn("vector", array_to_vector("features")))
     learned = rows.filter("NOT held")
-    if learned.select("label").distinct().count() < 2:
+    sizes = [row["count"] for row in learned.groupBy("label").count().collect()]
+    if len(sizes) < 2:
         return SpanModel()
-    boosting = GBTClassifier(featuresCol="vector", maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=7)
-    model = boosting.fit(learned.coalesce(4))
+    boosting = GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=7)
+    model = boosting.fit(learned.coalesce(4 + sum(sizes) // 100_000))
     kept = model.transform(rows.filter("held"))
-    scored = kept.select(F.col("features")[0].alias("kind"), "label", vector_to_array("probability")[1].alias("score"))
+    scored = kept.select(F.col("features")[0].alias("kind"), "label", "weight", vector_to_array("probability")[1].alias("score"))
     trees = tuple(
         (float(weight), _compiled(tree._call_java("rootNode"))) for weight, tree in zip(model.treeWeights, model.trees)
     )

@@ -61,6 +61,13 @@ def test_looser_forms_are_found(spark, corpus):
     assert added.count() <= 12
 
 
+def test_learns_from_every_document(spark):
+    # Made-up documents, each with one address.
+    docs = spark.range(0, 30_000, 1, 4).selectExpr("id AS doc_id", "concat('Write to name', id, '@host.example.com now.') AS text")
+    rows = personal.training_rows(docs).filter("label = 1").agg(F.sum("weight")).head()[0]
+    assert rows == 30_000
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     model = personal.personal_data_model(odd_docs)
     assert model == personal.SpanModel() == personal.personal_data_model(no_docs)
