@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.functions.text import equals_folded, fold_case_accents, in_folded
+from tesserae.operators.joins import join_small
 from tesserae.sources.tables import read_table
 
 BANK_TABLES = ("account_detail", "account_transaction", "loan_info", "loan_transaction", "bank_employee")
@@ -80,6 +81,9 @@ FOREIGN_KEYS = (
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
 
+# Up to this many keys without a parent, one number each, are sent to every task.
+MOST_SENT_KEYS = 1_000_000
+
 ROW_RULE_KINDS = ("not_null", "enum", "type", "range", "status_date", "null_key")
 
 
@@ -204,11 +208,14 @@ def mail_duplicates(bank_employee: DataFrame) -> DataFrame:
 def missing_parent_keys(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Distinct non-NULL values of ``child.column`` that are not in ``parent_keys``.
 
-    Reducing the child to its distinct keys first means a key held by a
-    large share of the rows costs one row per map task, not one per row.
+    Both sides' keys go through one aggregate, which reduces them in every map
+    task, so a key held by a large share of the rows costs one row per task.
+    An anti-join would be moved below the reduction and sort every row.
     """
-    keys = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref")).distinct()
-    return keys.join(parent_keys.select(F.col(parent_keys.columns[0]).alias("_ref")), "_ref", "left_anti")
+    refs = child.select(F.col(column).alias("_ref"), F.lit(False).alias("_known"))
+    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("_ref"), F.lit(True).alias("_known"))
+    keys = refs.union(parents).where(F.col("_ref").isNotNull()).groupBy("_ref").agg(F.bool_or("_known").alias("_known"))
+    return keys.where(~F.col("_known")).select("_ref")
 
 
 def orphan_rows(tables: BankTables) -> DataFrame:
@@ -216,9 +223,8 @@ def orphan_rows(tables: BankTables) -> DataFrame:
     parts = []
     for child, column, parent, parent_key in FOREIGN_KEYS:
         child_df = tables.table(child)
-        parents = tables.table(parent).select(parent_key).where(F.col(parent_key).isNotNull()).distinct()
-        missing = missing_parent_keys(child_df, column, parents)
-        rows = child_df.join(missing, F.col(column) == F.col("_ref"), "left_semi")
+        missing = missing_parent_keys(child_df, column, tables.table(parent).select(parent_key))
+        rows = join_small(child_df, missing, F.col(column) == F.col("_ref"), "left_semi", MOST_SENT_KEYS)
         parts.append(rows.select(F.lit(child).alias("table_name"), F.lit(f"foreign_key:{column}").alias("rule"),
                                  row_key(child).alias("row_key")))
     return _union(parts)
@@ -272,11 +278,10 @@ def table_violations(tables: BankTables, name: str) -> DataFrame:
     for i, (child, column, parent, parent_key) in enumerate(FOREIGN_KEYS):
         if child != name:
             continue
-        parents = tables.table(parent).select(parent_key).where(F.col(parent_key).isNotNull()).distinct()
-        missing = missing_parent_keys(df, column, parents).select(
-            F.col("_ref").alias(f"_ref{i}"), F.lit(True).alias(f"_orphan{i}"))
-        rows = rows.join(missing, F.col(column) == F.col(f"_ref{i}"), "left")
-        rules.append((f"foreign_key:{column}", F.col(f"_orphan{i}").isNotNull()))
+        missing = missing_parent_keys(df, column, tables.table(parent).select(parent_key))
+        rows = join_small(rows, missing.select(F.col("_ref").alias(f"_ref{i}")), F.col(column) == F.col(f"_ref{i}"),
+                          "left", MOST_SENT_KEYS)
+        rules.append((f"foreign_key:{column}", F.col(f"_ref{i}").isNotNull()))
     return rows.select(F.lit(name).alias("table_name"), F.explode(broken_rules(rules)).alias("rule"),
                        row_key(name).alias("row_key"))
 

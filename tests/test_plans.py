@@ -41,6 +41,16 @@ def test_scans_are_pruned_and_filtered(spark, sf_small):
     assert "description" not in flags.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_rows_are_not_sorted_to_find_orphans(spark, sf_small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(integrity.orphan_rows_job(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") >= 4 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_video_rows_are_not_shuffled_for_country_totals(spark, sf_small):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
