@@ -8,8 +8,7 @@ status against end date) are evaluated together in one projection per table,
 so each table is scanned once for all of them and nothing is shuffled.  Key
 rules (primary key, unique mail id, foreign keys) first reduce the table to
 its distinct keys, which is a small shuffle, and only then go back to the
-rows, normally through a broadcast that adaptive execution chooses at run
-time once it has seen how few keys are involved.
+rows, normally through a broadcast, since few keys are involved.
 
 Text comparisons use a case- and accent-insensitive collation in which
 spaces still count.
@@ -178,19 +177,26 @@ def duplicate_keys(df: DataFrame, key: Column, name: str = "_k") -> DataFrame:
     return counts.where(F.col("_n") > 1).select(name)
 
 
+def shared_key_violations(df: DataFrame, name: str) -> DataFrame:
+    """A violation for every row of table ``name`` whose non-NULL primary key another row has too.
+
+    The key is all that is reported of a row, so it is repeated as often as it
+    was counted, in blocks, and the rows themselves aren't needed again.
+    """
+    key, block = F.col(PRIMARY_KEYS[name]), 1000
+    counts = df.where(key.isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    left = counts.select(key, F.explode(F.sequence("_n", F.lit(1), F.lit(-block))).alias("_left"))
+    rows = left.select(key, F.explode(F.array_repeat(F.lit(0), F.least("_left", F.lit(block)).cast("int"))))
+    return rows.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), row_key(name).alias("row_key"))
+
+
 def primary_key_violations(tables: BankTables, null_keys: bool = True) -> DataFrame:
     """Every row whose key is NULL or shared with another row, each copy reported.
 
     ``null_keys=False`` leaves the NULL-key rows to a row-rule pass that
     already scans the tables.
     """
-    parts = []
-    for name, key in PRIMARY_KEYS.items():
-        df = tables.table(name)
-        dups = duplicate_keys(df, F.col(key), key)
-        shared = df.join(dups, key, "left_semi")
-        parts.append(shared.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
-                                   row_key(name).alias("row_key")))
+    parts = [shared_key_violations(tables.table(name), name) for name in PRIMARY_KEYS]
     if null_keys:
         parts.append(row_rule_violations(tables, ("null_key",), tuple(PRIMARY_KEYS)))
     return _union(parts)
@@ -254,22 +260,17 @@ def blocked_parent_changes(account_detail: DataFrame, account_transaction: DataF
 # --------------------------------------------------------------------------
 
 def table_violations(tables: BankTables, name: str) -> DataFrame:
-    """Every rule violation of one table's rows, from a single pass over its rows.
+    """Every rule violation of one table's rows.
 
-    Key rules are first reduced to small key sets (keys held twice, mail ids
-    held twice, references without a parent); each set is attached to the
-    rows by a left join, which adaptive execution broadcasts once it sees
-    the set is small, so the rows are read once and not shuffled.  Then the
-    row-local rules and the attached flags are exploded together.
+    Shared primary keys are reported from their counts.  Mail ids held twice
+    and references without a parent are first reduced to small key sets; each
+    set is attached to the rows by a left join that sends it to every task if
+    it is small, so the rows are not shuffled.  Then the row-local rules and
+    the attached flags are exploded together.
     """
     df = tables.table(name)
     rules = row_rules(name, df.columns, ("not_null", "null_key", "enum", "type", "range", "status_date"))
     rows = df
-    if name in PRIMARY_KEYS:
-        key = PRIMARY_KEYS[name]
-        dups = duplicate_keys(df, F.col(key), "_dup_key").withColumn("_dup", F.lit(True))
-        rows = rows.join(dups, F.col(key) == F.col("_dup_key"), "left")
-        rules.append(("primary_key", F.col("_dup").isNotNull()))
     if name == "bank_employee":
         rows = rows.withColumn("_mail", fold_case_accents("mail_id"))
         shared_mail = duplicate_keys(rows, F.col("_mail"), "_mail").withColumn("_mail_dup", F.lit(True))
@@ -282,8 +283,9 @@ def table_violations(tables: BankTables, name: str) -> DataFrame:
         rows = join_small(rows, missing.select(F.col("_ref").alias(f"_ref{i}")), F.col(column) == F.col(f"_ref{i}"),
                           "left", MOST_SENT_KEYS)
         rules.append((f"foreign_key:{column}", F.col(f"_ref{i}").isNotNull()))
-    return rows.select(F.lit(name).alias("table_name"), F.explode(broken_rules(rules)).alias("rule"),
-                       row_key(name).alias("row_key"))
+    found = rows.select(F.lit(name).alias("table_name"), F.explode(broken_rules(rules)).alias("rule"),
+                        row_key(name).alias("row_key"))
+    return found.unionByName(shared_key_violations(df, name)) if name in PRIMARY_KEYS else found
 
 
 def rule_violations(tables: BankTables) -> DataFrame:

@@ -37,6 +37,15 @@ def test_mail_groups_ignore_case_and_accents_not_spaces(spark):
     assert got == ["1", "2"]
 
 
+def test_every_row_of_a_shared_key_is_reported_without_a_join(spark):
+    ids = [1] * 1000 + [2] * 1001 + [3] * 2500 + [4, 4, 5, None, None]
+    loans = spark.createDataFrame([(i,) for i in ids], "loan_id long")
+    found = ig.shared_key_violations(loans, "loan_info")
+    assert {r.row_key: r["count"] for r in found.groupBy("row_key").count().collect()} == {
+        "1": 1000, "2": 1001, "3": 2500, "4": 2}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_amount_bounds_and_status_rules(spark):
     txn = spark.createDataFrame(
         [(1, Decimal("99.99")), (2, Decimal("100.00")), (3, Decimal("50000.00")), (4, Decimal("50000.01")), (5, None)],
