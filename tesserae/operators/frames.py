@@ -9,6 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame, *keys: str, rows: int = 500_000) -> DataFrame:
+    """``df`` with rows of equal ``keys`` together, about ``rows`` rows in each partition.
+
+    A larger table gets more partitions, not larger ones, so that what follows
+    by these keys holds no more in memory at a time.  ``df`` is counted first,
+    which costs little for a stored table.
+    """
+    fewest = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(fewest, df.count() // rows + 1), *keys)
+
+
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Remove the rows where ``cond`` holds; rows where it is unknown (NULL) stay."""
     return df.where(~F.coalesce(cond, F.lit(False)))

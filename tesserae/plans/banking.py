@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tesserae.functions.dates import whole_months
 from tesserae.functions.numeric import half_up_quotient, half_up_quotient_sql
 from tesserae.functions.text import equals_folded, in_folded
+from tesserae.operators.frames import spread
 from tesserae.operators.ordering import assign_keys, row_index
 from tesserae.session import fresh_folder, materialize, path_exists
 from tesserae.sources.tables import read_table
@@ -47,7 +48,7 @@ def account_balance(accounts: DataFrame, txns: DataFrame, credit_types=CREDIT_TY
     are then pre-aggregated in every task before the second shuffle.
     """
     amount = F.coalesce(F.col("transaction_amount"), F.lit(0)).cast(MONEY)
-    per_txn = txns.groupBy("account_number", "transaction_id").agg(
+    per_txn = spread(txns, "account_number", "transaction_id").groupBy("account_number", "transaction_id").agg(
         F.first(F.when(in_folded("transaction_type", credit_types), amount).otherwise(0)).alias("_in"),
         F.first(F.when(in_folded("transaction_type", debit_types), amount).otherwise(0)).alias("_out"),
     )
@@ -406,7 +407,7 @@ def monthly_account_flows(txns: DataFrame, credit_types=CREDIT_TYPES, debit_type
     then summed per month with map-side combining.
     """
     amount = F.coalesce(F.col("transaction_amount"), F.lit(0)).cast(MONEY)
-    per_txn = txns.groupBy("account_number", "transaction_id").agg(
+    per_txn = spread(txns, "account_number", "transaction_id").groupBy("account_number", "transaction_id").agg(
         F.first(F.trunc(F.to_date("transaction_date"), "month")).alias("month"),
         F.first(F.when(in_folded("transaction_type", credit_types), amount).otherwise(0)).alias("_in"),
         F.first(F.when(in_folded("transaction_type", debit_types), amount).otherwise(0)).alias("_out"),
@@ -584,7 +585,7 @@ def transaction_mode_mix(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     so for a few rows only; shares are then taken within each (type, month)
     over a table of one row per mode.
     """
-    per_txn = txns.groupBy("account_number", "transaction_id").agg(
+    per_txn = spread(txns, "account_number", "transaction_id").groupBy("account_number", "transaction_id").agg(
         F.first(F.trunc(F.to_date("transaction_date"), "month")).alias("month"),
         F.first("transaction_mode").alias("transaction_mode")
     )

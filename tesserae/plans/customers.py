@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tesserae.operators.frames import spread
 from tesserae.operators.ordering import row_index
 from tesserae.plans.banking import MONEY, signed_amount
 from tesserae.sources.tables import read_table
@@ -22,7 +23,7 @@ def customer_position(accounts: DataFrame, txns: DataFrame, loans: DataFrame, pa
     the sums; a customer without any known balance has none.
     """
     moved = (
-        txns.groupBy("account_number", "transaction_id").agg(F.first(signed_amount()).alias("_amount"))
+        spread(txns, "account_number", "transaction_id").groupBy("account_number", "transaction_id").agg(F.first(signed_amount()).alias("_amount"))
         .groupBy("account_number").agg(F.sum("_amount").alias("_moved"))
     )
     paid = payments.groupBy("loan_id").agg(F.sum("loan_paid_amount").alias("_paid"))

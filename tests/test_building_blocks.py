@@ -17,6 +17,14 @@ def _months(a: dt.date, b: dt.date) -> int:
     return forward(a, b) if b >= a else -forward(b, a)
 
 
+def test_larger_tables_are_spread_over_more_partitions(spark):
+    fewest = spark.sparkContext.defaultParallelism
+    spread = frames.spread(spark.range(50 * fewest).selectExpr("id % 40 AS k", "id"), "k", rows=10)
+    assert spread.rdd.getNumPartitions() == 5 * fewest + 1
+    places = spread.select("k", F.spark_partition_id().alias("p")).distinct()
+    assert places.count() == 40 and spread.count() == 50 * fewest
+
+
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.tuples(st.dates(dt.date(1950, 1, 1), dt.date(2100, 1, 1)),
                           st.dates(dt.date(1950, 1, 1), dt.date(2100, 1, 1))), min_size=1, max_size=30))
