@@ -79,3 +79,44 @@ def test_settlement_on_long_chains_and_loops(spark):
     assert all(got[i] == ("foreign_key:supervisor_id",) for i in range(2, 42))
     assert all(got[i] == () for i in (100, 101, 102, 103))
     assert got[200] == ("foreign_key:supervisor_id",) and got[201] == ("foreign_key:supervisor_id",)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_read_once_unless_keys_are_shared(spark, tmp_path):
+    schema = "loan_id long, account_number long"
+    spark.createDataFrame([(1, 7), (2, None), (3, 8), (None, 7)], schema).write.parquet(str(tmp_path / "unique"))
+    spark.createDataFrame([(1, 7), (1, 7), (2, 7), (2, 8)], schema).write.parquet(str(tmp_path / "shared"))
+    parents = spark.createDataFrame([(7,)], "account_number long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        keyed = bl.judge_keys("loan_info", spark.read.parquet(str(tmp_path / "unique")))
+        assert _plan(keyed).count("FileScan") == 1 and "Exchange" not in _plan(keyed)
+        assert _plan(bl.judge_reference(keyed, "account_number", parents)).count("FileScan") == 1
+        # Rows of shared keys are looked at once more, but the table isn't shuffled to mark them.
+        keyed = bl.judge_keys("loan_info", spark.read.parquet(str(tmp_path / "shared")))
+        assert _plan(keyed).count("FileScan") == 2 and "SortMergeJoin" not in _plan(keyed)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_null_and_repeated_keys_and_references(spark, monkeypatch):
+    # Loans made up for the test.
+    rows = [(1, 7), (1, 7), (2, 7), (2, None), (3, None), (4, 9), (None, 7), (None, 7), (5, 8), (5, 8), (5, 8)]
+    loans = spark.createDataFrame(rows, "loan_id long, account_number long").coalesce(1)
+    parents = {"account_detail": spark.createDataFrame([(7,), (8,)], "account_number long")}
+    no_account, no_key = "not_null:account_number", "not_null:loan_id"
+    want = [
+        (1, 7, []), (1, 7, ["primary_key"]), (2, 7, ["primary_key"]), (2, None, [no_account, "primary_key"]),
+        (3, None, [no_account]), (4, 9, ["foreign_key:account_number"]), (None, 7, [no_key, "primary_key"]),
+        (None, 7, [no_key, "primary_key"]), (5, 8, []), (5, 8, ["primary_key"]), (5, 8, ["primary_key"]),
+    ]
+    for sent in (1_000_000, 0):  # few shared keys, and more than are sent to every task
+        monkeypatch.setattr(bl, "MOST_SENT_KEYS", sent)
+        got = [(r.loan_id, r.account_number, r._reasons) for r in bl.judge("loan_info", loans, parents).collect()]
+        assert sorted(map(repr, got)) == sorted(map(repr, want))
+    none = bl.judge("loan_info", loans.limit(0), parents)
+    assert none.count() == 0
