Account statement: shuffle the transactions once, and cut only busy accounts into days

Symptom: account_statement wrote 337 MB and read 470 MB of shuffled data for 0.05 GB of input.
Evidence: the plan shuffled every transaction twice (133 and 118 MB), because the last join compared days null-safely and could not use the first layout; the totals by account and day, nearly as many as transactions, were shuffled twice more (42 and 43 MB).
Fix: only accounts with more than 10,000 transactions are cut into days, found from a count of the account column; at most one account for every 10,000 transactions is sent to the tasks. Slices are numbers that are never null, so the last join uses the rows where they are, and signed amounts are derived after the shuffle. If an account is stored twice, each copy now gets its own correct balances.
Effect: at 1 GB of input CPU 1028 -> 642 s, shuffle 3.77 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.59 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 936 -> 810 MB; at 6 GB of input CPU 4449 -> 2976 s, shuffle 21.53 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.57 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 747 -> 810 MB; with hot keys, at 1 GB of input CPU 982 -> 696 s, shuffle 3.51 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.58 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 869 -> 843 MB.

@@ -26,6 +26,11 @@ DEBIT_TYPES = ("withdraw",)
 # A payment is on schedule when its next due date is this many days later.
 ON_SCHEDULE_DAYS = 30
 
+# A statement cuts accounts with more transactions than this into days.
+BUSY_ACCOUNT_ROWS = 10_000
+# Day number of transactions without a date, which come first.
+BEFORE_ALL_DAYS = -2**31
+
 MONEY = "decimal(20,2)"
 
 
@@ -66,24 +71,28 @@ def account_statement(accounts: DataFrame, txns: DataFrame, credit_types=CREDIT_
     """Every distinct transaction of a known account beside the running balance after it.
 
     Order within an account is transaction_date, then transaction_id, so late
-    rows take their place by date.  Each account is cut into days, so a busy one
-    spreads over many tasks: one shuffle by account and day serves the removal
-    of replayed copies, the sums within each day and the days' totals.  Only
-    these totals are carried forward over an account's whole history.
+    rows take their place by date.  A busy account is cut into days, which
+    spreads it over many tasks; others stay whole.  One shuffle by account and
+    slice serves the removal of replayed copies, the sums within each slice and
+    the slices' totals, and the rows stay there for the last join.  Only the
+    totals are carried forward over an account's whole history.
     """
-    slices = ["account_number", "_day"]
-    dated = txns.withColumns({"_signed": signed_amount(credit_types, debit_types), "_day": F.to_date("transaction_date")})
-    rows = dated.repartition(*slices).distinct()
-    earlier = Window.partitionBy("account_number").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.coalesce(F.sum("_total").over(earlier), F.lit(0))
-    openings = rows.groupBy(*slices).agg(F.sum("_signed").alias("_total")).join(
-        accounts.select("account_number", "account_balance"), "account_number"
-    ).select(F.col("account_number").alias("_account"), F.col("_day").alias("_date"),
-             (F.col("account_balance") + carried).alias("_opening"))
+    counts = txns.groupBy("account_number").agg(F.count(F.lit(1)).alias("_rows"))
+    # At most one account for every BUSY_ACCOUNT_ROWS transactions.
+    busy = F.broadcast(counts.where(F.col("_rows") > BUSY_ACCOUNT_ROWS))
+    day = F.when(F.col("_rows").isNotNull(), F.unix_date(F.to_date("transaction_date")))
+    slices = ["account_number", "_slice"]
+    dated = txns.join(busy, "account_number", "left").withColumn("_slice", F.coalesce(day, F.lit(BEFORE_ALL_DAYS)))
+    rows = dated.drop("_rows").repartition(*slices).distinct().withColumn(
+        "_signed", signed_amount(credit_types, debit_types))
+    earlier = Window.partitionBy("account_number").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*slices).agg(F.sum("_signed").alias("_total"))
+    carried = totals.select(*slices, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried"))
+    openings = carried.join(accounts.select("account_number", "account_balance"), "account_number").select(
+        *slices, (F.col("account_balance") + F.col("_carried")).alias("_opening"))
     within = Window.partitionBy(*slices).orderBy("transaction_date", "transaction_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    same_day = (F.col("account_number") == F.col("_account")) & F.col("_day").eqNullSafe(F.col("_date"))
-    return rows.withColumn("_run", F.sum("_signed").over(within)).join(openings, same_day).select(
+    return rows.withColumn("_run", F.sum("_signed").over(within)).join(openings, slices).select(
         "account_number", "transaction_id", "transaction_date", "transaction_type", "transaction_amount",
         (F.col("_opening") + F.col("_run")).cast(MONEY).alias("running_balance"),
     )

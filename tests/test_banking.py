@@ -52,6 +52,40 @@ def test_balance_and_statement_example(spark):
     assert stmt == [(10, Decimal("1500.00")), (11, Decimal("1300.00")), (12, Decimal("1000.00")), (13, None)]
 
 
+def test_statement_rows_stay_where_their_one_shuffle_put_them(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        plan = bk.account_statement(*_ledger(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    join, window = plan.index("SortMergeJoin"), plan.index("Window [sum(_signed")
+    assert join < window and "Exchange" not in plan[join:window]
+
+
+@pytest.mark.parametrize("busy_rows", [0, 3, 10_000])
+def test_statement_of_odd_rows_whatever_counts_as_busy(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(bk, "BUSY_ACCOUNT_ROWS", busy_rows)
+    # Accounts and transactions made up for the test.
+    acc = spark.createDataFrame([(1, Decimal("10.00")), (2, Decimal("0.00")), (2, Decimal("5.00")), (None, Decimal("1.00"))],
+                                "account_number long, account_balance decimal(12,2)")
+    day, hour = dt.datetime(2023, 1, 2), dt.timedelta(hours=1)
+    txn = spark.createDataFrame(
+        [(1, 1, day, "deposit", Decimal("1.00")), (2, 1, day + hour, "deposit", None),
+         (3, 1, None, "deposit", Decimal("2.00")),  # without a date: first
+         (4, 1, day - 24 * hour, "withdraw", Decimal("4.00")), (4, 1, day - 24 * hour, "withdraw", Decimal("4.00")),
+         (5, 1, day, None, Decimal("9.00")), (None, 1, day, "deposit", Decimal("0.50")),
+         (6, 1, day + hour, "deposit", Decimal("1.00")), (6, 1, day + 2 * hour, "deposit", Decimal("1.00")),
+         (7, None, day, "deposit", Decimal("1.00")), (8, 2, day, "deposit", Decimal("1.00"))],
+        "transaction_id long, account_number long, transaction_date timestamp, transaction_type string, "
+        "transaction_amount decimal(12,2)")
+    got = [(r.transaction_id, str(r.running_balance)) for r in bk.account_statement(acc, txn).collect()]
+    want = [(3, "12.00"), (4, "8.00"), (None, "8.50"), (1, "9.50"), (5, "9.50"), (2, "9.50"), (6, "10.50"), (6, "11.50"),
+            (8, "1.00"), (8, "6.00")]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+    assert bk.account_statement(acc, txn.limit(0)).count() == 0
+
+
 def test_running_sum_splits_a_hot_key_and_matches_a_window(spark):
     from pyspark.sql import Window, functions as F
     rows = [(0 if i % 3 else i % 7, i, float(i % 5)) for i in range(3000)]
