@@ -288,7 +288,7 @@ def read_video_exports(spark: SparkSession, paths, encoding: str = "ISO-8859-1")
     """
     country = F.regexp_extract("source_file", r"([^/]+?)videos[^/]*\.csv", 1)
     df = read_csv(spark, paths, RAW_COLUMNS, encoding=encoding, with_position=True, series=country)
-    return df.withColumn("country", country).drop("source_file")
+    return df.withColumn("country", F.col("file_series")).drop("source_file", "file_series")
 
 
 def export_final_table(final: DataFrame, path: str) -> DataFrame:

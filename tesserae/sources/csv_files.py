@@ -29,7 +29,8 @@ def read_csv(spark: SparkSession, paths, schema: StructType | str, encoding: str
     consecutive ids; the position is the id minus the smallest id of the
     file, found with a per-file aggregate that has one row per file.  Files
     with the same ``series``, an expression over ``source_file``, are counted
-    as one, in file-name order.
+    as one, in file-name order; its value, found once for each file, is added
+    as ``file_series``.
     """
     reader = (
         spark.read.schema(schema)
@@ -46,9 +47,10 @@ def read_csv(spark: SparkSession, paths, schema: StructType | str, encoding: str
         return df
     tagged = df.withColumn("source_file", F.input_file_name()).withColumn("_id", F.monotonically_increasing_id())
     files = tagged.groupBy("source_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(F.col("source_file") if series is None else series).orderBy("source_file").rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = files.select("source_file", (F.col("_first") - F.coalesce(F.sum("_rows").over(before), F.lit(0))).alias("_first"))
+    files = files.withColumn("file_series", F.col("source_file") if series is None else series)
+    before = Window.partitionBy("file_series").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_first") - F.coalesce(F.sum("_rows").over(before), F.lit(0))
+    starts = files.select("source_file", first.alias("_first"), *([] if series is None else ["file_series"]))
     # One row per input file: the list of files is already held by the driver.
     positioned = tagged.join(F.broadcast(starts), "source_file")
     return positioned.withColumn("file_position", F.col("_id") - F.col("_first")).drop("_id", "_first")

@@ -88,6 +88,20 @@ def test_export_split_over_files_keeps_positions(spark, tmp_path):
     assert got == [("GB", i, f"v{i}", "a\nb") for i in range(5)] + [("US", 0, "v9", "a\nb")]
 
 
+def test_country_is_taken_from_each_file_once_not_from_each_row(spark, tmp_path):
+    # Made-up files: one without rows, and two whose names hold no country.
+    header = ",".join(c.split()[0] for c in cl.RAW_COLUMNS.split(", ")) + "\n"
+    (tmp_path / "GBvideos.csv").write_text(header)
+    for name, video in (("USvideos.csv", "v1"), ("a.csv", "v2"), ("b.csv", "v3")):
+        (tmp_path / name).write_text(header + video + "," * 15 + "\n")
+    rows = cl.read_video_exports(spark, str(tmp_path))
+    assert rows.columns[-2:] == ["file_position", "country"]
+    assert sorted((r.country, r.file_position, r.video_id, r.title) for r in rows.collect()) == [
+        ("", 0, "v2", None), ("", 1, "v3", None), ("US", 0, "v1", None)]
+    of_rows = rows._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert "regexp_extract" not in of_rows
+
+
 def test_stage_one_with_a_head_cut(spark, sf_small):
     videos = spark.read.parquet(f"{sf_small}/trending_videos.parquet")
     cut = cl.clean_video_source(videos, head_rows=3)
